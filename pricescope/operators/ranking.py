@@ -70,3 +70,29 @@ def top_1_per_group(df: DataFrame, group: list[str], categories,
                 .where(F.col("p.best").isNotNull())
                 .select(*group, F.col("p.category").alias("category"),
                         *[F.col(f"p.best.{c}").alias(c) for c in payload]))
+
+
+def global_rank(df: DataFrame, order: list[Column], within: list[str] | None = None,
+                name: str = "rank") -> DataFrame:
+    """1-based position of each row in ``order`` (per ``within`` group).
+
+    An unpartitioned ``row_number`` window moves every row to one task.
+    Instead the rows are range-partitioned on the order (Spark samples the
+    boundaries, so a large group spans many tasks), numbered inside each
+    range, and shifted by the row count of all earlier ranges.  ``order``
+    must be a total order (end it with a unique key).
+    """
+    within = within or []
+    keys = [F.col(c).asc() for c in within] + list(order)
+    ranged = (df.repartitionByRange(*keys)
+                .withColumn("_pid", F.spark_partition_id()))
+    local = F.row_number().over(Window.partitionBy("_pid", *within).orderBy(*order))
+    ranged = ranged.withColumn("_local", local)
+    sizes = ranged.groupBy("_pid", *within).agg(F.count("*").alias("_n"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*within).orderBy("_pid")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (ranged.join(F.broadcast(offsets.select("_pid", *within, "_offset")),
+                        ["_pid", *within])
+                  .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+                  .drop("_pid", "_local", "_offset"))
