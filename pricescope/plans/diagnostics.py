@@ -383,3 +383,25 @@ HISTORY_BY_LABEL_SQL = sql_with(
     """SELECT d.item_id, d.obs_date, d.price FROM daily d
 WHERE d.obs_date <= DATE '2025-06-30'
   AND d.item_id IN (SELECT item_id FROM catalog WHERE label = (SELECT label FROM top))""")
+
+def _money_sql(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'N/A' ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) || '$' || "
+            f"format('{{:,.2f}}', round(abs(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12))), 2)) END")
+
+
+def _pct_sql(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'N/A' ELSE (CASE WHEN {x} >= 0 THEN '+' ELSE '-' END) || "
+            f"CAST(round(abs(CAST(CAST({x} * 100 AS VARCHAR) AS DECIMAL(38,12))), 2) AS VARCHAR) || '%' END")
+
+
+FORMAT_REPORT_SQL = sql_with(
+    {**_OUTLOOK_CTES},
+    f"""SELECT item_id, label, {_money_sql('current_price')} AS price_text,
+       {_money_sql('blended_pred')} AS blend_text,
+       {_pct_sql('blended_change_ratio')} AS trend_text,
+       {_pct_sql('chronos_change_ratio')} AS chronos_text,
+       {_pct_sql('gru_change_ratio')} AS gru_text,
+       CASE WHEN samp_ent_30d IS NULL THEN 'N/A' ELSE (CASE WHEN samp_ent_30d < 0 THEN '-' ELSE '' END) ||
+         CAST(round(abs(CAST(CAST(samp_ent_30d AS VARCHAR) AS DECIMAL(38,12))), 3) AS VARCHAR) END AS entropy_text,
+       CASE WHEN blended_change_ratio >= 0 THEN 'up' WHEN blended_change_ratio < 0 THEN 'down' END AS direction
+FROM o""")
