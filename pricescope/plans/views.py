@@ -16,9 +16,10 @@ from pricescope.plans.common import (CLEAN_CATALOG_SQL, DAILY_PRICES_SQL,
 
 VIEW_COLUMNS = ["item_id", "kind", "model", "run_id", "day", "price", "conf_low",
                 "conf_high"]
-_NULL_STR = F.lit(None).cast("string")
-_NULL_LONG = F.lit(None).cast("bigint")
-_NULL_DBL = F.lit(None).cast("double")
+
+
+def _null(type_name: str):
+    return F.lit(None).cast(type_name)
 
 
 def forecast_view(raw: Raw, as_of, days: int | None) -> DataFrame:
@@ -30,9 +31,9 @@ def forecast_view(raw: Raw, as_of, days: int | None) -> DataFrame:
     hist = daily.join(last, "item_id")
     if days is not None:
         hist = hist.where(F.col("obs_date") >= F.date_sub("last_day", days))
-    history = hist.select("item_id", F.lit("history").alias("kind"), _NULL_STR.alias("model"),
-                          _NULL_LONG.alias("run_id"), F.col("obs_date").alias("day"),
-                          "price", _NULL_DBL.alias("conf_low"), _NULL_DBL.alias("conf_high"))
+    history = hist.select("item_id", F.lit("history").alias("kind"), _null("string").alias("model"),
+                          _null("bigint").alias("run_id"), F.col("obs_date").alias("day"),
+                          "price", _null("double").alias("conf_low"), _null("double").alias("conf_high"))
 
     fc = fc_ops.tag_item_scope(raw.forecasts()).join(last, "item_id")
     live = fc.where(~F.col("is_shadow") & (F.col("target_date") > F.col("last_day")))
@@ -62,8 +63,8 @@ def forecast_view(raw: Raw, as_of, days: int | None) -> DataFrame:
     on_run_day = daily.select("item_id", F.col("obs_date").alias("run_date"), "price")
     shadow_bridge = shadow_runs.join(on_run_day, ["item_id", "run_date"]).select(
         "item_id", F.lit("shadow").alias("kind"), "model", "run_id",
-        F.col("run_date").alias("day"), "price", _NULL_DBL.alias("conf_low"),
-        _NULL_DBL.alias("conf_high"))
+        F.col("run_date").alias("day"), "price", _null("double").alias("conf_low"),
+        _null("double").alias("conf_high"))
 
     return (history.unionByName(points(live, "live")).unionByName(live_bridge)
                    .unionByName(points(shadow, "shadow")).unionByName(shadow_bridge))
@@ -92,9 +93,9 @@ def static_forecast_window(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     daily = prices.daily_prices(raw.pulls, as_of=as_of, since=lo).join(
         items, "item_id", "left_semi")
     history = daily.select("item_id", F.lit("history").alias("kind"),
-                           _NULL_STR.alias("model"), _NULL_LONG.alias("run_id"),
+                           _null("string").alias("model"), _null("bigint").alias("run_id"),
                            F.col("obs_date").alias("day"), "price",
-                           _NULL_DBL.alias("conf_low"), _NULL_DBL.alias("conf_high"),
+                           _null("double").alias("conf_low"), _null("double").alias("conf_high"),
                            F.lit(None).cast("boolean").alias("is_shadow"))
     fc = fc_ops.tag_model_scope(raw.forecasts(with_runs=False)).where(
         F.col("target_date").between(F.lit(lo), F.lit(hi))).join(items, "item_id", "left_semi")
