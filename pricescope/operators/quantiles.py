@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-N_BUCKETS = 64
+N_BUCKETS = 64  # a power of two
 SKETCH_ACCURACY = 10000
 
 
@@ -44,11 +44,14 @@ def _long(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
 
 
 def pooled_median(df: DataFrame, keys: list[str], values: list[str],
-                  suffix: str = "") -> DataFrame:
+                  suffix: str = "", count_suffix: str | None = None) -> DataFrame:
     """Exact median of each ``values`` column per ``keys`` group.
 
     Returns one row per group that has at least one non-null value in any
-    column, with columns ``keys + [v + suffix for v in values]``.
+    column, with columns ``keys + [v + suffix for v in values]``, plus the
+    count of non-null values ``v + count_suffix`` when ``count_suffix`` is
+    given.  The input is read several times; materialize an expensive input
+    first (``operators.lineage.materialize``).
     """
     g = list(keys) + ["measure"]
     long = _long(df, keys, values)
@@ -56,9 +59,12 @@ def pooled_median(df: DataFrame, keys: list[str], values: list[str],
     sketch = long.groupBy(*g).agg(
         F.count("v").alias("n"),
         F.percentile_approx("v", fracs, SKETCH_ACCURACY).alias("cuts"))
-    tagged = long.join(sketch, g).withColumn(
-        "bucket", F.aggregate("cuts", F.lit(0),
-                              lambda acc, c: acc + F.when(c < F.col("v"), 1).otherwise(0)))
+    # Bucket = number of cut points below the value, by binary search over
+    # the sorted cuts (log2(N_BUCKETS) steps per value).
+    steps = F.array(*[F.lit(N_BUCKETS >> (i + 1)) for i in range(N_BUCKETS.bit_length() - 1)])
+    bucket = F.aggregate(steps, F.lit(0), lambda k, step: F.when(
+        F.col("cuts")[k + step - 1] < F.col("v"), k + step).otherwise(k))
+    tagged = long.join(sketch, g).withColumn("bucket", bucket)
     stats = tagged.groupBy(*g, "bucket").agg(
         F.first("n").alias("n"), F.count("v").alias("cnt"),
         F.min("v").alias("vmin"), F.max("v").alias("vmax"))
@@ -86,10 +92,15 @@ def pooled_median(df: DataFrame, keys: list[str], values: list[str],
     picked = ranked.join(to_rank, g + ["bucket"]).where(
         F.col("pos") == F.col("local")).select(*g, "which", F.col("v").alias("value"))
     ends = direct.unionByName(picked)
-    med = (ends.groupBy(*g).agg(F.avg("value").alias("median")))
-    return (med.groupBy(*keys).pivot("measure", list(values))
-               .agg(F.first("median"))
-               .select(*keys, *[F.col(v).alias(v + suffix) for v in values]))
+    med = ends.groupBy(*g).agg(F.avg("value").alias("median")).join(
+        sketch.select(*g, "n"), g)
+    wide = med.groupBy(*keys).pivot("measure", list(values)).agg(
+        F.first("median").alias("m"), F.first("n").alias("n"))
+    cols = [F.col(f"{v}_m").alias(v + suffix) for v in values]
+    if count_suffix is not None:
+        cols += [F.coalesce(F.col(f"{v}_n"), F.lit(0)).alias(v + count_suffix)
+                 for v in values]
+    return wide.select(*keys, *cols)
 
 
 def approx_quantiles(value: str, qs: list[float],

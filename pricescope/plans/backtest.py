@@ -21,6 +21,7 @@ from pricescope.functions.keys import as_date
 from pricescope.operators import forecasts as fc_ops
 from pricescope.operators import prices
 from pricescope.operators.asof import nearest_price, prior_price
+from pricescope.operators.lineage import materialize
 from pricescope.operators.quantiles import (approx_quantiles, bounded_median,
                                             pooled_median)
 from pricescope.plans.common import (CLEAN_CATALOG_SQL, DAILY_PRICES_SQL,
@@ -154,12 +155,12 @@ def terminal_mape(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 def baseline_curve(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Persistence error curve per model and calendar horizon, all items pooled."""
-    s = scored_rows(Raw(spark, base_dir), as_of)
+    s = materialize(scored_rows(Raw(spark, base_dir), as_of).select(
+        "model", "horizon_days", "naive_ape"))
     keys = ["model", "horizon_days"]
-    counts = s.groupBy(*keys).agg(F.count("naive_ape").alias("n_scored"))
-    med = pooled_median(s, keys, ["naive_ape"], suffix="_median")
-    return counts.join(med, keys, "left").select(
-        *keys, F.col("naive_ape_median").alias("median_naive_ape"), "n_scored")
+    med = pooled_median(s, keys, ["naive_ape"], suffix="_median", count_suffix="_n")
+    return med.select(*keys, F.col("naive_ape_median").alias("median_naive_ape"),
+                      F.col("naive_ape_n").alias("n_scored"))
 
 
 def _complete(s: DataFrame) -> DataFrame:
@@ -226,13 +227,13 @@ def backtest_by_set(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     """Shadow-run error and baseline error per card set, model and horizon."""
     raw = Raw(spark, base_dir)
     sets = raw.catalog().where(F.col("set_name").isNotNull()).select("item_id", "set_name")
-    s = scored_rows(raw, as_of).join(sets, "item_id")
     keys = ["set_name", "model", "horizon_days"]
-    counts = s.groupBy(*keys).agg(F.count("ape").alias("n_scored"))
-    med = pooled_median(s, keys, ["ape", "naive_ape"], suffix="_median")
-    return counts.join(med, keys, "left").select(
-        *keys, F.col("ape_median").alias("median_ape"),
-        F.col("naive_ape_median").alias("median_naive_ape"), "n_scored")
+    s = materialize(scored_rows(raw, as_of).join(sets, "item_id").select(
+        *keys, "ape", "naive_ape"))
+    med = pooled_median(s, keys, ["ape", "naive_ape"], suffix="_median", count_suffix="_n")
+    return med.select(*keys, F.col("ape_median").alias("median_ape"),
+                      F.col("naive_ape_median").alias("median_naive_ape"),
+                      F.col("ape_n").alias("n_scored"))
 
 
 def approx_horizon_error_quantiles(spark: SparkSession, base_dir: str,

@@ -18,6 +18,7 @@ from pricescope.functions.keys import as_date
 from pricescope.functions.text import contains_text
 from pricescope.operators import forecasts as fc_ops
 from pricescope.operators import prices
+from pricescope.operators.lineage import materialize
 from pricescope.operators.metrics_table import clean_metrics
 from pricescope.operators.quantiles import approx_quantiles, pooled_median
 from pricescope.operators.ranking import global_rank
@@ -88,7 +89,8 @@ def _diagnosable(out: DataFrame) -> DataFrame:
 
 def set_diagnostics(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per set: exact medians of realised and forecast changes, mean entropy."""
-    rows = _diagnosable(outlook(Raw(spark, base_dir), as_of))
+    rows = materialize(_diagnosable(outlook(Raw(spark, base_dir), as_of)).select(
+        "set_name", "samp_ent_30d", *SET_MEASURES.values()))
     base = rows.groupBy("set_name").agg(F.avg("samp_ent_30d").alias("mean_samp_ent"),
                                         F.count("*").alias("n_items"))
     med = pooled_median(rows, ["set_name"], list(SET_MEASURES.values()), suffix="_m")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricescope.functions.arith import ratio
 from pricescope.functions.keys import as_date
 from pricescope.operators import prices
+from pricescope.operators.lineage import materialize
 from pricescope.operators.quantiles import pooled_median
 from pricescope.operators.ranking import (MOVER_CATEGORIES, top_1_per_group,
                                           top_k_by_category)
@@ -190,8 +191,9 @@ def set_price_index(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     """Daily median and mean price of each set's observed items."""
     raw = Raw(spark, base_dir)
     cat = raw.catalog().where(F.col("set_name").isNotNull()).select("item_id", "set_name")
-    daily = (prices.daily_prices(raw.pulls, as_of=as_of)
-             .where(F.col("price").isNotNull()).join(cat, "item_id"))
+    daily = materialize(prices.daily_prices(raw.pulls, as_of=as_of)
+                        .where(F.col("price").isNotNull()).join(cat, "item_id")
+                        .select("set_name", "obs_date", "price"))
     keys = ["set_name", "obs_date"]
     stats = daily.groupBy(*keys).agg(F.count("*").alias("n_items"),
                                      F.avg("price").alias("mean_price"))
