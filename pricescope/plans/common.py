@@ -53,7 +53,7 @@ class Raw:
 DAILY_PRICES_SQL = """
 SELECT item_id, obs_date, price, pull_id FROM (
   SELECT item_id, CAST(pull_ts AS DATE) AS obs_date, pull_id,
-         CASE WHEN isnan(market_price) THEN NULL ELSE market_price END AS price,
+         CASE WHEN lower(CAST(market_price AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE market_price END AS price,
          row_number() OVER (PARTITION BY item_id, CAST(pull_ts AS DATE)
                             ORDER BY pull_id DESC) AS rn
   FROM price_pulls WHERE item_id IS NOT NULL AND pull_ts IS NOT NULL) d
@@ -102,10 +102,10 @@ FROM d LEFT JOIN model_runs r ON d.run_id = r.run_id
 METRICS_SQL = """
 WITH k AS (
   SELECT TRY_CAST(regexp_extract(item_ref, '^([0-9]+)', 1) AS BIGINT) AS item_id,
-         CASE WHEN isnan(samp_ent_30d) THEN NULL ELSE samp_ent_30d END AS samp_ent_30d,
-         CASE WHEN isnan(hurst_30d) THEN NULL ELSE hurst_30d END AS hurst_30d,
-         CASE WHEN isnan(cv_30d) THEN NULL ELSE cv_30d END AS cv_30d,
-         CASE WHEN isnan(skewness_30d) THEN NULL ELSE skewness_30d END AS skewness_30d,
+         CASE WHEN lower(CAST(samp_ent_30d AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE samp_ent_30d END AS samp_ent_30d,
+         CASE WHEN lower(CAST(hurst_30d AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE hurst_30d END AS hurst_30d,
+         CASE WHEN lower(CAST(cv_30d AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE cv_30d END AS cv_30d,
+         CASE WHEN lower(CAST(skewness_30d AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE skewness_30d END AS skewness_30d,
          days_in_30d, lifetime_days
   FROM card_metrics WHERE regexp_matches(item_ref, '^[0-9]+(\\.0)?$'))
 SELECT * FROM k WHERE item_id IS NOT NULL

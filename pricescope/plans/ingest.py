@@ -166,7 +166,7 @@ INGEST_CATALOG_SQL = CLEAN_CATALOG_SQL
 INGEST_PRICE_PULLS_SQL = """
 WITH p AS (
   SELECT item_id, CAST(pull_ts AS DATE) AS obs_date, pull_id,
-         CASE WHEN isnan(market_price) THEN NULL ELSE market_price END AS price
+         CASE WHEN lower(CAST(market_price AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE market_price END AS price
   FROM price_pulls WHERE item_id IS NOT NULL AND pull_ts IS NOT NULL),
 w AS (SELECT item_id, obs_date, price, pull_id FROM p
       QUALIFY row_number() OVER (PARTITION BY item_id, obs_date ORDER BY pull_id DESC) = 1),
@@ -201,7 +201,7 @@ x AS (SELECT g.*, k.item_id AS known_id FROM g LEFT JOIN known k ON g.item_id =
 SELECT reason, n_rows FROM (
   SELECT 1 AS o, 'null_item_id' AS reason, CAST(coalesce(sum(c) FILTER (WHERE item_id IS NULL), 0) AS BIGINT) AS n_rows FROM x
   UNION ALL SELECT 2, 'null_pull_ts', CAST(coalesce(sum(c) FILTER (WHERE pull_ts IS NULL), 0) AS BIGINT) FROM x
-  UNION ALL SELECT 3, 'missing_price', CAST(coalesce(sum(c) FILTER (WHERE market_price IS NULL OR isnan(market_price)), 0) AS BIGINT) FROM x
+  UNION ALL SELECT 3, 'missing_price', CAST(coalesce(sum(c) FILTER (WHERE market_price IS NULL OR lower(CAST(market_price AS VARCHAR)) IN ('nan', '-nan')), 0) AS BIGINT) FROM x
   UNION ALL SELECT 4, 'zero_price', CAST(coalesce(sum(c) FILTER (WHERE market_price = 0), 0) AS BIGINT) FROM x
   UNION ALL SELECT 5, 'unknown_item', CAST(coalesce(sum(c) FILTER (WHERE item_id IS NOT NULL AND known_id IS NULL), 0) AS BIGINT) FROM x
   UNION ALL SELECT 6, 'repeated_row', CAST(coalesce(sum(c - 1), 0) AS BIGINT) FROM x)
