@@ -88,3 +88,56 @@ def baseline_forecasts(daily: DataFrame, runs: DataFrame, horizon: int = 30) ->
                  .where(F.col("p.pred_price").isNotNull())
                  .select(F.col("p.model").alias("model"), "item_id", "run_id", "run_date",
                          "target_date", "p.pred_price", "p.conf_low", "p.conf_high"))
+
+
+CUSTOM_SCHEMA = ("model string, item_id bigint, run_id bigint, run_date date, "
+                 "target_date date, pred_price double, conf_low double, conf_high double")
+
+
+def custom_forecasts(daily: DataFrame, runs: DataFrame, model_fn, name: str,
+                     horizon: int = 30) -> DataFrame:
+    """Run a per-item model at every run date, from prices up to that date.
+
+    ``model_fn(history, run_date, horizon)`` receives one item's non-null
+    daily prices up to the run date (a pandas frame with ``obs_date`` and
+    ``price``, in day order) and returns a pandas frame with ``target_date``,
+    ``pred_price`` and optionally ``conf_low`` / ``conf_high``.  Items are
+    grouped with ``applyInPandas``; a group holds one item's calendar of
+    daily prices and its runs, so its size does not grow with the pull
+    volume.  Only prices on or before a run date reach that run's model.
+    """
+    import pandas as pd
+
+    seen = daily.where(F.col("price").isNotNull()).select(
+        "item_id", "obs_date", "price", F.lit(None).cast("bigint").alias("run_id"))
+    probes = run_states(daily, runs).select(
+        "item_id", F.col("run_date").alias("obs_date"), F.lit(None).cast("double").alias("price"),
+        "run_id")
+    columns = ["model", "item_id", "run_id", "run_date", "target_date", "pred_price",
+               "conf_low", "conf_high"]
+
+    def per_item(pdf: pd.DataFrame) -> pd.DataFrame:
+        hist = pdf[pdf["run_id"].isna()].sort_values("obs_date")[["obs_date", "price"]]
+        out = []
+        for row in pdf[pdf["run_id"].notna()].itertuples(index=False):
+            known = hist[hist["obs_date"] <= row.obs_date].reset_index(drop=True)
+            pred = model_fn(known, row.obs_date, horizon)
+            if pred is None or len(pred) == 0:
+                continue
+            pred = pred.copy()
+            for col in ("conf_low", "conf_high"):
+                if col not in pred:
+                    pred[col] = float("nan")
+            pred["model"] = name
+            pred["item_id"] = row.item_id
+            pred["run_id"] = int(row.run_id)
+            pred["run_date"] = row.obs_date
+            out.append(pred[columns])
+        if not out:
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in columns})
+        return pd.concat(out, ignore_index=True)
+
+    return (seen.unionByName(probes).groupBy("item_id")
+                .applyInPandas(per_item, CUSTOM_SCHEMA)
+                .withColumn("conf_low", F.nanvl("conf_low", F.lit(None).cast("double")))
+                .withColumn("conf_high", F.nanvl("conf_high", F.lit(None).cast("double"))))
