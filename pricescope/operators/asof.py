@@ -54,17 +54,20 @@ def nearest_price(points: DataFrame, daily: DataFrame, keys: list[str],
     offers = daily.select(
         "item_id", "obs_date", "price",
         F.explode(F.sequence(F.lit(-tolerance), F.lit(tolerance))).alias("k"))
+    # Preference code: nearer first, then earlier (0, -1, +1, -2, +2, ...),
+    # a plain integer so the pick is a hash aggregate.
+    code = 2 * F.abs("k") + F.when(F.col("k") > 0, 1).otherwise(0)
     offers = offers.select(
         "item_id", F.date_sub("obs_date", F.col("k")).alias("target_date"),
-        F.struct(F.abs("k").alias("far"), F.col("k").alias("distance"),
-                 F.col("obs_date").alias("matched_date"),
-                 F.col("price").alias("actual_price")).alias("offer"))
+        code.alias("code"), F.col("price").alias("offer_price"))
     group = list(dict.fromkeys(keys + ["item_id", "target_date"]))
     others = [c for c in points.columns if c not in group]
     joined = points.join(offers, ["item_id", "target_date"], "left")
     best = joined.groupBy(*group).agg(
-        F.min("offer").alias("best"), *[F.first(c).alias(c) for c in others])
+        F.min("code").alias("code"), F.min_by("offer_price", "code").alias("actual_price"),
+        *[F.first(c).alias(c) for c in others])
+    far = F.floor(F.col("code") / 2).cast("int")
+    distance = F.when(F.col("code") % 2 == 1, far).otherwise(-far)
     return best.select(*group, *others,
-                       F.col("best.matched_date").alias("matched_date"),
-                       F.col("best.actual_price").alias("actual_price"),
-                       F.col("best.distance").cast("int").alias("distance_days"))
+                       F.date_add("target_date", distance).alias("matched_date"),
+                       "actual_price", distance.alias("distance_days"))

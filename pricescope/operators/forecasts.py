@@ -113,12 +113,15 @@ def latest_run_rows(fc: DataFrame) -> DataFrame:
         "latest_run", "is_shadow")
 
 
-def final_points(fc: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per (model, item_id, run_id): the row at its largest target day."""
-    cols = ["target_date", "pred_price", "conf_low", "conf_high"] + (extra or [])
-    last = F.max(F.struct(*cols)).alias("last")
-    return (fc.groupBy("model", "item_id", "run_id").agg(last)
-              .select("model", "item_id", "run_id", "last.*"))
+def final_points(fc: DataFrame) -> DataFrame:
+    """One row per (model, item_id, run_id): the row at its largest target day.
+
+    Target days are unique within a run, so ``max_by`` on each column picks
+    the same row; the aggregate is a map-side-combining hash aggregate.
+    """
+    return fc.groupBy("model", "item_id", "run_id").agg(
+        F.max("target_date").alias("target_date"),
+        *[F.max_by(c, "target_date").alias(c) for c in ("pred_price", "conf_low", "conf_high")])
 
 
 def pivot_models(df: DataFrame, value: str, suffix: str,

@@ -55,32 +55,27 @@ def daily_prices(pulls: DataFrame, as_of=None, since=None,
     return clean.groupBy("item_id", "obs_date").agg(*aggs)
 
 
-def _latest(cond: Column | None) -> Column:
-    point = F.struct("obs_date", "pull_id", "price")
-    return F.max(point if cond is None else F.when(cond, point))
-
-
 def snapshots(pulls: DataFrame, as_of, lookbacks: dict[str, int]) -> DataFrame:
     """Per item: the latest daily price on or before ``as_of`` and on or
-    before ``as_of - days`` for each named look-back, in one aggregate.
-
-    The latest day's price is that of its largest pull_id, so the point is
-    ``max(struct(obs_date, pull_id, price))``: one scan, one shuffle, partial
-    aggregation map-side.  Returns ``item_id, current_day, current_price`` and
-    ``<name>_date, <name>_price`` per look-back (null when no day qualifies).
+    before ``as_of - days`` for each named look-back.
+
+    Two hash aggregates: the day's price is ``max_by(price, pull_id)`` per
+    (item, day), then each snapshot is ``max_by(price, day)`` per item over
+    the days it may use (a null ordering key is skipped).  Both combine
+    map-side, so no task sorts raw pulls and a hot item shrinks to one row
+    per day before the shuffle.  Returns ``item_id, current_day,
+    current_price`` and ``<name>_date, <name>_price`` per look-back (null
+    when no day qualifies).
     """
     as_of = as_date(as_of)
-    clean = clean_pulls(pulls, as_of)
-    aggs = [_latest(None).alias("cur")]
+    daily = daily_prices(pulls, as_of=as_of)
+    aggs = [F.max("obs_date").alias("current_day"),
+            F.max_by("price", "obs_date").alias("current_price")]
     for name, days in lookbacks.items():
         cutoff = as_of - dt.timedelta(days=days)
-        aggs.append(_latest(F.col("obs_date") <= F.lit(cutoff)).alias(name))
-    cols = [F.col("item_id"), F.col("cur.obs_date").alias("current_day"),
-            F.col("cur.price").alias("current_price")]
-    for name in lookbacks:
-        cols += [F.col(f"{name}.obs_date").alias(f"{name}_date"),
-                 F.col(f"{name}.price").alias(f"{name}_price")]
-    return clean.groupBy("item_id").agg(*aggs).select(*cols)
+        day = F.when(F.col("obs_date") <= F.lit(cutoff), F.col("obs_date"))
+        aggs += [F.max(day).alias(f"{name}_date"), F.max_by("price", day).alias(f"{name}_price")]
+    return daily.groupBy("item_id").agg(*aggs)
 
 
 def latest_daily(pulls: DataFrame, as_of) -> DataFrame:
