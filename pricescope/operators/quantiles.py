@@ -5,17 +5,19 @@ for groups whose size is bounded by construction (one item's runs, one item's
 days), and ``bounded_median`` is used there.
 
 Pooled groups (all items of a model and horizon, all items of a set) grow
-with the data, so ``pooled_median`` selects the exact middle values without
-holding a group in one place:
-
-1. one aggregate per group gives the count and approximate cut points
-   (a fixed-size quantile sketch);
-2. each value is assigned the bucket between two cut points, equal values
-   always sharing a bucket;
-3. per-bucket counts give each bucket's rank range, locating the middle
-   ranks; a bucket holding a single distinct value answers directly;
-4. only the (at most two) target buckets are ranked, each holding about
-   ``1 / N_BUCKETS`` of its group.
+with the data, so ``pooled_median`` selects the exact middle values in two
+aggregates without holding a group in one place:
+
+1. a fixed-size quantile sketch per group gives ``lo`` and ``hi``, values
+   whose ranks lie just below and just above the middle (the sketch's rank
+   error is at most ``n / SKETCH_ACCURACY``; the bracket is ``GUARD`` times
+   wider);
+2. per group, count the values below ``lo``, up to ``lo`` and below ``hi``,
+   and collect only the values strictly between ``lo`` and ``hi`` - at most
+   about ``2 * GUARD * n / SKETCH_ACCURACY`` of them, however many values
+   tie at the bracket ends;
+3. a middle rank falls on ``lo``, on ``hi`` or inside the sorted collected
+   values, so the exact value is read off by position.
 
 The result equals the exact median: the mean of the two middle values for an
 even count, null for a group with no non-null value.
@@ -23,11 +25,11 @@ even count, null for a group with no non-null value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-N_BUCKETS = 64  # a power of two
 SKETCH_ACCURACY = 10000
+GUARD = 4
 
 
 def bounded_median(value: str) -> F.Column:
@@ -50,52 +52,32 @@ def pooled_median(df: DataFrame, keys: list[str], values: list[str],
     Returns one row per group that has at least one non-null value in any
     column, with columns ``keys + [v + suffix for v in values]``, plus the
     count of non-null values ``v + count_suffix`` when ``count_suffix`` is
-    given.  The input is read several times; materialize an expensive input
-    first (``operators.lineage.materialize``).
+    given.  The input is read twice; materialize an expensive input first
+    (``operators.lineage.materialize``).
     """
     g = list(keys) + ["measure"]
     long = _long(df, keys, values)
-    fracs = [i / N_BUCKETS for i in range(1, N_BUCKETS)]
-    sketch = long.groupBy(*g).agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", fracs, SKETCH_ACCURACY).alias("cuts"))
-    # Bucket = number of cut points below the value, by binary search over
-    # the sorted cuts (log2(N_BUCKETS) steps per value).
-    steps = F.array(*[F.lit(N_BUCKETS >> (i + 1)) for i in range(N_BUCKETS.bit_length() - 1)])
-    bucket = F.aggregate(steps, F.lit(0), lambda k, step: F.when(
-        F.col("cuts")[k + step - 1] < F.col("v"), k + step).otherwise(k))
-    tagged = long.join(sketch, g).withColumn("bucket", bucket)
-    stats = tagged.groupBy(*g, "bucket").agg(
-        F.first("n").alias("n"), F.count("v").alias("cnt"),
-        F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-    before = F.coalesce(F.sum("cnt").over(
-        Window.partitionBy(*g).orderBy("bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    stats = stats.withColumn("before", before)
-    targets = stats.select(
-        *g, "bucket", "vmin", "vmax", "before", "cnt",
-        F.explode(F.array(
-            F.struct(F.lit("lo").alias("which"),
-                     F.floor((F.col("n") + 1) / 2).alias("r")),
-            F.struct(F.lit("hi").alias("which"),
-                     (F.floor(F.col("n") / 2) + 1).alias("r")))).alias("t")
-    ).select(*g, "bucket", "vmin", "vmax", "before", "cnt", "t.which", "t.r").where(
-        (F.col("r") > F.col("before")) & (F.col("r") <= F.col("before") + F.col("cnt")))
-    targets = targets.withColumn("local", F.col("r") - F.col("before"))
-    direct = targets.where(F.col("vmin") == F.col("vmax")).select(
-        *g, "which", F.col("vmin").alias("value"))
-    to_rank = targets.where(F.col("vmin") != F.col("vmax")).select(
-        *g, "bucket", "which", "local")
-    ranked = (tagged.join(to_rank.select(*g, "bucket").distinct(), g + ["bucket"])
-              .withColumn("pos", F.row_number().over(
-                  Window.partitionBy(*g, "bucket").orderBy("v"))))
-    picked = ranked.join(to_rank, g + ["bucket"]).where(
-        F.col("pos") == F.col("local")).select(*g, "which", F.col("v").alias("value"))
-    ends = direct.unionByName(picked)
-    med = ends.groupBy(*g).agg(F.avg("value").alias("median")).join(
-        sketch.select(*g, "n"), g)
+    margin = GUARD / SKETCH_ACCURACY
+    bracket = long.groupBy(*g).agg(
+        F.count("v").alias("_n"),
+        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)],
+                            SKETCH_ACCURACY).alias("_b"))
+    bracket = bracket.select(*g, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    v, lo, hi = F.col("v"), F.col("_lo"), F.col("_hi")
+    counted = long.join(bracket, g).groupBy(*g).agg(
+        F.first("_n").alias("_n"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
+        F.count_if(v <= lo).alias("_le_lo"), F.count_if(v < hi).alias("_lt_hi"),
+        F.sort_array(F.collect_list(F.when((v > lo) & (v < hi), v))).alias("_inner"))
+
+    def at_rank(r):
+        return (F.when(r <= F.col("_le_lo"), lo).when(r > F.col("_lt_hi"), hi)
+                .otherwise(F.element_at("_inner", (r - F.col("_le_lo")).cast("int"))))
+    n = F.col("_n")
+    med = counted.select(*g, n.alias("_cnt"),
+                         ((at_rank(F.floor((n + 1) / 2)) + at_rank(F.floor(n / 2) + 1))
+                          / 2).alias("_median"))
     wide = med.groupBy(*keys).pivot("measure", list(values)).agg(
-        F.first("median").alias("m"), F.first("n").alias("n"))
+        F.first("_median").alias("m"), F.first("_cnt").alias("n"))
     cols = [F.col(f"{v}_m").alias(v + suffix) for v in values]
     if count_suffix is not None:
         cols += [F.coalesce(F.col(f"{v}_n"), F.lit(0)).alias(v + count_suffix)

@@ -41,6 +41,23 @@ def test_pooled_median_matches_exact(spark):
             assert math.isclose(got[key], statistics.median(vals), rel_tol=1e-12)
 
 
+def test_pooled_median_beyond_sketch_accuracy(spark):
+    rng = random.Random(13)
+    rows = []
+    for g, n in enumerate([60000, 45001, 30000]):
+        for _ in range(n):
+            kind = rng.random()
+            v = 1.0 if kind < 0.3 else (rng.random() if kind < 0.9 else float(rng.randint(0, 5)))
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g int, v double").repartition(8)
+    got = {r["g"]: (r["v"], r["v_n"]) for r in
+           pooled_median(df, ["g"], ["v"], count_suffix="_n").collect()}
+    for g in range(3):
+        vals = [v for k, v in rows if k == g]
+        assert got[g][1] == len(vals)
+        assert math.isclose(got[g][0], statistics.median(vals), rel_tol=1e-12)
+
+
 def test_global_rank_is_a_total_order(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["x", "y"]), rng.choice([None, 1.0, 2.0, rng.random()]))
