@@ -380,3 +380,28 @@ BACKTEST_BY_SET_SQL = sql_with(
        median(s.naive_ape) AS median_naive_ape, count(s.ape) AS n_scored
 FROM scored s JOIN catalog c USING (item_id) WHERE c.set_name IS NOT NULL
 GROUP BY c.set_name, s.model, s.horizon_days""")
+
+
+def forecast_bias(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether a model runs hot or cold: per model and calendar horizon, the
+    mean signed error, the mean signed percent error and the share of
+    over-forecasts, over scored rows with a non-null prediction and a
+    positive actual price."""
+    s = scored_rows(Raw(spark, base_dir), as_of).where(
+        F.col("pred_price").isNotNull() & (F.col("actual_price") > 0))
+    err = F.col("pred_price") - F.col("actual_price")
+    return s.groupBy("model", "horizon_days").agg(
+        F.count("*").alias("n_rows"),
+        F.avg(err).alias("mean_error_usd"),
+        (100 * F.avg(err / F.col("actual_price"))).alias("mean_error_pct"),
+        (100 * F.avg((err > 0).cast("double"))).alias("over_forecast_pct"))
+
+
+FORECAST_BIAS_SQL = sql_with(
+    _SCORED_CTES,
+    """SELECT model, horizon_days, count(*) AS n_rows,
+       avg(pred_price - actual_price) AS mean_error_usd,
+       100 * avg((pred_price - actual_price) / actual_price) AS mean_error_pct,
+       100 * avg(CASE WHEN pred_price > actual_price THEN 1.0 ELSE 0.0 END) AS over_forecast_pct
+FROM scored WHERE pred_price IS NOT NULL AND actual_price > 0
+GROUP BY model, horizon_days""")

@@ -250,3 +250,43 @@ ITEM_STATUS_SQL = sql_with(
             THEN CASE WHEN (b.blend - l.current_price) / l.current_price >= 0 THEN 'up' ELSE 'down' END END AS direction,
        m.samp_ent_30d, m.hurst_30d, m.cv_30d, m.skewness_30d, m.days_in_30d, m.lifetime_days
 FROM last l LEFT JOIN b USING (item_id) LEFT JOIN m USING (item_id)""")
+
+
+def run_item_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and run: items forecast, and how many of the previous run's
+    items it dropped or newly added (runs ordered by run_id per model)."""
+    fc = Raw(spark, base_dir).forecasts(with_runs=False)
+    items = fc.select("model", "run_id", "item_id").distinct()
+    runs = items.select("model", "run_id").distinct()
+    prev = runs.withColumn("prev_run_id", F.lag("run_id").over(
+        Window.partitionBy("model").orderBy("run_id")))
+    cur = items.join(prev, ["model", "run_id"])
+    before = items.select("model", F.col("run_id").alias("prev_run_id"), "item_id",
+                          F.lit(True).alias("_before"))
+    now = items.select("model", "run_id", "item_id", F.lit(True).alias("_now"))
+    kept_or_new = cur.join(before, ["model", "prev_run_id", "item_id"], "left")
+    dropped = (prev.join(before, ["model", "prev_run_id"])
+               .join(now, ["model", "run_id", "item_id"], "left_anti"))
+    counts = kept_or_new.groupBy("model", "run_id", "prev_run_id").agg(
+        F.count("*").alias("n_items"),
+        F.count_if(F.col("_before").isNull() & F.col("prev_run_id").isNotNull()).alias("n_new"))
+    lost = dropped.groupBy("model", "run_id").agg(F.count("*").alias("n_dropped"))
+    return counts.join(lost, ["model", "run_id"], "left").select(
+        "model", "run_id", "prev_run_id", "n_items", "n_new",
+        F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"))
+
+
+RUN_ITEM_COVERAGE_SQL = sql_with(
+    {"fc": FORECASTS_SQL,
+     "i": "SELECT DISTINCT model, run_id, item_id FROM fc",
+     "r": """SELECT model, run_id, lag(run_id) OVER (PARTITION BY model ORDER BY run_id) AS prev_run_id
+             FROM (SELECT DISTINCT model, run_id FROM i)"""},
+    """SELECT r.model, r.run_id, r.prev_run_id,
+       (SELECT count(*) FROM i WHERE i.model = r.model AND i.run_id = r.run_id) AS n_items,
+       CASE WHEN r.prev_run_id IS NULL THEN 0 ELSE
+         (SELECT count(*) FROM i WHERE i.model = r.model AND i.run_id = r.run_id
+            AND i.item_id NOT IN (SELECT item_id FROM i p WHERE p.model = r.model AND p.run_id = r.prev_run_id)) END AS n_new,
+       CASE WHEN r.prev_run_id IS NULL THEN 0 ELSE
+         (SELECT count(*) FROM i p WHERE p.model = r.model AND p.run_id = r.prev_run_id
+            AND p.item_id NOT IN (SELECT item_id FROM i WHERE i.model = r.model AND i.run_id = r.run_id)) END AS n_dropped
+FROM r""")
