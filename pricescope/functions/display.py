@@ -46,3 +46,12 @@ def decimals(value: Column, places: int) -> Column:
 def direction(change: Column) -> Column:
     """'up' for a change of at least 0, 'down' below, null when unknown."""
     return F.when(change >= 0, "up").when(change < 0, "down")
+
+
+# Date text styles: short day, medium date and long date.
+DATE_STYLES = {"short": "MM/dd", "medium": "MMM dd, yyyy", "long": "MMMM dd, yyyy"}
+
+
+def date_text(day: Column, style: str = "medium") -> Column:
+    """'03/05', 'Mar 05, 2024' or 'March 05, 2024'."""
+    return F.date_format(day, DATE_STYLES[style])

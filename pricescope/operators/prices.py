@@ -102,3 +102,8 @@ def window_values(pulls: DataFrame, as_of, days: int = 30) -> DataFrame:
 
 def in_day_range(col: Column, start, end) -> Column:
     return col.between(day_lit(start), day_lit(end))
+
+
+def for_items(df: DataFrame, item_ids) -> DataFrame:
+    """Rows of the given items; the ``IN`` list reaches the Parquet scan."""
+    return df.where(F.col("item_id").isin(list(item_ids)))

@@ -96,3 +96,14 @@ def global_rank(df: DataFrame, order: list[Column], within: list[str] | None = N
                         ["_pid", *within])
                   .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
                   .drop("_pid", "_local", "_offset"))
+
+
+def first_match(df: DataFrame, column: str, value, tie: str = "item_id") -> DataFrame:
+    """The first row (smallest ``tie``) whose ``column`` equals ``value``."""
+    return df.where(F.col(column) == F.lit(value)).orderBy(tie).limit(1)
+
+
+def order_series(df: DataFrame, keys=("item_id", "model", "run_id", "day")) -> DataFrame:
+    """Final output in series order (item, run, day); use only on results."""
+    present = [k for k in keys if k in df.columns]
+    return df.orderBy(*[F.asc_nulls_first(k) for k in present])

@@ -66,12 +66,12 @@ def scored_forecasts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def backtest_calendar(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                      models=fc_ops.MODELS) -> DataFrame:
+                      models=fc_ops.MODELS, items=None) -> DataFrame:
     """Per model, item and calendar horizon: APE statistics against persistence.
 
     Groups hold one item's runs at one horizon, so exact medians are bounded.
     """
-    s = scored_rows(Raw(spark, base_dir), as_of, tuple(models))
+    s = scored_rows(Raw(spark, base_dir, items), as_of, tuple(models))
     return s.groupBy("model", "item_id", "horizon_days").agg(
         bounded_median("ape").alias("median_ape"),
         F.min("ape").alias("min_ape"), F.max("ape").alias("max_ape"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricescope.functions.keys import item_key
 from pricescope.operators import catalog as catalog_ops
 from pricescope.operators import forecasts as fc_ops
 from pricescope.sources.tables import read_raw
@@ -13,14 +15,29 @@ DEFAULT_AS_OF = "2025-06-30"
 
 
 class Raw:
-    """Lazy access to the raw tables of one folder."""
+    """Lazy access to the raw tables of one folder.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``items`` optionally restricts every table to some item ids.  On
+    integer keys the ``IN`` list reaches the Parquet scans; text keys are
+    compared by their parsed value, so every written form of a key matches.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, items=None):
         self.spark = spark
         self.base_dir = base_dir
+        self.items = None if items is None else [int(i) for i in items]
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.base_dir, name)
+        df = read_raw(self.spark, self.base_dir, name)
+        if self.items is None:
+            return df
+        if name in ("price_pulls", "card_catalog"):
+            return df.where(F.col("item_id").isin(self.items))
+        if name in ("chronos_predictions", "gru_predictions"):
+            return df.where(item_key(F.col("card_id")).isin(self.items))
+        if name == "card_metrics":
+            return df.where(item_key(F.col("item_ref")).isin(self.items))
+        return df
 
     @property
     def pulls(self) -> DataFrame:

@@ -132,10 +132,11 @@ def distinct_runs(spark: SparkSession, base_dir: str) -> DataFrame:
         "last_target")
 
 
-def item_status(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def item_status(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                items=None) -> DataFrame:
     """Status card per priced item: price, last update, live finals, blend,
-    trend direction and series metrics."""
-    raw = Raw(spark, base_dir)
+    trend direction and series metrics (optionally for some items only)."""
+    raw = Raw(spark, base_dir, items)
     cur = prices.latest_daily(raw.pulls, as_of).select(
         "item_id", F.col("price").alias("current_price"),
         F.col("obs_date").alias("last_update"))

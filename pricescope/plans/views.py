@@ -71,15 +71,16 @@ def forecast_view(raw: Raw, as_of, days: int | None) -> DataFrame:
 
 
 def forecast_view_zoom(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                       days: int = 30) -> DataFrame:
+                       days: int = 30, items=None) -> DataFrame:
     """30 days of history, the bridged live forecast and bridged earlier runs."""
-    return forecast_view(Raw(spark, base_dir), as_of, days)
+    return forecast_view(Raw(spark, base_dir, items), as_of, days)
 
 
-def forecast_view_all(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def forecast_view_all(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                      items=None) -> DataFrame:
     """Full history, the whole bridged live forecast and earlier runs up to
     the last actual."""
-    return forecast_view(Raw(spark, base_dir), as_of, None)
+    return forecast_view(Raw(spark, base_dir, items), as_of, None)
 
 
 def static_forecast_window(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,

@@ -37,3 +37,40 @@ def read_optional(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog spreadsheet exported as headered CSV.
+
+    Columns are bound by name from the header (a CSV schema binds by
+    position, so the file is read as text first), empty and ``NA`` fields
+    are missing, and keys are cast with ``try_cast``.  The result has the
+    ``card_catalog`` schema and feeds ``operators.catalog.clean_catalog``.
+    """
+    from pyspark.sql import functions as F
+
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    cols = []
+    for field in schemas.CARD_CATALOG.fields:
+        raw = F.trim(F.col(field.name)) if field.name in text.columns else F.lit(None)
+        raw = F.when(~raw.isin("", "NA"), raw)
+        if field.dataType.typeName() == "string":
+            cols.append(raw.cast("string").alias(field.name))
+        else:
+            cols.append(raw.try_cast(field.dataType).alias(field.name))
+    return text.select(*cols)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
+                    partition_column: str, lower: int, upper: int, partitions: int,
+                    properties: dict[str, str]) -> DataFrame:
+    """One raw table from a database, read in ``partitions`` parallel ranges
+    of ``partition_column`` and projected to its declared columns.
+
+    Filters applied afterwards are pushed into each range's query.  The
+    URL and credentials come from the caller.
+    """
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                         upperBound=upper, numPartitions=partitions, properties=properties)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name)
+                       for f in schemas.RAW[name].fields])
