@@ -1,20 +1,22 @@
-"""Idempotent merges into stored tables.
-
-Plain Parquet has no MERGE, so a merge rewrites exactly the partitions a
-batch touches:
-
-1. *stage* – compute the new content of the touched partitions from the
-   stored rows plus the batch and write it, with the batch id, to a staging
-   folder below ``spark.checkpoint.dir``;
-2. *apply* – replace those partitions in the table from the staged copy
-   (dynamic partition overwrite).
-
-A merge stopped anywhere is finished by repeating it with the same batch id:
-a complete staged copy for that id is applied again as is, otherwise it is
-recomputed.  Repeating a finished merge changes nothing, because every merge
-rule (largest pull or prediction id wins, distinct pulls are counted) gives
-the same rows when a batch is seen twice.  The staging folder is rewritten
-by every merge, so its size stays bounded by one batch's partitions.
+"""Incremental stores for the daily price table and the forecast table.
+
+Plain Parquet has no MERGE, and rewriting the partitions a batch touches
+does not scale when late rows touch old days in every batch.  The stores are
+therefore merge-on-read:
+
+* every merge writes only folders named after its own batch id, so it never
+  rewrites earlier data, and repeating a merge rewrites the same folders with
+  the same rows;
+* the clean table is read as a hash aggregate over all batch deltas (plus a
+  compacted base), with rules that do not depend on batch order: the largest
+  pull or prediction id wins, and new distinct pulls are summed;
+* ``compact`` folds the deltas into a new base version, so reads stay cheap
+  on a long-running feed.
+
+A merge stopped part way is finished by repeating it with the same batch id
+before other batches are merged; Structured Streaming replays a failed
+micro-batch with the same id before moving on.  Merges and compactions of
+one store run one at a time.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ from pyspark.sql import functions as F
 from pricescope import schemas
 from pricescope.operators import forecasts as fc_ops
 from pricescope.operators import prices
-from pricescope.sources.sinks import overwrite_partitions, write_table
 
-LEDGER_SCHEMA = "item_id bigint, pull_id bigint, price double, obs_date date"
+# Pull ids per ledger partition: a batch's pull ids are close together, so
+# checking a batch against the ledger reads only a few partitions.
+PULL_BUCKET_WIDTH = 1_000_000
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -42,112 +45,150 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-class _StagedStore:
-    """Stage-then-apply bookkeeping shared by the stores."""
+def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (one batch's folders)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(path))
 
-    parts: dict[str, list[str]] = {}
 
-    def __init__(self, spark: SparkSession, path: str, staging: str):
+class _MergeOnRead:
+    """Batch deltas plus a versioned compacted base.
+
+    Layout below ``path``: ``deltas/batch=<id>``; ``compacted/version=<k>``
+    with the batches it folded in ``compacted_batches/version=<k>``; and
+    ``compacted_versions``, the list of finished versions.
+    """
+
+    delta_schema = ""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.staging = staging
-
-    def table_path(self, name: str) -> str:
-        return posixpath.join(self.path, name)
-
-    def _staged(self, name: str) -> str:
-        return posixpath.join(self.staging, name)
-
-    def _staged_batch(self) -> str | None:
-        marker = _read_or_empty(self.spark, self._staged("_batch"), "batch_id string")
-        rows = marker.limit(1).collect()
-        return rows[0]["batch_id"] if rows else None
-
-    def _stage(self, batch_id: str, tables: dict[str, DataFrame]) -> None:
-        # The marker is cleared first and written last, so it only names a
-        # batch whose staged tables are complete.
-        write_table(self.spark.createDataFrame([], "batch_id string"), self._staged("_batch"))
-        for name, df in tables.items():
-            # A table may be given as a function of the tables staged before it.
-            df = df() if callable(df) else df
-            write_table(df, self._staged(name), partition_by=self.parts[name])
-        write_table(self.spark.createDataFrame([(batch_id,)], "batch_id string"),
-                    self._staged("_batch"))
-
-    def _apply(self) -> None:
-        for name, keys in self.parts.items():
-            staged = self.spark.read.parquet(self._staged(name))
-            overwrite_partitions(staged, self.table_path(name), keys)
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge ``batch``; repeat with the same ``batch_id`` to finish a
-        stopped merge."""
-        if self._staged_batch() != str(batch_id):
-            self._stage(str(batch_id), self.compute(batch))
-        self._apply()
-
-    def compute(self, batch: DataFrame) -> dict[str, DataFrame]:
+    def _p(self, *parts: str) -> str:
+        return posixpath.join(self.path, *parts)
+
+    def deltas(self) -> DataFrame:
+        return _read_or_empty(self.spark, self._p("deltas"),
+                              self.delta_schema + ", batch string")
+
+    def _base_version(self) -> int | None:
+        versions = _read_or_empty(self.spark, self._p("compacted_versions"), "version int")
+        return versions.agg(F.max("version").alias("v")).collect()[0]["v"]
+
+    def _rows(self, version: int | None, batches: DataFrame | None = None) -> DataFrame:
+        """Delta-shaped rows: base ``version`` plus the deltas it did not fold
+        in (only those listed in ``batches`` when given)."""
+        deltas = self.deltas()
+        if batches is not None:
+            deltas = deltas.join(batches, "batch", "left_semi")
+        if version is None:
+            return deltas.drop("batch")
+        base = self.spark.read.schema(self.delta_schema).parquet(
+            self._p("compacted", f"version={version}"))
+        folded = self.spark.read.schema("batch string").parquet(
+            self._p("compacted_batches", f"version={version}"))
+        return base.unionByName(deltas.join(folded, "batch", "left_anti").drop("batch"))
+
+    def live_rows(self) -> DataFrame:
+        return self._rows(self._base_version())
+
+    def compact(self) -> None:
+        """Fold every delta into a new base version.
+
+        The version is listed only after its data is written, so readers
+        ignore a stopped compaction and running it again finishes it.
+        """
+        previous = self._base_version()
+        version = (previous or 0) + 1
+        batches_path = self._p("compacted_batches", f"version={version}")
+        self.deltas().select("batch").distinct().write.mode("overwrite").parquet(batches_path)
+        batches = self.spark.read.schema("batch string").parquet(batches_path)
+        self._reduce(self._rows(previous, batches)).write.mode("overwrite").parquet(
+            self._p("compacted", f"version={version}"))
+        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(
+            self._p("compacted_versions"))
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
 
-class DailyPriceStore(_StagedStore):
+class DailyPriceStore(_MergeOnRead):
     """Daily price table kept equal to a full rebuild from all pulls seen.
 
-    Layout below ``path``: ``ledger`` holds one row per distinct pull
-    (item_id, obs_date, pull_id, price) and ``daily`` one row per item and
-    day, both partitioned by ``obs_date``.  A batch touches the days it has
-    pulls for, late days included; the winner and the distinct-pull count of
-    those days are recomputed from the ledger, so counting never
-    double-counts a repeated batch.
+    Besides the deltas (per batch and (item, day): largest new pull id, its
+    price, number of pulls not seen before), ``ledger`` keeps one row per
+    distinct pull, partitioned by pull-id range and batch, so a batch is
+    checked against earlier pulls by reading only its own pull-id ranges.
+    The daily table is ``max_by(price, pull_id)`` and ``sum(n_new)`` per
+    (item, day) over base and deltas: exact in any batch order, with a
+    repeated pull counted once.
     """
 
-    parts = {"ledger": ["obs_date"], "daily": ["obs_date"]}
+    delta_schema = "item_id bigint, obs_date date, pull_id bigint, price double, n_new bigint"
 
     def ledger(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.table_path("ledger"), LEDGER_SCHEMA)
+        return _read_or_empty(self.spark, self._p("ledger"),
+                              "item_id bigint, obs_date date, pull_id bigint, "
+                              "price double, pull_bucket bigint, batch string")
+
+    def merge(self, batch: DataFrame, batch_id: str) -> None:
+        """Merge raw pulls; repeat with the same id to finish a stopped merge."""
+        batch_id = str(batch_id)
+        bucket = F.floor(F.col("pull_id") / PULL_BUCKET_WIDTH).cast("bigint")
+        key = ["item_id", "obs_date", "pull_id"]
+        new = (prices.clean_pulls(batch).withColumn("pull_bucket", bucket)
+               .dropDuplicates(key))
+        seen = (self.ledger().where(F.col("batch") != F.lit(batch_id))
+                .join(new.select("pull_bucket").distinct(), "pull_bucket", "left_semi"))
+        fresh = new.join(seen.select(*key), key, "left_anti")
+        # Stage the new pulls once: both writes below read the staged copy,
+        # never the ledger they are adding to.
+        staged = self._p("staging")
+        fresh.write.mode("overwrite").parquet(staged)
+        fresh = self.spark.read.parquet(staged)
+        delta = fresh.groupBy("item_id", "obs_date").agg(
+            F.max("pull_id").alias("pull_id"), F.max_by("price", "pull_id").alias("price"),
+            F.count("*").alias("n_new"))
+        _write_batch(delta.withColumn("batch", F.lit(batch_id)), self._p("deltas"), ["batch"])
+        _write_batch(fresh.select("item_id", "obs_date", "pull_id", "price", "pull_bucket",
+                                  F.lit(batch_id).alias("batch")),
+                     self._p("ledger"), ["pull_bucket", "batch"])
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("item_id", "obs_date").agg(
+            F.max("pull_id").alias("pull_id"), F.max_by("price", "pull_id").alias("price"),
+            F.sum("n_new").alias("n_new"))
 
     def daily(self) -> DataFrame:
-        """The stored daily price table (``schemas.DAILY_PRICES`` columns)."""
-        return _read_or_empty(self.spark, self.table_path("daily"), schemas.DAILY_PRICES
-                              ).select(*schemas.DAILY_PRICES.fieldNames())
-
-    def compute(self, batch: DataFrame) -> dict[str, DataFrame]:
-        new = prices.clean_pulls(batch).select("item_id", "pull_id", "price", "obs_date")
-        days = new.select("obs_date").distinct()
-        old = self.ledger().join(days, "obs_date", "left_semi").select(
-            "item_id", "pull_id", "price", "obs_date")
-        ledger = old.unionByName(new).dropDuplicates(["item_id", "obs_date", "pull_id"])
-        return {"ledger": ledger, "daily": self._daily_of_staged_ledger}
-
-    def _daily_of_staged_ledger(self) -> DataFrame:
-        ledger = self.spark.read.parquet(self._staged("ledger"))
-        daily = ledger.groupBy("item_id", "obs_date").agg(
-            F.max_by("price", "pull_id").alias("price"), F.max("pull_id").alias("pull_id"),
-            F.count("pull_id").alias("n_pulls"))
-        return daily.select("item_id", "price", "pull_id", "n_pulls", "obs_date")
-
-
-class ForecastStore(_StagedStore):
+        """The daily price table (``schemas.DAILY_PRICES`` columns)."""
+        return self._reduce(self.live_rows()).select(
+            "item_id", "obs_date", "price", "pull_id",
+            F.col("n_new").cast("bigint").alias("n_pulls"))
+
+
+class ForecastStore(_MergeOnRead):
     """Forecast table keyed by (model, item_id, run_id, target_date), the
-    largest pred_id winning; partitioned by model and run."""
+    largest pred_id winning.  Each batch stores its own deduplicated rows;
+    the table is the per-key winner over base and deltas, with run dates
+    from ``runs`` attached when read."""
 
-    parts = {"forecasts": ["model", "run_id"]}
+    delta_schema = ("model string, item_id bigint, run_id bigint, target_date date, "
+                    "pred_price double, conf_low double, conf_high double, pred_id bigint")
 
-    def __init__(self, spark: SparkSession, path: str, staging: str, runs: DataFrame):
-        super().__init__(spark, path, staging)
+    def __init__(self, spark: SparkSession, path: str, runs: DataFrame):
+        super().__init__(spark, path)
         self.runs = runs
 
+    def merge(self, batch: DataFrame, batch_id: str) -> None:
+        """Merge stacked raw predictions (``stack_predictions``)."""
+        rows = fc_ops.dedupe(batch.where(F.col("item_id").isNotNull()))
+        _write_batch(rows.withColumn("batch", F.lit(str(batch_id))), self._p("deltas"),
+                     ["batch"])
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return fc_ops.dedupe(rows)
+
     def forecasts(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.table_path("forecasts"), schemas.FORECASTS
-                              ).select(*schemas.FORECASTS.fieldNames())
-
-    def compute(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """``batch`` holds stacked raw predictions (``stack_predictions``)."""
-        new = batch.where(F.col("item_id").isNotNull())
-        touched = new.select("model", "run_id").distinct()
-        cols = ["model", "item_id", "run_id", "target_date", "pred_price", "conf_low",
-                "conf_high", "pred_id"]
-        old = self.forecasts().join(touched, ["model", "run_id"], "left_semi").select(*cols)
-        merged = fc_ops.dedupe(old.unionByName(new.select(*cols)))
-        out = fc_ops.with_run_dates(merged, self.runs).select(*schemas.FORECASTS.fieldNames())
-        return {"forecasts": out}
+        out = fc_ops.with_run_dates(self._reduce(self.live_rows()), self.runs)
+        return out.select(*schemas.FORECASTS.fieldNames())

@@ -103,7 +103,6 @@ def start_market_movers(spark: SparkSession, pulls_folder: str, catalog: DataFra
 
 
 def store_paths(root: str, name: str) -> dict[str, str]:
-    """Conventional table, staging and checkpoint folders of one stream."""
-    return {"table": posixpath.join(root, name, "table"),
-            "staging": posixpath.join(root, name, "staging"),
+    """Conventional store and checkpoint folders of one stream."""
+    return {"store": posixpath.join(root, name, "store"),
             "checkpoint": posixpath.join(root, name, "checkpoint")}

@@ -3,8 +3,10 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from pricescope import schemas
+from pricescope.operators import upsert
 from pricescope.operators.forecasts import stack_predictions
 from pricescope.operators.upsert import DailyPriceStore, ForecastStore
 from pricescope.plans import ingest
@@ -13,6 +15,7 @@ from pricescope.streaming import jobs
 from tests.compare import assert_same, data_dir
 
 BASE = data_dir("sf0.001")
+DAILY_KEY = ["item_id", "obs_date"]
 
 
 def _split(src: str, out: str, parts: int) -> list[str]:
@@ -34,36 +37,48 @@ def _reader(spark):
     return read
 
 
-def _expected_daily(spark):
-    return ingest.ingest_price_pulls(spark, BASE).toPandas()
+def _assert_daily(spark, store):
+    exp = ingest.ingest_price_pulls(spark, BASE).toPandas()
+    assert_same(store.daily().toPandas()[list(exp.columns)], exp, DAILY_KEY)
 
 
-def test_daily_store_any_order_and_repeats(spark, workdir):
+def test_daily_store_any_order_repeats_and_compaction(spark, workdir):
     parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/in", 3)
-    store = DailyPriceStore(spark, f"{workdir}/t", f"{workdir}/s")
+    store = DailyPriceStore(spark, f"{workdir}/store")
     read = _reader(spark)
-    for i, p in enumerate([parts[2], parts[0], parts[2], parts[1]]):
-        store.merge(read(p), f"b{i}")
+    store.merge(read(parts[2]), "b0")
+    store.merge(read(parts[0]), "b1")
+    store.compact()
+    store.merge(read(parts[2]), "b2")      # the same rows again, under a new id
     store.merge(read(parts[1]), "b3")
-    exp = _expected_daily(spark)
-    assert_same(store.daily().toPandas()[list(exp.columns)], exp, ["item_id", "obs_date"])
+    store.merge(read(parts[1]), "b3")      # the same merge repeated
+    _assert_daily(spark, store)
+    store.compact()
+    _assert_daily(spark, store)
 
 
-def test_daily_store_finishes_an_interrupted_merge(spark, workdir):
+def test_daily_store_finishes_a_stopped_merge(spark, workdir, monkeypatch):
     parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/in", 2)
     read = _reader(spark)
-    store = DailyPriceStore(spark, f"{workdir}/t", f"{workdir}/s")
+    store = DailyPriceStore(spark, f"{workdir}/store")
     store.merge(read(parts[0]), "b0")
-    # Stop after staging, before the table is touched.
-    store._stage("b1", store.compute(read(parts[1])))
+    real = upsert._write_batch
+
+    def stop_before_ledger(df, path, partition_by):
+        if path.endswith("ledger"):
+            raise RuntimeError("stopped")  # made-up failure for the test
+        real(df, path, partition_by)
+    monkeypatch.setattr(upsert, "_write_batch", stop_before_ledger)
+    with pytest.raises(RuntimeError):
+        store.merge(read(parts[1]), "b1")
+    monkeypatch.setattr(upsert, "_write_batch", real)
     store.merge(read(parts[1]), "b1")
-    exp = _expected_daily(spark)
-    assert_same(store.daily().toPandas()[list(exp.columns)], exp, ["item_id", "obs_date"])
+    _assert_daily(spark, store)
 
 
 def test_forecast_store_any_order(spark, workdir):
     runs = read_raw(spark, BASE, "model_runs")
-    store = ForecastStore(spark, f"{workdir}/t", f"{workdir}/s", runs)
+    store = ForecastStore(spark, f"{workdir}/store", runs)
     c = _split(os.path.join(BASE, "chronos_predictions.parquet"), f"{workdir}/c", 2)
     g = _split(os.path.join(BASE, "gru_predictions.parquet"), f"{workdir}/g", 2)
     for i, k in enumerate([1, 0, 1]):
@@ -71,6 +86,8 @@ def test_forecast_store_any_order(spark, workdir):
             spark.read.schema(schemas.CHRONOS_PREDICTIONS).parquet(c[k]),
             spark.read.schema(schemas.GRU_PREDICTIONS).parquet(g[k]))
         store.merge(rows, f"b{i}")
+        if i == 1:
+            store.compact()
     exp = ingest.ingest_forecasts(spark, BASE).toPandas()
     assert_same(store.forecasts().toPandas(), exp, ["model", "item_id", "run_id", "target_date"])
 
@@ -80,7 +97,7 @@ def test_daily_stream_restart_loses_and_repeats_nothing(spark, workdir):
     parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/all", 4)
     os.makedirs(src)
     paths = jobs.store_paths(workdir, "daily")
-    store = DailyPriceStore(spark, paths["table"], paths["staging"])
+    store = DailyPriceStore(spark, paths["store"])
     for p in parts[:2]:
         os.link(p, os.path.join(src, os.path.basename(p)))
     jobs.start_daily_prices(spark, src, store, paths["checkpoint"]).awaitTermination()
@@ -89,5 +106,4 @@ def test_daily_stream_restart_loses_and_repeats_nothing(spark, workdir):
         os.link(p, os.path.join(src, os.path.basename(p)))
     jobs.start_daily_prices(spark, src, store, paths["checkpoint"],
                             max_files_per_trigger=1).awaitTermination()
-    exp = _expected_daily(spark)
-    assert_same(store.daily().toPandas()[list(exp.columns)], exp, ["item_id", "obs_date"])
+    _assert_daily(spark, store)
