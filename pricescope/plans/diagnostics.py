@@ -7,14 +7,11 @@ catalog, so every join is item-to-item and cannot fan out.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricescope.functions import display
 from pricescope.functions.arith import change_ratio
-from pricescope.functions.keys import as_date
 from pricescope.functions.text import contains_text
 from pricescope.operators import forecasts as fc_ops
 from pricescope.operators import prices
@@ -200,7 +197,6 @@ def screener_page(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, text:
     first, last = (page - 1) * size + 1, page * size
     if last <= TOP_K_PAGE_LIMIT:
         top = rows.orderBy(*order).limit(last)
-        from pyspark.sql import Window
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     else:
         ranked = global_rank(rows, order)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricescope.functions.arith import change_ratio, ratio
-from pricescope.functions.keys import as_date
 from pricescope.operators import forecasts as fc_ops
 from pricescope.operators import prices
 from pricescope.operators.metrics_table import METRIC_COLUMNS, clean_metrics
