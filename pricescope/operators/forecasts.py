@@ -78,7 +78,10 @@ def clean_forecasts(chronos: DataFrame, gru: DataFrame,
     rows = stack_predictions(chronos, gru).where(F.col("item_id").isNotNull())
     if models is not None:
         rows = rows.where(F.col("model").isin(*models))
-    fc = dedupe(rows)
+    # One shuffle by (model, item_id) serves the dedup and every later step
+    # keyed by (model, item_id[, run_id]): vintage windows, final points,
+    # per-run positions.  A (model, item) holds at most runs x targets rows.
+    fc = dedupe(rows.repartition("model", "item_id"))
     if runs is None:
         return fc.select(*KEY, "pred_price", "conf_low", "conf_high", "pred_id")
     return with_run_dates(fc, runs).select(
