@@ -28,7 +28,11 @@ MODELS = ("persistence", "trailing_mean", "drift")
 
 
 def _run_array(runs: DataFrame) -> DataFrame:
-    """One row: all runs as a sorted array of (run_date, run_id)."""
+    """One row: all runs as a sorted array of (run_date, run_id).
+
+    It is joined to daily rows by broadcast; its size is the number of
+    registered runs (one per week), not the data volume.
+    """
     return run_dates(runs).where(F.col("run_date").isNotNull()).agg(
         F.sort_array(F.collect_list(F.struct("run_date", "run_id"))).alias("runs"))
 

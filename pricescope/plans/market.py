@@ -136,6 +136,7 @@ def market_headline(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     gainer = (movers_from(mover_candidates(raw.pulls, as_of, days), raw.catalog(), 1)
               .where(F.col("category") == "Top % Gainer")
               .select("item_id", "label", "change_pct"))
+    # Both sides hold at most one row.
     return (end.join(gainer, how="left")
                .select(F.date_sub("period_end", days).alias("period_start"),
                        "period_end", "item_id", "label", "change_pct"))
@@ -162,7 +163,8 @@ def last_observation_day(spark: SparkSession, base_dir: str,
     per_item = (prices.clean_pulls(raw.pulls, as_of).groupBy("item_id")
                 .agg(F.max("obs_date").alias("last_day")))
     market = per_item.agg(F.max("last_day").alias("market_last_day"))
-    return per_item.crossJoin(market)
+    # The market side is a single row, attached to every item by broadcast.
+    return per_item.crossJoin(F.broadcast(market))
 
 
 def recent_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,

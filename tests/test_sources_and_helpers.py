@@ -29,6 +29,7 @@ def test_catalog_csv_round_trip(spark, workdir):
 
 def test_catalog_csv_missing_markers(spark, workdir):
     path = os.path.join(workdir, "cat.csv")
+    # Made-up spreadsheet rows with the missing-value markers of an export.
     with open(path, "w") as f:
         f.write("catalog_id,item_id,name,version,rarity,set_name,row_no\n")
         f.write("X-1,12, Fox ,NA,Rare,,1\n")
