@@ -38,9 +38,10 @@ def image_path(slug_col: Column, catalog_id: Column) -> Column:
 def contains_text(haystack: Column, needle: str) -> Column:
     """Case-insensitive literal substring test; empty ``needle`` matches all.
 
-    ``locate`` compares literally, so ``%``, ``_``, ``.`` and quotes only
-    match themselves.
+    Both sides are lower-cased by the same Spark function, and ``contains``
+    compares literally, so ``%``, ``_``, ``.`` and quotes only match
+    themselves.
     """
     if needle == "":
         return F.lit(True)
-    return F.locate(needle.lower(), F.lower(haystack)) > 0
+    return F.lower(haystack).contains(F.lower(F.lit(needle)))
