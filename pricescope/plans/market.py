@@ -365,30 +365,43 @@ WHERE c.set_name IS NOT NULL AND d.price IS NOT NULL AND d.obs_date <= DATE '202
 GROUP BY c.set_name, d.obs_date""")
 
 
-def market_breadth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                   days: int = 7) -> DataFrame:
-    """Advancers and decliners per day: items whose daily price is above,
-    below or equal to their own latest price at least ``days`` days earlier.
-
-    The earlier price is an as-of lookup inside each item's daily series (a
-    range frame over day numbers), so one item's window holds at most one
-    row per calendar day.
-    """
-    daily = (prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of)
-             .where(F.col("price").isNotNull())
+def _breadth(daily: DataFrame, group: list[str], days: int) -> DataFrame:
+    daily = (daily.where(F.col("price").isNotNull())
              .withColumn("_day", F.datediff("obs_date", F.lit("1970-01-01"))))
     earlier = (Window.partitionBy("item_id").orderBy("_day")
                .rangeBetween(Window.unboundedPreceding, -days))
     paired = daily.withColumn("past_price", F.last("price").over(earlier)).where(
         F.col("past_price").isNotNull())
     move = F.signum(F.col("price") - F.col("past_price"))
-    out = paired.groupBy("obs_date").agg(
+    out = paired.groupBy(*group, "obs_date").agg(
         F.count("*").alias("n_items"), F.count_if(move > 0).alias("n_up"),
         F.count_if(move < 0).alias("n_down"), F.count_if(move == 0).alias("n_flat"))
     return out.withColumn(
         "breadth", (F.col("n_up") - F.col("n_down")) / F.col("n_items"))
 
 
+def market_breadth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                   days: int = 7) -> DataFrame:
+    """Advancers and decliners per day: items whose daily price is above,
+    below or equal to their own latest price at least ``days`` days earlier.
+
+    The earlier price is an as-of lookup inside each item's daily series (a
+    range frame over day numbers), so one item's window holds at most one
+    row per calendar day.
+    """
+    daily = prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of)
+    return _breadth(daily, [], days)
+
+
+def set_breadth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                days: int = 7) -> DataFrame:
+    """``market_breadth`` per card set (catalogued items with a set name)."""
+    raw = Raw(spark, base_dir)
+    sets = raw.catalog().where(F.col("set_name").isNotNull()).select("item_id", "set_name")
+    daily = prices.daily_prices(raw.pulls, as_of=as_of).join(sets, "item_id")
+    return _breadth(daily, ["set_name"], days)
+
+
 MARKET_BREADTH_SQL = sql_with(
     {"daily": DAILY_PRICES_SQL,
      "d": "SELECT * FROM daily WHERE price IS NOT NULL AND obs_date <= DATE '2025-06-30'",
@@ -401,3 +414,17 @@ MARKET_BREADTH_SQL = sql_with(
        (count(*) FILTER (WHERE price > past_price) - count(*) FILTER (WHERE price < past_price))
          / count(*) AS breadth
 FROM p GROUP BY obs_date""")
+
+SET_BREADTH_SQL = sql_with(
+    {"daily": DAILY_PRICES_SQL, "catalog": CLEAN_CATALOG_SQL,
+     "d": """SELECT d.*, c.set_name FROM daily d JOIN catalog c USING (item_id)
+             WHERE d.price IS NOT NULL AND d.obs_date <= DATE '2025-06-30' AND c.set_name IS NOT NULL""",
+     "p": """SELECT a.set_name, a.item_id, a.obs_date, a.price, b.price AS past_price FROM d a
+             JOIN d b ON b.item_id = a.item_id AND b.obs_date <= a.obs_date - INTERVAL 7 DAY
+             QUALIFY row_number() OVER (PARTITION BY a.item_id, a.obs_date ORDER BY b.obs_date DESC) = 1"""},
+    """SELECT set_name, obs_date, count(*) AS n_items, count(*) FILTER (WHERE price > past_price) AS n_up,
+       count(*) FILTER (WHERE price < past_price) AS n_down,
+       count(*) FILTER (WHERE price = past_price) AS n_flat,
+       (count(*) FILTER (WHERE price > past_price) - count(*) FILTER (WHERE price < past_price))
+         / count(*) AS breadth
+FROM p GROUP BY set_name, obs_date""")
