@@ -1,4 +1,4 @@
-"""Reference forecasters evaluated from each run date (rolling origin).
+"""Baseline forecasters evaluated from each run date (rolling origin).
 
 For every registered run and every item with a price on or before the run
 date, three models predict run_date + 1 .. run_date + horizon:
