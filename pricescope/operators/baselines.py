@@ -56,26 +56,38 @@ def run_states(daily: DataFrame, runs: DataFrame) -> DataFrame:
         "first_day", "first_price")
 
 
+def run_calendar(runs: DataFrame, first: int, last: int, day: str) -> DataFrame:
+    """(run_id, run_date, ``day``) for every day from run_date + ``first``
+    to run_date + ``last``.
+
+    Its size is runs x (last - first + 1), independent of the data volume,
+    so it is broadcast and matched to daily rows by an equi-join on the day.
+    """
+    return run_dates(runs).where(F.col("run_date").isNotNull()).select(
+        "run_id", "run_date", F.explode(F.sequence(
+            F.date_add("run_date", first), F.date_add("run_date", last))).alias(day))
+
+
 def trailing_stats(daily: DataFrame, runs: DataFrame) -> DataFrame:
     """Per (item_id, run_id): mean, min and max of non-null prices in the
     ``TRAILING_DAYS`` days ending on the run date."""
     seen = daily.where(F.col("price").isNotNull())
-    offered = seen.crossJoin(F.broadcast(_run_array(runs))).select(
-        "item_id", "price", F.explode(F.filter(
-            "runs", lambda r: (r["run_date"] >= F.col("obs_date"))
-            & (r["run_date"] < F.date_add("obs_date", TRAILING_DAYS)))).alias("run"))
-    return offered.groupBy("item_id", F.col("run.run_id").alias("run_id")).agg(
+    days = F.broadcast(run_calendar(runs, 1 - TRAILING_DAYS, 0, "obs_date"))
+    return seen.join(days, "obs_date").groupBy("item_id", "run_id").agg(
         F.avg("price").alias("mean"), F.min("price").alias("low"),
         F.max("price").alias("high"))
 
 
-def baseline_forecasts(daily: DataFrame, runs: DataFrame, horizon: int = 30) -> DataFrame:
-    """Forecast rows: model, item_id, run_id, run_date, target_date,
-    pred_price, conf_low, conf_high."""
-    state = run_states(daily, runs).join(trailing_stats(daily, runs),
-                                         ["item_id", "run_id"], "left")
-    steps = state.withColumn("target_date", F.explode(F.sequence(
-        F.date_add("run_date", 1), F.date_add("run_date", horizon))))
+def _states(daily: DataFrame, runs: DataFrame) -> DataFrame:
+    return run_states(daily, runs).join(trailing_stats(daily, runs), ["item_id", "run_id"],
+                                        "left")
+
+
+def _predictions(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Explode state rows with a ``target_date`` into one row per model.
+
+    A model without a value (no trailing prices) gives no row.
+    """
     span = F.datediff("last_day", "first_day")
     slope = F.when(span > 0, (F.col("last_price") - F.col("first_price")) / span).otherwise(0.0)
     drift = F.col("last_price") + F.datediff("target_date", "last_day") * slope
@@ -87,11 +99,35 @@ def baseline_forecasts(daily: DataFrame, runs: DataFrame, horizon: int = 30) ->
                  F.col("low").alias("conf_low"), F.col("high").alias("conf_high")),
         F.struct(F.lit("drift").alias("model"), drift.alias("pred_price"),
                  none.alias("conf_low"), none.alias("conf_high")))
-    return (steps.select("item_id", "run_id", "run_date", "target_date",
-                         F.explode(preds).alias("p"))
-                 .where(F.col("p.pred_price").isNotNull())
-                 .select(F.col("p.model").alias("model"), "item_id", "run_id", "run_date",
-                         "target_date", "p.pred_price", "p.conf_low", "p.conf_high"))
+    return (rows.select(*keep, F.explode(preds).alias("p"))
+                .where(F.col("p.pred_price").isNotNull())
+                .select(F.col("p.model").alias("model"), *keep, "p.pred_price", "p.conf_low",
+                        "p.conf_high"))
+
+
+def baseline_forecasts(daily: DataFrame, runs: DataFrame, horizon: int = 30) -> DataFrame:
+    """Forecast rows: model, item_id, run_id, run_date, target_date,
+    pred_price, conf_low, conf_high."""
+    steps = _states(daily, runs).withColumn("target_date", F.explode(F.sequence(
+        F.date_add("run_date", 1), F.date_add("run_date", horizon))))
+    return _predictions(steps, ["item_id", "run_id", "run_date", "target_date"])
+
+
+def scored_baselines(daily: DataFrame, actuals: DataFrame, runs: DataFrame,
+                     horizon: int = 30) -> DataFrame:
+    """Baseline forecasts that have an actual price, with that price.
+
+    Instead of building every forecast row and joining actuals, each actual
+    (item, day, price) is offered to the runs whose horizon covers that day
+    (an equi-join with the broadcast run calendar), and only those (item,
+    run, day) rows get predictions.  ``actuals`` has ``item_id, obs_date,
+    price``.  Adds ``actual`` to the rows of ``baseline_forecasts``.
+    """
+    covered = F.broadcast(run_calendar(runs, 1, horizon, "target_date").drop("run_date"))
+    offered = actuals.select("item_id", F.col("obs_date").alias("target_date"),
+                             F.col("price").alias("actual")).join(covered, "target_date")
+    rows = offered.join(_states(daily, runs), ["item_id", "run_id"])
+    return _predictions(rows, ["item_id", "run_id", "run_date", "target_date", "actual"])
 
 
 CUSTOM_SCHEMA = ("model string, item_id bigint, run_id bigint, run_date date, "

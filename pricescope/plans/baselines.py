@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricescope.functions.arith import ratio
+from pricescope.functions.keys import as_date
 from pricescope.operators import baselines, prices
 from pricescope.plans.common import DAILY_PRICES_SQL, DEFAULT_AS_OF, Raw, sql_with
 from pricescope.sources.sinks import write_table
@@ -30,12 +31,9 @@ def rolling_origin_evaluation(spark: SparkSession, base_dir: str, as_of=DEFAULT_
     horizon, pooled over items and runs."""
     raw = Raw(spark, base_dir)
     daily = prices.daily_prices(raw.pulls)
-    fc = baselines.baseline_forecasts(daily, raw.runs, horizon)
-    actual = (prices.daily_prices(raw.pulls, as_of=as_of)
-              .where(F.col("price").isNotNull() & (F.col("price") != 0))
-              .select("item_id", F.col("obs_date").alias("target_date"),
-                      F.col("price").alias("actual")))
-    scored = fc.join(actual, ["item_id", "target_date"])
+    actuals = daily.where(F.col("price").isNotNull() & (F.col("price") != 0)
+                          & (F.col("obs_date") <= F.lit(as_date(as_of))))
+    scored = baselines.scored_baselines(daily, actuals, raw.runs, horizon)
     err = F.abs(F.col("pred_price") - F.col("actual"))
     return scored.groupBy(
         "model", F.datediff("target_date", "run_date").cast("int").alias("horizon_days")).agg(
