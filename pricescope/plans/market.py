@@ -21,6 +21,7 @@ from pricescope.operators.ranking import (MOVER_CATEGORIES, top_1_per_group,
                                           top_k_by_category)
 from pricescope.plans.common import (CLEAN_CATALOG_SQL, DAILY_PRICES_SQL,
                                      DEFAULT_AS_OF, Raw, sql_with)
+from pricescope.sources.sinks import overwrite_partitions
 
 
 # ---------------------------------------------------------------------------
@@ -428,3 +429,14 @@ SET_BREADTH_SQL = sql_with(
        (count(*) FILTER (WHERE price > past_price) - count(*) FILTER (WHERE price < past_price))
          / count(*) AS breadth
 FROM p GROUP BY set_name, obs_date""")
+
+
+def publish_snapshots(spark: SparkSession, base_dir: str, out_path: str,
+                      as_of=DEFAULT_AS_OF) -> None:
+    """Write the snapshot table for ``as_of`` as its own partition
+    (``as_of=<date>``); rerunning replaces only that date."""
+    from pricescope.sources.sinks import overwrite_partitions
+
+    snap = market_snapshots(spark, base_dir, as_of).withColumn(
+        "as_of", F.lit(as_date(as_of)))
+    overwrite_partitions(snap, out_path, ["as_of"])
