@@ -131,12 +131,16 @@ def nearest_actual(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                          tolerance_days)
 
 
-def terminal_errors(raw: Raw, as_of) -> DataFrame:
-    """Per (model, item_id): terminal MAPE of its shadow runs (model scope)."""
+def terminal_errors(raw: Raw, as_of, fc: DataFrame | None = None) -> DataFrame:
+    """Per (model, item_id): terminal MAPE of its shadow runs (model scope).
+
+    ``fc`` may pass in forecast rows already built for the same job.
+    """
     as_of = as_date(as_of)
     daily = prices.daily_prices(raw.pulls, as_of=as_of,
                                 since=as_of - dt.timedelta(days=365))
-    shadow = fc_ops.tag_model_scope(raw.forecasts(with_runs=False)).where(
+    fc = raw.forecasts(with_runs=False) if fc is None else fc
+    shadow = fc_ops.tag_model_scope(fc).where(
         F.col("is_shadow")).drop("latest_run", "is_shadow")
     finals = fc_ops.final_points(shadow).select(
         "model", "item_id", "run_id", "target_date", "pred_price")

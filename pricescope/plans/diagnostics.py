@@ -150,8 +150,9 @@ def screener_rows(raw: Raw, as_of, text: str = "", set_name: str | None = None,
                               & _facet("set_name", set_name) & _facet("rarity", rarity))
     cur = prices.latest_daily(raw.pulls, as_of).select(
         "item_id", F.col("price").alias("current_price"))
-    finals = latest_finals(raw.forecasts(with_runs=False))
-    mape = fc_ops.pivot_models(terminal_errors(raw, as_of), "mape_pct", "_mape_pct")
+    fc = raw.forecasts(with_runs=False)
+    finals = latest_finals(fc)
+    mape = fc_ops.pivot_models(terminal_errors(raw, as_of, fc), "mape_pct", "_mape_pct")
     metrics = clean_metrics(raw.metrics).select("item_id", "samp_ent_30d", "hurst_30d",
                                                 "cv_30d")
     out = (cat.select("item_id", "label", "set_name", "rarity")
