@@ -435,8 +435,6 @@ def publish_snapshots(spark: SparkSession, base_dir: str, out_path: str,
                       as_of=DEFAULT_AS_OF) -> None:
     """Write the snapshot table for ``as_of`` as its own partition
     (``as_of=<date>``); rerunning replaces only that date."""
-    from pricescope.sources.sinks import overwrite_partitions
-
     snap = market_snapshots(spark, base_dir, as_of).withColumn(
         "as_of", F.lit(as_date(as_of)))
     overwrite_partitions(snap, out_path, ["as_of"])

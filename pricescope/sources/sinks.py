@@ -21,9 +21,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay untouched.
 
-    ``df`` must not be a lazy read of ``path`` itself: stage it first (see
-    ``pricescope.operators.upsert``), because Spark cannot overwrite a path
-    that the same plan is reading.
+    ``df`` must not be a lazy read of ``path`` itself: write it elsewhere
+    first, because Spark cannot overwrite a path that the same plan reads.
     """
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
