@@ -107,3 +107,38 @@ def test_daily_stream_restart_loses_and_repeats_nothing(spark, workdir):
     jobs.start_daily_prices(spark, src, store, paths["checkpoint"],
                             max_files_per_trigger=1).awaitTermination()
     _assert_daily(spark, store)
+
+
+def test_movers_stream_restart(spark, workdir):
+    from pricescope.plans import market
+    from pricescope.plans.common import Raw
+
+    src = f"{workdir}/arrivals"
+    parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/all", 3)
+    os.makedirs(src)
+    out, ck = f"{workdir}/movers", f"{workdir}/movers_ck"
+    catalog = Raw(spark, BASE).catalog()
+    os.link(parts[0], os.path.join(src, os.path.basename(parts[0])))
+    jobs.start_market_movers(spark, src, catalog, out, ck, "2025-06-30").awaitTermination()
+    for p in parts[1:]:
+        os.link(p, os.path.join(src, os.path.basename(p)))
+    jobs.start_market_movers(spark, src, catalog, out, ck, "2025-06-30",
+                             max_files_per_trigger=1).awaitTermination()
+    want = market.market_movers(spark, BASE).toPandas()
+    assert_same(spark.read.parquet(out).select(*want.columns).toPandas(), want, ["category"])
+
+
+def test_forecast_stream_restart(spark, workdir):
+    c = _split(os.path.join(BASE, "chronos_predictions.parquet"), f"{workdir}/c_all", 2)
+    g = _split(os.path.join(BASE, "gru_predictions.parquet"), f"{workdir}/g_all", 2)
+    cs, gs = f"{workdir}/c", f"{workdir}/g"
+    os.makedirs(cs)
+    os.makedirs(gs)
+    paths = jobs.store_paths(workdir, "forecasts")
+    store = ForecastStore(spark, paths["store"], read_raw(spark, BASE, "model_runs"))
+    for i in range(2):
+        os.link(c[i], os.path.join(cs, os.path.basename(c[i])))
+        os.link(g[i], os.path.join(gs, os.path.basename(g[i])))
+        jobs.start_forecasts(spark, cs, gs, store, paths["checkpoint"]).awaitTermination()
+    exp = ingest.ingest_forecasts(spark, BASE).toPandas()
+    assert_same(store.forecasts().toPandas(), exp, ["model", "item_id", "run_id", "target_date"])
