@@ -10,8 +10,10 @@ therefore merge-on-read:
 * the clean table is read as a hash aggregate over all batch deltas (plus a
   compacted base), with rules that do not depend on batch order: the largest
   pull or prediction id wins, and new distinct pulls are summed;
-* ``compact`` folds the deltas into a new base version, so reads stay cheap
-  on a long-running feed.
+* ``compact`` folds the deltas into a new base version; later deltas form a
+  new generation, so reads skip folded deltas by partition pruning and stay
+  cheap on a long-running feed.  Merging a batch that is already folded is
+  a no-op.
 
 A merge stopped part way is finished by repeating it with the same batch id
 before other batches are merged; Structured Streaming replays a failed
@@ -54,9 +56,13 @@ def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
 class _MergeOnRead:
     """Batch deltas plus a versioned compacted base.
 
-    Layout below ``path``: ``deltas/batch=<id>``; ``compacted/version=<k>``
-    with the batches it folded in ``compacted_batches/version=<k>``; and
-    ``compacted_versions``, the list of finished versions.
+    Layout below ``path``: ``deltas/gen=<g>/batch=<id>``, where a delta's
+    generation ``g`` is the base version it was written on top of plus one;
+    ``compacted/version=<k>`` with the batches it folded in
+    ``compacted_batches/version=<k>``; and ``compacted_versions``, the list
+    of finished versions.  Reads take base ``k`` and the deltas of
+    generation ``k + 1`` only, a partition filter that skips every folded
+    delta without reading it.
     """
 
     delta_schema = ""
@@ -70,41 +76,52 @@ class _MergeOnRead:
 
     def deltas(self) -> DataFrame:
         return _read_or_empty(self.spark, self._p("deltas"),
-                              self.delta_schema + ", batch string")
+                              self.delta_schema + ", gen int, batch string")
 
-    def _base_version(self) -> int | None:
+    def _base_version(self) -> int:
         versions = _read_or_empty(self.spark, self._p("compacted_versions"), "version int")
-        return versions.agg(F.max("version").alias("v")).collect()[0]["v"]
-
-    def _rows(self, version: int | None, batches: DataFrame | None = None) -> DataFrame:
-        """Delta-shaped rows: base ``version`` plus the deltas it did not fold
-        in (only those listed in ``batches`` when given)."""
-        deltas = self.deltas()
-        if batches is not None:
-            deltas = deltas.join(batches, "batch", "left_semi")
-        if version is None:
-            return deltas.drop("batch")
-        base = self.spark.read.schema(self.delta_schema).parquet(
-            self._p("compacted", f"version={version}"))
+        return versions.agg(F.max("version").alias("v")).collect()[0]["v"] or 0
+
+    def _folded(self, batch_id: str, version: int) -> bool:
+        """Whether ``batch_id`` is already part of base ``version``."""
+        if version == 0:
+            return False
         folded = self.spark.read.schema("batch string").parquet(
             self._p("compacted_batches", f"version={version}"))
-        return base.unionByName(deltas.join(folded, "batch", "left_anti").drop("batch"))
+        return folded.where(F.col("batch") == F.lit(batch_id)).limit(1).count() > 0
+
+    def _rows(self, version: int) -> DataFrame:
+        """Delta-shaped rows: base ``version`` plus the deltas written on it."""
+        deltas = self.deltas().where(F.col("gen") == F.lit(version + 1)).drop("gen", "batch")
+        if version == 0:
+            return deltas
+        base = self.spark.read.schema(self.delta_schema).parquet(
+            self._p("compacted", f"version={version}"))
+        return base.unionByName(deltas)
 
     def live_rows(self) -> DataFrame:
         return self._rows(self._base_version())
 
+    def _write_delta(self, delta: DataFrame, batch_id: str, version: int) -> None:
+        _write_batch(delta.withColumn("gen", F.lit(version + 1))
+                          .withColumn("batch", F.lit(batch_id)),
+                     self._p("deltas"), ["gen", "batch"])
+
     def compact(self) -> None:
-        """Fold every delta into a new base version.
+        """Fold the current generation of deltas into a new base version.
 
         The version is listed only after its data is written, so readers
         ignore a stopped compaction and running it again finishes it.
         """
         previous = self._base_version()
-        version = (previous or 0) + 1
-        batches_path = self._p("compacted_batches", f"version={version}")
-        self.deltas().select("batch").distinct().write.mode("overwrite").parquet(batches_path)
-        batches = self.spark.read.schema("batch string").parquet(batches_path)
-        self._reduce(self._rows(previous, batches)).write.mode("overwrite").parquet(
+        version = previous + 1
+        batches = self.deltas().where(F.col("gen") == F.lit(version)).select("batch").distinct()
+        if previous:
+            batches = batches.unionByName(self.spark.read.schema("batch string").parquet(
+                self._p("compacted_batches", f"version={previous}")))
+        batches.distinct().write.mode("overwrite").parquet(
+            self._p("compacted_batches", f"version={version}"))
+        self._reduce(self._rows(previous)).write.mode("overwrite").parquet(
             self._p("compacted", f"version={version}"))
         self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(
             self._p("compacted_versions"))
@@ -135,6 +152,9 @@ class DailyPriceStore(_MergeOnRead):
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge raw pulls; repeat with the same id to finish a stopped merge."""
         batch_id = str(batch_id)
+        version = self._base_version()
+        if self._folded(batch_id, version):
+            return
         bucket = F.floor(F.col("pull_id") / PULL_BUCKET_WIDTH).cast("bigint")
         key = ["item_id", "obs_date", "pull_id"]
         new = (prices.clean_pulls(batch).withColumn("pull_bucket", bucket)
@@ -150,7 +170,7 @@ class DailyPriceStore(_MergeOnRead):
         delta = fresh.groupBy("item_id", "obs_date").agg(
             F.max("pull_id").alias("pull_id"), F.max_by("price", "pull_id").alias("price"),
             F.count("*").alias("n_new"))
-        _write_batch(delta.withColumn("batch", F.lit(batch_id)), self._p("deltas"), ["batch"])
+        self._write_delta(delta, batch_id, version)
         _write_batch(fresh.select("item_id", "obs_date", "pull_id", "price", "pull_bucket",
                                   F.lit(batch_id).alias("batch")),
                      self._p("ledger"), ["pull_bucket", "batch"])
@@ -182,9 +202,12 @@ class ForecastStore(_MergeOnRead):
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge stacked raw predictions (``stack_predictions``)."""
+        batch_id = str(batch_id)
+        version = self._base_version()
+        if self._folded(batch_id, version):
+            return
         rows = fc_ops.dedupe(batch.where(F.col("item_id").isNotNull()))
-        _write_batch(rows.withColumn("batch", F.lit(str(batch_id))), self._p("deltas"),
-                     ["batch"])
+        self._write_delta(rows, batch_id, version)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return fc_ops.dedupe(rows)
