@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -31,17 +32,21 @@ def build_session(master: str | None = None, app_name: str = "pricescope",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state (stream progress, staged partitions)
-    write below this folder, which the cluster shares between executors.
+    Jobs that cut lineage or keep state (stream progress, staged tables)
+    write below this folder, which the cluster shares between executors.  A
+    session that runs in one process (``local[...]``) and has no such folder
+    gets a temporary one; a cluster without the setting is an error.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the cluster before running stateful jobs")
-    return root
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if context.master == "local" or context.master.startswith("local["):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return context.getCheckpointDir()
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder shared by "
+        "the cluster before running this job")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
