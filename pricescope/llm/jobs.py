@@ -7,10 +7,16 @@ whole result for that folder with production parameters.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricescope.llm.exact_dedup import exact_duplicates
 from pricescope.llm.mixing import mix_sources
+from pricescope.llm.packing import pack_sequences
+from pricescope.llm.simhash import near_duplicates
+from pricescope.llm.token_files import read_token_files, write_token_files
+from pricescope.session import work_path
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,3 +31,20 @@ def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words each document gives to a mix with weighted sources."""
     return mix_sources(_documents(spark, base_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate component."""
+    return near_duplicates(_documents(spark, base_dir))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents' tokens packed into as few sequences as possible."""
+    return pack_sequences(_documents(spark, base_dir))
+
+
+def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all documents as token files and lists what the files hold."""
+    path = work_path(spark, f"token-files-{uuid.uuid4().hex}")
+    write_token_files(_documents(spark, base_dir), path)
+    return read_token_files(spark, path, with_ids=False)
