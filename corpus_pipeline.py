@@ -15,8 +15,11 @@ from pricescope.llm import stages
 from pricescope.operators.lineage import materialize
 
 STAGES = [
+    ("quality classifier", stages.drop_low_quality),
     ("exact dedup", stages.drop_exact_duplicates),
+    ("near dedup", stages.drop_near_duplicates),
     ("mixing sources", stages.mix_to_targets),
+    ("packing", stages.pack),
 ]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricescope.llm.exact_dedup import exact_duplicates
 from pricescope.llm.mixing import mix_sources
 from pricescope.llm.packing import pack_sequences
+from pricescope.llm.quality import classify_quality
 from pricescope.llm.simhash import near_duplicates
 from pricescope.llm.token_files import read_token_files, write_token_files
 from pricescope.session import work_path
@@ -48,3 +49,8 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_path(spark, f"token-files-{uuid.uuid4().hex}")
     write_token_files(_documents(spark, base_dir), path)
     return read_token_files(spark, path, with_ids=False)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality score, learned from ``labels``."""
+    return classify_quality(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))

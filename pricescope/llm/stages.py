@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from pricescope.llm.exact_dedup import exact_duplicates
 from pricescope.llm.mixing import mix_sources
+from pricescope.llm.packing import pack_sequences
+from pricescope.llm.quality import quality_score, train_quality_model
+from pricescope.llm.simhash import near_duplicates
 
 
 def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -22,11 +25,23 @@ def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
                 .drop("_doc_id").dropDuplicates(["doc_id"]))
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that the classifier takes for good ones stay."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    return docs.where(quality_score(train_quality_model(docs, labels))("text") >= 0.5)
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each set of equal texts stays."""
     return _chosen(docs, exact_duplicates(docs).where("kept").select("doc_id"))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each near-duplicate group stays, the one with the smallest id."""
+    groups = near_duplicates(docs)
+    return _chosen(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+
+
 def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The mix, in its order: each document as often as its source's target takes it."""
     mix = mix_sources(docs).where("copies > 0").select(
@@ -34,3 +49,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     repeated = _chosen(docs, mix).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.orderBy("_copy", "_time", "doc_id").select(*docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """The packing plan of the documents that are left."""
+    return pack_sequences(docs)
