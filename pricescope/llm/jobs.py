@@ -16,6 +16,7 @@ from pricescope.llm.mixing import mix_sources
 from pricescope.llm.packing import pack_sequences
 from pricescope.llm.quality import classify_quality
 from pricescope.llm.simhash import near_duplicates
+from pricescope.llm.spans import remove_repeated_spans
 from pricescope.llm.token_files import read_token_files, write_token_files
 from pricescope.session import work_path
 
@@ -54,3 +55,8 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's quality score, learned from ``labels``."""
     return classify_quality(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
+
+
+def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    return remove_repeated_spans(_documents(spark, base_dir))
