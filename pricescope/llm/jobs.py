@@ -11,9 +11,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricescope.llm.context_tree import score_texts
 from pricescope.llm.exact_dedup import exact_duplicates
 from pricescope.llm.mixing import mix_sources
 from pricescope.llm.packing import pack_sequences
+from pricescope.llm.pseudonyms import pseudonymize
 from pricescope.llm.quality import classify_quality
 from pricescope.llm.simhash import near_duplicates
 from pricescope.llm.spans import remove_repeated_spans
@@ -60,3 +62,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document has."""
     return remove_repeated_spans(_documents(spark, base_dir))
+
+
+def pseudonymized_documents(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with its private data replaced; pass your own secret ``key``."""
+    return pseudonymize(_documents(spark, base_dir), key)
+
+
+def text_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability under a byte model of the training documents."""
+    return score_texts(_documents(spark, base_dir))
