@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pricescope.llm.tokens import in_slices
 from pricescope.operators.lineage import materialize
 
-DEPTH = 4
+DEPTH = 5
 # Text bytes per block, on average.
 BLOCK_BYTES = 24_000_000
 END = b"\n"
