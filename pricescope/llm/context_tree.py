@@ -276,7 +276,8 @@ def price_shard(table: pa.Table, upper: np.ndarray) -> pa.Table:
     return pa.table({
         "block": table.column("block"), "contexts": table.column("contexts"),
         "prices": pa.ListArray.from_arrays(table.column("contexts").combine_chunks().offsets,
-                                           pa.array(price_contexts(keys, counts, upper)[place])),
+                                           pa.array(
+                                               price_contexts(keys, counts, upper)[place].astype(np.float32))),
         "words": table.column("words"),
         "word_counts": pa.ListArray.from_arrays(
             table.column("words").combine_chunks().offsets,
@@ -306,7 +307,7 @@ class _Lookup:
 def score_block(docs: pa.Table, model: pa.Table) -> pa.Table:
     """Sums of prices and word statistics along each text of a block."""
     flat = {c: model.column(c).combine_chunks().flatten() for c in model.column_names if c != "block"}
-    price = _Lookup(flat["contexts"].to_numpy(), flat["prices"].to_numpy())
+    price = _Lookup(flat["contexts"].to_numpy(), flat["prices"].to_numpy().astype(np.float64))
     vocabulary, counts = flat["words"].cast(pa.large_binary()), flat["word_counts"].to_numpy()
     out = []
     for at, texts in in_slices(docs.column("text").combine_chunks()):
@@ -353,7 +354,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     upper = upper_levels(*sums)
     priced = statistics.groupBy("shard").applyInArrow(
         lambda t: price_shard(t, upper),
-        "block int, contexts array<long>, prices array<double>, words array<binary>, "
+        "block int, contexts array<long>, prices array<float>, words array<binary>, "
         "word_counts array<long>")
     id_type = dealt.schema["doc_id"].dataType.simpleString()
     scored = dealt.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(

@@ -17,6 +17,7 @@ from pricescope.llm.mixing import mix_sources
 from pricescope.llm.packing import pack_sequences
 from pricescope.llm.pseudonyms import pseudonymize
 from pricescope.llm.quality import classify_quality
+from pricescope.llm.search import similar_documents
 from pricescope.llm.simhash import near_duplicates
 from pricescope.llm.spans import remove_repeated_spans
 from pricescope.llm.token_files import read_token_files, write_token_files
@@ -72,3 +73,10 @@ def pseudonymized_documents(spark: SparkSession, base_dir: str, key: str = "corp
 def text_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's probability under a byte model of the training documents."""
     return score_texts(_documents(spark, base_dir))
+
+
+def most_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best BM25 matches, among all documents, of every document whose id
+    is divisible by 100."""
+    docs = _documents(spark, base_dir)
+    return similar_documents(docs, docs.where("doc_id % 100 = 0"))
