@@ -14,7 +14,7 @@ MISSING = "N/A"
 
 
 def _decimal(value: Column) -> Column:
-    return value.cast("string").try_cast("decimal(38,12)")
+    return value.cast("string").try_cast("decimal(38,20)")
 
 
 def fixed(value: Column, places: int) -> Column:

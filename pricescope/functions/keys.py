@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An item key written as text: digits, optionally followed by ".0".
-ITEM_KEY_PATTERN = r"^[0-9]+(\.0)?$"
+ITEM_KEY_PATTERN = r"^[0-9]+(\.0)?\z"
 
 
 def item_key(text: Column) -> Column:

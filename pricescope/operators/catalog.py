@@ -58,8 +58,10 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """
     rows = trimmed_catalog(raw).select("row_no", "catalog_id", "item_id")
     keyed = rows.where(F.col("item_id").isNotNull())
-    first_listing = keyed.groupBy("catalog_id").agg(F.min("row_no").alias("keep_row"))
-    listings = keyed.join(first_listing, "catalog_id")
+    first_listing = keyed.groupBy(F.col("catalog_id").alias("_id")).agg(
+        F.min("row_no").alias("keep_row"))
+    # Listings without an id are one listing, as in the clean catalog.
+    listings = keyed.join(first_listing, F.col("catalog_id").eqNullSafe(F.col("_id"))).drop("_id")
     dup_listing = listings.where(F.col("row_no") != F.col("keep_row")).select(
         "row_no", "catalog_id", "item_id", F.lit("duplicate_catalog_id").alias("reason"))
     kept = listings.where(F.col("row_no") == F.col("keep_row")).drop("keep_row")

@@ -70,14 +70,18 @@ def with_run_dates(fc: DataFrame, runs: DataFrame) -> DataFrame:
 
 def clean_forecasts(chronos: DataFrame, gru: DataFrame,
                     runs: DataFrame | None = None,
-                    models: tuple[str, ...] | None = None) -> DataFrame:
+                    models: tuple[str, ...] | None = None,
+                    latest_only: bool = False) -> DataFrame:
     """The clean forecast table (see ``schemas.FORECASTS``).
 
-    Without ``runs`` the run_date and horizon columns are omitted.
+    Without ``runs`` the run_date and horizon columns are omitted.  With
+    ``latest_only`` just each model's most recent run is read into the shuffle.
     """
     rows = stack_predictions(chronos, gru).where(F.col("item_id").isNotNull())
     if models is not None:
         rows = rows.where(F.col("model").isin(*models))
+    if latest_only:
+        rows = latest_run_rows(rows)
     # One shuffle by (model, item_id) serves the dedup and every later step
     # keyed by (model, item_id[, run_id]): vintage windows, final points,
     # per-run positions.  A (model, item) holds at most runs x targets rows.

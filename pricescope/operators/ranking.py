@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricescope.operators.lineage import materialize
+
 
 @dataclass(frozen=True)
 class Category:
@@ -84,16 +86,17 @@ def global_rank(df: DataFrame, order: list[Column], within: list[str] | None = N
     """
     within = within or []
     keys = [F.col(c).asc() for c in within] + list(order)
-    ranged = (df.repartitionByRange(*keys)
-                .withColumn("_pid", F.spark_partition_id()))
+    # Range boundaries are sampled anew on every run, so the ranges are stored
+    # once: their sizes and the rows' places must come from the same cut.
+    ranged = materialize(df.repartitionByRange(*keys)
+                           .withColumn("_pid", F.spark_partition_id()), "ranges")
     local = F.row_number().over(Window.partitionBy("_pid", *within).orderBy(*order))
     ranged = ranged.withColumn("_local", local)
     sizes = ranged.groupBy("_pid", *within).agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.partitionBy(*within).orderBy("_pid")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (ranged.join(F.broadcast(offsets.select("_pid", *within, "_offset")),
-                        ["_pid", *within])
+    return (ranged.join(offsets.select("_pid", *within, "_offset"), ["_pid", *within])
                   .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
                   .drop("_pid", "_local", "_offset"))
 

@@ -163,8 +163,9 @@ def baseline_curve(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
         "model", "horizon_days", "naive_ape"))
     keys = ["model", "horizon_days"]
     med = pooled_median(s, keys, ["naive_ape"], suffix="_median", count_suffix="_n")
-    return med.select(*keys, F.col("naive_ape_median").alias("median_naive_ape"),
-                      F.col("naive_ape_n").alias("n_scored"))
+    return s.select(*keys).distinct().join(med, keys, "left").select(
+        *keys, F.col("naive_ape_median").alias("median_naive_ape"),
+        F.coalesce("naive_ape_n", F.lit(0)).alias("n_scored"))
 
 
 def _complete(s: DataFrame) -> DataFrame:
@@ -235,9 +236,10 @@ def backtest_by_set(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     s = materialize(scored_rows(raw, as_of).join(sets, "item_id").select(
         *keys, "ape", "naive_ape"))
     med = pooled_median(s, keys, ["ape", "naive_ape"], suffix="_median", count_suffix="_n")
-    return med.select(*keys, F.col("ape_median").alias("median_ape"),
-                      F.col("naive_ape_median").alias("median_naive_ape"),
-                      F.col("ape_n").alias("n_scored"))
+    return s.select(*keys).distinct().join(med, keys, "left").select(
+        *keys, F.col("ape_median").alias("median_ape"),
+        F.col("naive_ape_median").alias("median_naive_ape"),
+        F.coalesce("ape_n", F.lit(0)).alias("n_scored"))
 
 
 def approx_horizon_error_quantiles(spark: SparkSession, base_dir: str,

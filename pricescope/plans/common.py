@@ -58,10 +58,11 @@ class Raw:
     def catalog(self) -> DataFrame:
         return catalog_ops.clean_catalog(self.raw_catalog)
 
-    def forecasts(self, with_runs: bool = True, models=None) -> DataFrame:
+    def forecasts(self, with_runs: bool = True, models=None,
+                  latest_only: bool = False) -> DataFrame:
         return fc_ops.clean_forecasts(
             self.table("chronos_predictions"), self.table("gru_predictions"),
-            self.runs if with_runs else None, models)
+            self.runs if with_runs else None, models, latest_only)
 
 
 # ---------------------------------------------------------------------------

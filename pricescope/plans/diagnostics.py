@@ -7,7 +7,7 @@ catalog, so every join is item-to-item and cannot fan out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricescope.functions import display
@@ -15,6 +15,7 @@ from pricescope.functions.arith import change_ratio
 from pricescope.functions.text import contains_text
 from pricescope.operators import forecasts as fc_ops
 from pricescope.operators import prices
+from pricescope.operators.forecasts import latest_run_rows
 from pricescope.operators.lineage import materialize
 from pricescope.operators.metrics_table import clean_metrics
 from pricescope.operators.quantiles import approx_quantiles, pooled_median
@@ -43,7 +44,7 @@ def outlook(raw: Raw, as_of) -> DataFrame:
     blend and changes."""
     snap = prices.snapshots(raw.pulls, as_of, {"past30": 30}).select(
         "item_id", "current_price", F.col("past30_price").alias("price_30d_ago"))
-    finals = latest_finals(raw.forecasts(with_runs=False))
+    finals = latest_finals(raw.forecasts(with_runs=False, latest_only=True))
     metrics = clean_metrics(raw.metrics).select("item_id", "samp_ent_30d")
     cur = F.col("current_price")
     blended = fc_ops.blend("chronos_pred", "gru_pred")
@@ -151,7 +152,7 @@ def screener_rows(raw: Raw, as_of, text: str = "", set_name: str | None = None,
     cur = prices.latest_daily(raw.pulls, as_of).select(
         "item_id", F.col("price").alias("current_price"))
     fc = raw.forecasts(with_runs=False)
-    finals = latest_finals(fc)
+    finals = latest_finals(latest_run_rows(fc))
     mape = fc_ops.pivot_models(terminal_errors(raw, as_of, fc), "mape_pct", "_mape_pct")
     metrics = clean_metrics(raw.metrics).select("item_id", "samp_ent_30d", "hurst_30d",
                                                 "cv_30d")
@@ -177,9 +178,6 @@ def screener(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, text: str
 PAGE_COLUMNS = ["rank", "item_id", "label", "current_price", "chronos_change_pct",
                 "gru_change_pct", "chronos_mape_pct", "gru_mape_pct", "samp_ent_30d",
                 "hurst_30d", "cv_30d"]
-# Pages ending within this many rows use a per-task top-k; deeper pages rank
-# every row with ``global_rank``.
-TOP_K_PAGE_LIMIT = 10000
 
 
 def sort_key(column: str, descending: bool) -> Column:
@@ -196,12 +194,7 @@ def screener_page(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, text:
     rows = screener_rows(Raw(spark, base_dir), as_of, text, set_name, rarity)
     order = [sort_key(sort_by, descending), F.asc("item_id")]
     first, last = (page - 1) * size + 1, page * size
-    if last <= TOP_K_PAGE_LIMIT:
-        top = rows.orderBy(*order).limit(last)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    else:
-        ranked = global_rank(rows, order)
-    return ranked.where(F.col("rank").between(first, last)).select(
+    return global_rank(rows, order).where(F.col("rank").between(first, last)).select(
         F.col("rank").cast("int").alias("rank"), *PAGE_COLUMNS[1:])
 
 
@@ -248,8 +241,7 @@ def history_by_label(spark: SparkSession, base_dir: str, label: str | None = Non
 
 def format_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Item diagnostics with display text for money, percentages and entropy."""
-    d = diagnostics_rows(Raw(spark, base_dir), as_of)
-    return d.select(
+    return outlook(Raw(spark, base_dir), as_of).select(
         "item_id", "label",
         display.money(F.col("current_price")).alias("price_text"),
         display.money(F.col("blended_pred")).alias("blend_text"),

@@ -60,8 +60,7 @@ def shadow_forecasts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 
 def latest_run_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All rows of each model's most recent run."""
-    fc = Raw(spark, base_dir).forecasts(with_runs=False)
-    return fc_ops.latest_run_rows(fc).select(*FC_COLUMNS)
+    return Raw(spark, base_dir).forecasts(with_runs=False, latest_only=True).select(*FC_COLUMNS)
 
 
 def terminal_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def terminal_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blended_forecast_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day-by-day mean of the models' latest-run predictions."""
-    fc = fc_ops.latest_run_rows(Raw(spark, base_dir).forecasts(with_runs=False))
+    fc = Raw(spark, base_dir).forecasts(with_runs=False, latest_only=True)
     wide = fc_ops.pivot_models(fc, "pred_price", "_pred", ["item_id", "target_date"])
     preds = F.array_compact(F.array("chronos_pred", "gru_pred"))
     return wide.select("item_id", "target_date", "chronos_pred", "gru_pred",
@@ -97,17 +96,18 @@ def forecast_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
                        ratio(rev, F.col("prev_pred")).alias("revision_ratio"))
 
 
-def latest_finals(fc: DataFrame) -> DataFrame:
-    """(item_id, chronos_pred, gru_pred): final points of each model's latest run."""
-    final = fc_ops.final_points(fc_ops.latest_run_rows(fc))
-    return fc_ops.pivot_models(final, "pred_price", "_pred")
+def latest_finals(latest: DataFrame) -> DataFrame:
+    """(item_id, chronos_pred, gru_pred): final points of the models' latest runs.
+
+    ``latest`` holds the rows of those runs only."""
+    return fc_ops.pivot_models(fc_ops.final_points(latest), "pred_price", "_pred")
 
 
 def model_disagreement(spark: SparkSession, base_dir: str,
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     """Items where both models have a latest final prediction, and their gap."""
     raw = Raw(spark, base_dir)
-    both = latest_finals(raw.forecasts(with_runs=False)).where(
+    both = latest_finals(raw.forecasts(with_runs=False, latest_only=True)).where(
         F.col("chronos_pred").isNotNull() & F.col("gru_pred").isNotNull())
     cur = prices.latest_daily(raw.pulls, as_of).select(
         "item_id", F.col("price").alias("current_price"))

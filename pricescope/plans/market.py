@@ -209,9 +209,11 @@ def approx_daily_active_items(spark: SparkSession, base_dir: str,
                               as_of=DEFAULT_AS_OF) -> DataFrame:
     """Pulls per day (exact) and distinct items per day (HyperLogLog++, ~1% error)."""
     clean = prices.clean_pulls(Raw(spark, base_dir).pulls, as_of)
-    return clean.groupBy("obs_date").agg(
-        F.count_distinct("pull_id").alias("n_pulls"),
+    # In one aggregate, every distinct pull would carry a sketch of its own.
+    pulls = clean.groupBy("obs_date").agg(F.count_distinct("pull_id").alias("n_pulls"))
+    items = clean.groupBy("obs_date").agg(
         F.approx_count_distinct("item_id", 0.01).alias("approx_items"))
+    return pulls.join(items, "obs_date")
 
 
 # ---------------------------------------------------------------------------
