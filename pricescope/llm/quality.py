@@ -70,26 +70,31 @@ class QualityModel:
         return _sigmoid(text_features(texts) @ self.weights + self.bias)
 
 
-def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
+def fit_non_negative(features: np.ndarray, positive: np.ndarray, prior: float,
                      steps: int = STEPS, rate: float = 0.05, decay: float = 1e-3) -> QualityModel:
-    """Linear model with logistic loss that minimises the non-negative risk."""
-    mean, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    pos, unl = (positive - mean) / spread, (unlabelled - mean) / spread
-    pos, unl = (np.hstack([x, np.ones((len(x), 1), np.float32)]) for x in (pos, unl))
-    w = np.zeros(pos.shape[1], np.float32)
+    """Linear model with logistic loss that minimises the non-negative risk.
+
+    ``features`` are those of the unlabelled rows and are standardised in place;
+    ``positive`` marks the trusted ones among them.
+    """
+    mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
+    features -= mean
+    features /= spread
+    of_all = np.float32(1 / len(features))
+    of_positive = (positive * (prior / positive.sum())).astype(np.float32)
+    w, bias = np.zeros(features.shape[1] + 1, np.float32), features.shape[1]
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        p, u = pos @ w, unl @ w
-        good, bad = _sigmoid(p), _sigmoid(u)
-        rest = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        towards_bad = bad @ unl / len(unl) - prior * (good @ pos) / len(pos)
-        gradient = -towards_bad if rest < 0 else \
-            towards_bad + prior * ((good - 1) @ pos) / len(pos)
-        gradient[:-1] += decay * w[:-1]
+        margin = features @ w[:bias] + w[bias]
+        good, loss = _sigmoid(margin), np.logaddexp(0, margin)
+        # Derivatives of the risk by each row's margin.
+        slope = good * (of_all - of_positive)
+        slope = -slope if loss @ (of_all - of_positive) < 0 else slope + (good - 1) * of_positive
+        gradient = np.append(slope @ features + decay * w[:bias], slope.sum())
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
         w -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    weights = w[:-1] / spread
-    return QualityModel(weights, float(w[-1] - mean @ weights))
+    weights = w[:bias] / spread
+    return QualityModel(weights, float(w[bias] - mean @ weights))
 
 
 def held_out(doc_id: str) -> Column:
@@ -129,8 +134,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     if not good.any():
         return QualityModel(np.zeros(N_FEATURES, np.float32), 0.0)
     prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    features = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, N_FEATURES)
-    return fit_non_negative(features[good], features, prior)
+    features = np.frombuffer(bytearray().join(sample.pop("features")), np.float32).reshape(-1, N_FEATURES)
+    return fit_non_negative(features, good, prior)
 
 
 def quality_score(model: QualityModel) -> Callable[[Column | str], Column]:
