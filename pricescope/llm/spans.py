@@ -101,8 +101,11 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: s
     """
     spans = materialize(document_spans(docs, min_words, doc_id, text), "spans", "zstd")
     place = F.struct("doc_id", "first")
-    repeated = (spans.groupBy("span").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-                .where(~F.col("kept").eqNullSafe(F.col("other"))).select("span", "kept"))
+    # As a table of its own, its size is known before the join: Spark broadcasts
+    # it where it is small, and splits frequent spans where it isn't.
+    repeated = materialize(
+        spans.groupBy("span").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
+        .where(~F.col("kept").eqNullSafe(F.col("other"))).select("span", "kept"), "spans", "zstd")
     later = (spans.join(repeated, "span").where(~place.eqNullSafe(F.col("kept")))
              .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
              .select(F.col("doc_id").alias("_id"), "spans"))
