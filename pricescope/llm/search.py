@@ -29,6 +29,9 @@ SHARD_BYTES = 24_000_000
 QUERY_BLOCK = 4096  # queries that one task answers over one shard
 BLOCK_DOCS = 64
 
+PACKED = ("part long, query_ids array<long>, sizes array<long>, places array<int>, terms array<long>, "
+          "frequencies array<long>")
+
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, term, count) of every distinct term of each text, and text lengths.
@@ -111,19 +114,32 @@ class ShardIndex:
         return self.order[found], scores[found]
 
 
-def search_shard(docs: pa.Table, queries: pa.Table, mean_length: float, k: int) -> pa.Table:
-    """The k best documents of one shard for every query."""
+def pack_queries(rows: pa.Table) -> pa.Table:
+    """One row for a block of queries, made from its (query, term, frequency) rows.
+
+    Queries share most of their words, so the block lists each term once and
+    its queries refer to terms by place.
+    """
+    query = rows.column("query_id").to_numpy()
+    terms, first, place = np.unique(rows.column("term").to_numpy(), return_index=True, return_inverse=True)
+    ids, sizes = np.unique(query, return_counts=True)
+    values = {"query_ids": ids, "sizes": sizes, "places": place[np.argsort(query, kind="stable")].astype(np.int32),
+              "terms": terms, "frequencies": rows.column("n").to_numpy()[first]}
+    return pa.table({"part": rows.column("part").slice(0, 1), **{k: pa.array([v]) for k, v in values.items()}})
+
+
+def search_shard(docs: pa.Table, queries: pa.Table, n_docs: int, mean_length: float, k: int) -> pa.Table:
+    """The k best documents of one shard for every query of one packed block."""
     out = {"query_id": [], "doc_id": [], "score": []}
     if len(docs) and len(queries):
-        flat = queries.column("terms").combine_chunks().flatten().to_numpy()
-        idf = queries.column("weights").combine_chunks().flatten().to_numpy()
-        terms, first, place = np.unique(flat, return_index=True, return_inverse=True)
-        index = ShardIndex(docs.column("text").combine_chunks(), terms, idf[first], mean_length)
-        edges = np.concatenate([[0], np.cumsum(
-            [len(t) for t in queries.column("terms")], dtype=np.int64)])
+        block = {name: queries.column(name)[0].values.to_numpy()
+                 for name in ("query_ids", "sizes", "places", "terms", "frequencies")}
+        idf = np.log(1 + (n_docs - block["frequencies"] + 0.5) / (block["frequencies"] + 0.5))
+        index = ShardIndex(docs.column("text").combine_chunks(), block["terms"], idf, mean_length)
         ids = docs.column("doc_id").to_numpy()
-        for i, query in enumerate(queries.column("query_id").to_pylist()):
-            rows, scores = index.top(place[edges[i]:edges[i + 1]], k + 1)  # one may be the query itself
+        queried = np.split(block["places"], np.cumsum(block["sizes"])[:-1])
+        for query, places in zip(block["query_ids"].tolist(), queried):
+            rows, scores = index.top(places, k + 1)  # one may be the query itself
             own = ids[rows] != query
             best = np.lexsort((ids[rows], -np.round(scores, 9)))
             best = best[own[best]][:k]
@@ -181,23 +197,22 @@ def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id:
     n_docs, mean_length = total[0] or 0, (total[1] or 0) / max(1, total[0] or 0) or 1.0
     wanted = materialize(queries.mapInArrow(query_terms, "query_id long, term long").distinct(), "queries")
     known = terms.groupBy("term").agg(F.sum("n").alias("n"))
-    idf = F.log(1 + (F.lit(float(n_docs)) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighted = materialize(wanted.join(known, "term").groupBy("query_id").agg(
-        F.collect_list(F.struct("term", idf.alias("idf"))).alias("t"))
-        .select("query_id", F.col("t.term").alias("terms"), F.col("t.idf").alias("weights")), "queries")
+    blocks = wanted.select("query_id").distinct().count() // QUERY_BLOCK + 1
+    packed = materialize(
+        wanted.join(known, "term").withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+        .groupBy("part").applyInArrow(pack_queries, PACKED), "queries")
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, blocks = size // SHARD_BYTES + 1, weighted.count() // QUERY_BLOCK + 1
+    shards = size // SHARD_BYTES + 1
 
     def each(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
     dealt = (docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
              .withColumn("part", each(blocks)))
-    asked = (weighted.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-             .withColumn("shard", each(shards)))
+    asked = packed.withColumn("shard", each(shards))
     found = dealt.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInArrow(
-        lambda d, q: search_shard(d, q, mean_length, k), "query_id long, doc_id long, score double")
+        lambda d, q: search_shard(d, q, n_docs, mean_length, k), "query_id long, doc_id long, score double")
     # At most k rows per shard and query.
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
