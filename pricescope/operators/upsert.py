@@ -170,10 +170,12 @@ class DailyPriceStore(_MergeOnRead):
         delta = fresh.groupBy("item_id", "obs_date").agg(
             F.max("pull_id").alias("pull_id"), F.max_by("price", "pull_id").alias("price"),
             F.count("*").alias("n_new"))
-        self._write_delta(delta, batch_id, version)
+        # The delta comes last: a batch that has one, and so may be folded, has
+        # its pulls in the ledger.
         _write_batch(fresh.select("item_id", "obs_date", "pull_id", "price", "pull_bucket",
                                   F.lit(batch_id).alias("batch")),
                      self._p("ledger"), ["pull_bucket", "batch"])
+        self._write_delta(delta, batch_id, version)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("item_id", "obs_date").agg(

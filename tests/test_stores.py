@@ -57,22 +57,25 @@ def test_daily_store_any_order_repeats_and_compaction(spark, workdir):
     _assert_daily(spark, store)
 
 
-def test_daily_store_finishes_a_stopped_merge(spark, workdir, monkeypatch):
+@pytest.mark.parametrize("part", ["ledger", "deltas"])
+def test_daily_store_finishes_a_stopped_merge(spark, workdir, monkeypatch, part):
     parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/in", 2)
     read = _reader(spark)
     store = DailyPriceStore(spark, f"{workdir}/store")
     store.merge(read(parts[0]), "b0")
     real = upsert._write_batch
 
-    def stop_before_ledger(df, path, partition_by):
-        if path.endswith("ledger"):
+    def stop_before(df, path, partition_by):
+        if path.endswith(part):
             raise RuntimeError("stopped")  # made-up failure for the test
         real(df, path, partition_by)
-    monkeypatch.setattr(upsert, "_write_batch", stop_before_ledger)
+    monkeypatch.setattr(upsert, "_write_batch", stop_before)
     with pytest.raises(RuntimeError):
         store.merge(read(parts[1]), "b1")
     monkeypatch.setattr(upsert, "_write_batch", real)
+    store.compact()
     store.merge(read(parts[1]), "b1")
+    store.merge(read(parts[1]), "b2")      # the same pulls, sent again
     _assert_daily(spark, store)
 
 
