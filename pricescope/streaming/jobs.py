@@ -4,7 +4,7 @@ Sources are folders of Parquet files read as file streams with declared
 schemas.  Progress lives in the query's checkpoint folder, so a restart
 after a stop resumes at the first unfinished micro-batch.  Sinks go through
 ``foreachBatch`` into the idempotent stores of ``operators.upsert``, keyed
-by the micro-batch id, so a micro-batch replayed after a failure leaves the
+by checkpoint folder and micro-batch id, so a micro-batch replayed after a failure leaves the
 same table.  No day is ever closed: a late pull simply touches its old day
 again, and no watermark is needed because the stores, not the streaming
 state, hold the history.
@@ -13,6 +13,7 @@ state, hold the history.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricescope import schemas
 from pricescope.functions.keys import as_date
 from pricescope.operators.forecasts import stack_predictions
+from pricescope.operators.prices import clean_pulls
 from pricescope.operators.upsert import DailyPriceStore, ForecastStore
 from pricescope.plans.market import MOVER_COLUMNS, movers_from
 from pricescope.sources.sinks import write_table
@@ -42,13 +44,18 @@ def _start(df: DataFrame, checkpoint: str, handler, available_now: bool) -> Stre
     return writer.start()
 
 
+def _batch_name(checkpoint: str, epoch: int) -> str:
+    """Micro-batches count from 0 in every checkpoint folder, so its name is part of theirs."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{epoch}"
+
+
 def start_daily_prices(spark: SparkSession, pulls_folder: str, store: DailyPriceStore,
                        checkpoint: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``store`` equal to the daily price table of all pulls seen."""
     pulls = read_stream(spark, pulls_folder, "price_pulls", max_files_per_trigger)
     return _start(pulls, checkpoint,
-                  lambda batch, epoch: store.merge(batch, f"daily-{epoch}"), available_now)
+                  lambda batch, epoch: store.merge(batch, _batch_name(checkpoint, epoch)), available_now)
 
 
 def start_forecasts(spark: SparkSession, chronos_folder: str, gru_folder: str,
@@ -59,7 +66,7 @@ def start_forecasts(spark: SparkSession, chronos_folder: str, gru_folder: str,
     gru = read_stream(spark, gru_folder, "gru_predictions", max_files_per_trigger)
     rows = stack_predictions(chronos, gru)
     return _start(rows, checkpoint,
-                  lambda batch, epoch: store.merge(batch, f"forecasts-{epoch}"), available_now)
+                  lambda batch, epoch: store.merge(batch, _batch_name(checkpoint, epoch)), available_now)
 
 
 def start_market_movers(spark: SparkSession, pulls_folder: str, catalog: DataFrame,
@@ -76,10 +83,7 @@ def start_market_movers(spark: SparkSession, pulls_folder: str, catalog: DataFra
     as_of = as_date(as_of)
     past = as_of - dt.timedelta(days=days)
     pulls = read_stream(spark, pulls_folder, "price_pulls", max_files_per_trigger)
-    clean = (pulls.where(F.col("item_id").isNotNull() & F.col("pull_ts").isNotNull())
-             .select("item_id", F.to_date("pull_ts").alias("obs_date"), "pull_id",
-                     F.nanvl("market_price", F.lit(None).cast("double")).alias("price"))
-             .where(F.col("obs_date") <= F.lit(as_of)))
+    clean = clean_pulls(pulls, as_of)
     point = F.struct("obs_date", "pull_id", "price")
     state = clean.groupBy("item_id").agg(
         F.max(point).alias("cur"),

@@ -110,6 +110,9 @@ def test_daily_stream_restart_loses_and_repeats_nothing(spark, workdir):
     jobs.start_daily_prices(spark, src, store, paths["checkpoint"],
                             max_files_per_trigger=1).awaitTermination()
     _assert_daily(spark, store)
+    # A new checkpoint folder sends everything again, in other micro-batches.
+    jobs.start_daily_prices(spark, src, store, f"{workdir}/other").awaitTermination()
+    _assert_daily(spark, store)
 
 
 def test_movers_stream_restart(spark, workdir):
