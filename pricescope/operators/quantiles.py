@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricescope.operators.lineage import materialize
+
 SKETCH_ACCURACY = 10000
 GUARD = 4
 
@@ -62,7 +64,10 @@ def pooled_median(df: DataFrame, keys: list[str], values: list[str],
         F.count("v").alias("_n"),
         F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)],
                             SKETCH_ACCURACY).alias("_b"))
-    bracket = bracket.select(*g, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    # Written first, so that its size is known: Spark broadcasts a small one and
+    # doesn't shuffle every value by its group.
+    bracket = materialize(bracket.select(
+        *g, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")), "brackets")
     v, lo, hi = F.col("v"), F.col("_lo"), F.col("_hi")
     counted = long.join(bracket, g).groupBy(*g).agg(
         F.first("_n").alias("_n"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
