@@ -28,6 +28,9 @@ from pricescope.llm.tokens import END_ID, default_tokenizer, encoder, in_slices
 from pricescope.operators.lineage import materialize
 
 CAPACITY = 1024
+# Encoded cut-outs that a worker keeps.  It holds them until it ends, beside the
+# stages that follow, so they are fewer than where encoding is all there is to do.
+CACHED = 500_000
 
 
 def fullest_combination(available: dict[int, int], capacity: int) -> Counter:
@@ -104,7 +107,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer: str, doc_id: str, te
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for at, texts in in_slices(batch.column(1)):
-                ids, starts = encoder(tokenizer).encode(texts)
+                ids, starts = encoder(tokenizer, CACHED).encode(texts)
                 rows, piece, start, length, crc = [], [], [], [], []
                 for row, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
                     n = b - a + 1

@@ -110,10 +110,10 @@ class CachedEncoder:
         return self.ids[source], np.concatenate([[0], ends])[np.searchsorted(cuts, at)]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> CachedEncoder:
+@lru_cache(maxsize=1)
+def encoder(path: str, cached: int = CACHED) -> CachedEncoder:
     """This process's encoder for a tokenizer file."""
-    return CachedEncoder(path)
+    return CachedEncoder(path, cached)
 
 
 def in_slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, pa.Array]]:
