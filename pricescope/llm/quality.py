@@ -21,6 +21,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +78,9 @@ def fit_non_negative(features: np.ndarray, positive: np.ndarray, prior: float,
     ``features`` are those of the unlabelled rows and are standardised in place;
     ``positive`` marks the trusted ones among them.
     """
-    mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
+    mean = features.mean(axis=0)
     features -= mean
+    spread = np.sqrt(np.einsum("ij,ij->j", features, features) / len(features)) + np.float32(1e-3)
     features /= spread
     of_all = np.float32(1 / len(features))
     of_positive = (positive * (prior / positive.sum())).astype(np.float32)
@@ -129,12 +131,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     sample = (docs.where(picked & ~held_out(doc_id)).select(F.col(doc_id).alias("doc_id"), text)
               .mapInArrow(describe, f"doc_id {id_type}, features binary")
               .join(known, "doc_id", "left").select("doc_id", "features", "quality")
-              .toPandas().sort_values("doc_id"))  # bounded by ``sample_rows``
-    good = (sample["quality"] == 1).to_numpy()
+              .toArrow())  # bounded by ``sample_rows``
+    order = pc.sort_indices(sample.column("doc_id"))
+    good = pc.equal(sample.column("quality"), 1).fill_null(False).take(order).to_numpy()
     if not good.any():
         return QualityModel(np.zeros(N_FEATURES, np.float32), 0.0)
     prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    features = np.frombuffer(bytearray().join(sample.pop("features")), np.float32).reshape(-1, N_FEATURES)
+    features = np.empty((len(order), N_FEATURES), np.float32)
+    for row, at in zip(features, order.to_pylist()):
+        row[:] = np.frombuffer(sample.column("features")[at].as_buffer(), np.float32)
+    del sample
     return fit_non_negative(features, good, prior)
 
 
