@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pricescope.functions.keys import item_key
 from pricescope.operators import catalog as catalog_ops
 from pricescope.operators import forecasts as fc_ops
-from pricescope.sources.tables import read_raw
+from pricescope.sources.tables import read_optional, read_raw
 
 # Default as-of day: the last day of the price history.
 DEFAULT_AS_OF = "2025-06-30"
+# Without these there is nothing to show.  Any other table may be absent and
+# then reads as empty, so items still appear, without forecasts or metrics.
+REQUIRED_TABLES = ("price_pulls", "card_catalog")
 
 
 class Raw:
@@ -28,7 +31,8 @@ class Raw:
         self.items = None if items is None else [int(i) for i in items]
 
     def table(self, name: str) -> DataFrame:
-        df = read_raw(self.spark, self.base_dir, name)
+        read = read_raw if name in REQUIRED_TABLES else read_optional
+        df = read(self.spark, self.base_dir, name)
         if self.items is None:
             return df
         if name in ("price_pulls", "card_catalog"):

@@ -5,12 +5,15 @@ import os
 
 from pyspark.sql import functions as F
 
+from pricescope import schemas
 from pricescope.functions.display import date_text
 from pricescope.operators.catalog import clean_catalog
 from pricescope.operators.prices import for_items
 from pricescope.operators.ranking import first_match, order_series
+from pricescope.plans import diagnostics
 from pricescope.sources.tables import read_catalog_csv, read_optional, read_raw
 from tests.compare import assert_same, data_dir
+from tests.fixtures import golden_tables
 
 BASE = data_dir("sf0.001")
 
@@ -64,3 +67,11 @@ def test_date_text(spark):
     r = df.select(date_text(F.col("d"), "short").alias("s"), date_text(F.col("d")).alias("m"),
                   date_text(F.col("d"), "long").alias("l")).collect()[0]
     assert (r["s"], r["m"], r["l"]) == ("03/05", "Mar 05, 2024", "March 05, 2024")
+
+
+def test_absent_side_tables_read_as_empty(spark, workdir):
+    tables = golden_tables()
+    for name in ("card_catalog", "price_pulls"):
+        spark.createDataFrame(tables[name], schemas.RAW[name]).write.parquet(f"{workdir}/{name}.parquet")
+    rows = diagnostics.item_outlook(spark, workdir, as_of="2024-03-31").collect()
+    assert {r["item_id"] for r in rows} == {1, 2, 3, 4, 5}
