@@ -159,8 +159,10 @@ class DailyPriceStore(_MergeOnRead):
         key = ["item_id", "obs_date", "pull_id"]
         new = (prices.clean_pulls(batch).withColumn("pull_bucket", bucket)
                .dropDuplicates(key))
-        seen = (self.ledger().where(F.col("batch") != F.lit(batch_id))
-                .join(new.select("pull_bucket").distinct(), "pull_bucket", "left_semi"))
+        # Literal bounds let the scan skip the folders of all other ranges.
+        first, last = new.agg(F.min("pull_bucket"), F.max("pull_bucket")).first()
+        seen = self.ledger().where((F.col("batch") != F.lit(batch_id))
+                                   & F.col("pull_bucket").between(F.lit(first), F.lit(last)))
         fresh = new.join(seen.select(*key), key, "left_anti")
         # Stage the new pulls once: both writes below read the staged copy,
         # never the ledger they are adding to.
