@@ -62,7 +62,7 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
                 text: str = "text", weights=WEIGHTS, budget: float = BUDGET,
-                epochs: int = EPOCHS, seed: int = 0) -> DataFrame:
+                epochs: int = EPOCHS, seed: int = 0, row: str | None = None) -> DataFrame:
     """How much of each document the mix takes, and when.
 
     Returns one row per input row: ``doc_id``, ``size`` in words,
@@ -70,13 +70,16 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     repeats counted), ``copies`` (how often the document is in the mix) and
     ``finish_time`` of its first copy.  Documents without words take no part:
     0 words, 0 copies.  Null is a source like any other.  The order depends on
-    ``seed`` and the ids only, so reruns agree; rows that repeat an id keep
-    their own places.
+    ``seed`` and the ids only (the text, where there is no id), so reruns agree;
+    rows that repeat an id keep their own places.  ``row`` names a column that
+    numbers the rows; it is then returned first, as ``row``.
     """
-    shuffled = F.xxhash64(F.lit(seed), F.col(doc_id))
+    shuffled = F.when(F.col(doc_id).isNull(), F.xxhash64(F.lit(seed), F.col(text))).otherwise(
+        F.xxhash64(F.lit(seed), F.col(doc_id)))
+    number = F.col(row) if row else F.monotonically_increasing_id()
     sized = materialize(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"),
-        shuffled.alias("key"), F.monotonically_increasing_id().alias("row")), "sizes")
+        shuffled.alias("key"), number.alias("row")), "sizes")
     targets = materialize(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, epochs),
         "targets")
@@ -97,6 +100,6 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     taken = mixed.groupBy("row").agg(F.count("*").alias("copies"), F.sum("size").alias("taken"),
                                      F.min("finish_time").alias("finish_time"))
     return rows.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target",
+        *["row"] * bool(row), "doc_id", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
         F.coalesce("copies", F.lit(0)).cast("int").alias("copies"), "finish_time")

@@ -151,6 +151,25 @@ def fingerprint_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> Data
             .groupBy("task").applyInArrow(lambda t: _links(t, distance), "a long, b long"))
 
 
+def fingerprint_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+    """(fingerprint, first) of every distinct fingerprint of ``prints``.
+
+    ``first`` is the smallest ``doc_id`` reachable over links of at most
+    ``distance`` bits.  Fingerprints are linked by themselves, so missing and
+    repeated ids neither break nor make a link.
+    """
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own")), "distinct")
+    roots = connected_components(fingerprint_links(
+        distinct.select("fingerprint", F.col("fingerprint").alias("node")), distance))
+    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    # As a table of its own, a group with very many fingerprints can be split in the join.
+    first = materialize(members.join(distinct, F.col("node") == F.col("fingerprint"))
+                        .groupBy("root").agg(F.min("own").alias("first")), "first")
+    return (distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+            .withColumn("root", F.coalesce("root", "fingerprint")).join(first, "root", "left")
+            .select("fingerprint", F.coalesce("first", "own").alias("first")))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Group documents whose fingerprints are linked by small bit distances.
@@ -161,10 +180,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     empty.  A null id joins its fingerprint's component but never names one.
     """
     prints = materialize(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(
-        F.min("doc_id").cast("long").alias("node")), "distinct")
-    roots = connected_components(fingerprint_links(distinct.where("node is not null"), distance))
-    named = (distinct.join(roots, "node", "left")
-             .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
+    named = fingerprint_groups(prints, distance).select(
+        "fingerprint", F.col("first").cast("long").alias("component_id"))
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -1,28 +1,35 @@
 """Pipeline steps: each applies one corpus operator's decisions to the documents.
 
 A step takes (spark, docs, folder of tables) and returns the documents that go
-on, with all their columns.  Decisions find their documents by ``doc_id``.
-Rows that repeat an id are one document: a filtering step keeps one of them.
-A row without an id is matched like any other id.
+on, with all their columns.  Ids may be missing or repeat, so decisions never
+find their documents by ``doc_id`` alone: duplicates are told apart by id and
+text, and the mix by row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricescope.llm.exact_dedup import exact_duplicates
 from pricescope.llm.mixing import mix_sources
 from pricescope.llm.packing import pack_sequences
 from pricescope.llm.quality import quality_score, train_quality_model
-from pricescope.llm.simhash import near_duplicates
+from pricescope.llm.simhash import fingerprint_groups, fingerprints
+from pricescope.llm.text import filled, single_spaced
+from pricescope.operators.lineage import materialize
 
 
-def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Documents with a row in ``decisions``, once each, with its columns added."""
-    decisions = decisions.withColumnRenamed("doc_id", "_doc_id").dropDuplicates(["_doc_id"])
-    return (docs.join(decisions, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-                .drop("_doc_id").dropDuplicates(["doc_id"]))
+def _chosen(docs: DataFrame, text: Column, kept: DataFrame) -> DataFrame:
+    """Documents whose id and SHA-256 of ``text`` are a row of ``kept``.
+
+    Rows that agree in both are copies; one of them stays.
+    """
+    kept = kept.toDF("_id", "_kept")
+    return (docs.withColumn("_text", F.sha2(text, 256))
+                .join(kept, (F.col("_text") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")),
+                      "left_semi")
+                .dropDuplicates(["_text"]).drop("_text"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,20 +40,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each set of equal texts stays."""
-    return _chosen(docs, exact_duplicates(docs).where("kept").select("doc_id"))
+    return _chosen(docs, single_spaced("text"),
+                   exact_duplicates(docs).where("kept").select("doc_id", "text_sha256"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each near-duplicate group stays, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return _chosen(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    """One document of each near-duplicate group stays, the one with the smallest id.
+
+    A document without an id stays only where its whole group has none.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.sha2(filled("text"), 256).alias("sha256"))
+    prints = materialize(fingerprints(docs.select(key.alias("key"), "text"), "key"), "fingerprints")
+    return _chosen(docs, filled("text"),
+                   fingerprint_groups(prints).select("first.doc_id", "first.sha256").distinct())
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The mix, in its order: each document as often as its source's target takes it."""
-    mix = mix_sources(docs).where("copies > 0").select(
-        "doc_id", F.col("copies").alias("_copies"), F.col("finish_time").alias("_time"))
-    repeated = _chosen(docs, mix).withColumn(
+    # Written once, so that a row has the same number each time it is read.
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered", "zstd")
+    mix = mix_sources(numbered, row="_row").where("copies > 0").select(
+        F.col("row").alias("_row"), F.col("copies").alias("_copies"), F.col("finish_time").alias("_time"))
+    repeated = numbered.join(mix, "_row").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.orderBy("_copy", "_time", "doc_id").select(*docs.columns)
 

@@ -265,3 +265,18 @@ def test_pipeline_steps_keep_columns(docs, empty, spark):
         assert step(spark, empty, "").count() == 0
     left = [r.doc_id for r in stages.drop_exact_duplicates(spark, docs, "").collect()]
     assert len(left) == len(set(left)) and 100 not in left and 0 in left
+
+
+def test_pipeline_steps_tell_rows_without_own_ids_apart(spark):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(12)]
+    ids = [None] * 6 + [1, 1, 1, 2, 3, 4]
+    rows = [(i, t, "s", 0.0) for i, t in zip(ids, texts)]
+    copies = [(None, texts[0], "s", 0.0), (1, texts[6], "s", 0.0), (9, texts[11], "s", 0.0), (None, texts[9], "s", 0.0)]
+    table = spark.createDataFrame(rows + copies, SCHEMA)
+    want = Counter(zip(ids, texts))
+    for step in (stages.drop_exact_duplicates, stages.drop_near_duplicates):
+        assert Counter((r.doc_id, r.text) for r in step(spark, table, "").collect()) == want
+    mixed = Counter((r.doc_id, r.text) for r in stages.mix_to_targets(
+        spark, spark.createDataFrame(rows, SCHEMA), "").collect())
+    assert set(mixed) == set(want) and sum(mixed.values()) == 18
