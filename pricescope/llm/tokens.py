@@ -7,12 +7,16 @@ cut-out encoded once.  A piece always ends
 * before an ASCII space that follows a character other than white space, and
 * between an ASCII letter and ASCII punctuation.
 
+The tokenizer's added tokens, such as the end of a text, keep their own id
+where a text contains them, so each is a cut-out of its own.
+
 Most cut-outs of a batch have been seen before and cost a dictionary lookup.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import repeat
@@ -40,11 +44,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def cut_points(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def cut_points(text: np.ndarray, starts: np.ndarray, added: re.Pattern | None = None) -> np.ndarray:
     """Ascending positions at which ``text`` can be cut, ``starts`` included.
 
     ``text`` holds the bytes of all texts in a row and ``starts`` where each
-    begins, with the total length last.
+    begins, with the total length last.  What ``added`` matches within one text
+    is cut out whole.
     """
     cut = np.zeros(len(text) + 1, bool)
     kind = _CLASS[text]
@@ -53,6 +58,12 @@ def cut_points(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     lead = text[space - 3]
     cut[space[(kind[space - 1] != 1) & (text[space - 2] != _WIDE_2)
               & ((lead < _WIDE_3[0]) | (lead > _WIDE_3[1]))]] = True
+    data = text.tobytes() if added else b""
+    if added and added.search(data):
+        for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            for match in added.finditer(data, begin, end):
+                cut[match.start():match.end()] = False
+                cut[[match.start(), match.end()]] = True
     cut[starts] = True
     return np.flatnonzero(cut)
 
@@ -63,7 +74,9 @@ class CachedEncoder:
     def __init__(self, path: str, cached: int = CACHED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
+        names = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()),
+                       key=len, reverse=True)
+        self.added = re.compile("|".join(map(re.escape, names)).encode()) if names else None
         self.cached = cached
         self._forget()
 
@@ -100,7 +113,7 @@ class CachedEncoder:
         at = at - at[0]
         if not len(text):
             return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
-        cuts = cut_points(text, at)
+        cuts = cut_points(text, at, self.added)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
             None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(text))]).dictionary_encode()
         slots = self._slots_of(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pricescope.llm import (context_tree, exact_dedup, mixing, packing, pseudonyms, quality, search,
                             simhash, spans, stages, token_files, tokens)
@@ -89,19 +90,21 @@ def test_near_duplicates_with_split_groups(docs, empty, spark, monkeypatch):
 
 def test_cached_encoding_equals_plain_encoding():
     encoder = tokens.CachedEncoder(tokens.default_tokenizer(), cached=50)
+    tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
     rng = random.Random(5)
     parts = [" ", "  ", "\n", "\t", "a", "Bc", "\u00e9", "'s", "!", "12", "\u00a0", "\u3000", "\u0085",
-             "\x1c", "\u65e5", "<|endoftext|>", "\u2028"]
+             "\x1c", "\u65e5", "<|endoftext|>", "\u2028", "<|endof", "text|>"]
     for _ in range(200):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5)] + [None]
         ids, at = encoder.encode(pa.array(texts))
         for i, text in enumerate(texts):
-            plain = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+            plain = tokenizer.encode(text or "", add_special_tokens=False).ids
             assert ids[at[i]:at[i + 1]].tolist() == plain
+    assert encoder.encode(pa.array(["end<|endoftext|>start"]))[0].tolist() == [437, 50256, 9688]
 
 
 def plain_ids():
-    tokenizer = tokens.CachedEncoder(tokens.default_tokenizer()).tokenizer
+    tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
     return {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [tokens.END_ID]
             for i, t, *_ in made_up_rows()}
 
