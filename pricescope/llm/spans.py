@@ -57,23 +57,25 @@ def sentence_spans(text: bytes, min_words: int = MIN_WORDS) -> tuple[list[int],
     return hashes, [int(full[i]) for i, _ in ordered], [int(full[j]) for _, j in ordered]
 
 
-def document_spans(docs: DataFrame, min_words: int, doc_id: str, text: str) -> DataFrame:
+def document_spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """All spans of the texts of ``docs`` (doc_id, row, text)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, hashes, first, last = [], [], [], []
-            for row, value in enumerate(batch.column(1).to_pylist()):
+            for row, value in enumerate(batch.column(2).to_pylist()):
                 found = sentence_spans((value or "").encode(), min_words)
                 rows += [row] * len(found[0])
                 for column, values in zip((hashes, first, last), found):
                     column += values
+            taken = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(hashes, pa.int64()),
+                [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(hashes, pa.int64()),
                  pa.array(first, pa.int32()), pa.array(last, pa.int32())],
-                ["doc_id", "span", "first", "last"])
+                ["doc_id", "row", "span", "first", "last"])
 
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), text).mapInArrow(
-        cut, f"doc_id {id_type}, span long, first int, last int")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "row", "text").mapInArrow(
+        cut, f"doc_id {id_type}, row long, span long, first int, last int")
 
 
 def without_sentences(text: str, spans: list[dict]) -> tuple[str, int, int]:
@@ -96,19 +98,24 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: s
 
     Returns one row per input row: ``doc_id``, ``text`` with repeated sentences
     removed, ``removed_sentences`` and ``removed_words``.  A passage repeated
-    within one document also stays once.  Null texts come back empty.  Rows that
-    repeat an id count as one document, so they don't repeat each other.
+    within one document also stays once.  Null texts come back empty.  Every row
+    is a document of its own; ids only decide which comes first, and rows
+    without one come last.
     """
-    spans = materialize(document_spans(docs, min_words, doc_id, text), "spans", "zstd")
-    place = F.struct("doc_id", "first")
+    # Written once, so that a row has the same number each time it is read.
+    numbered = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
+                                       F.col(text).alias("text")), "numbered", "zstd")
+    spans = materialize(document_spans(numbered, min_words), "spans", "zstd")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "first")
     # As a table of its own, its size is known before the join: Spark broadcasts
     # it where it is small, and splits frequent spans where it isn't.
     repeated = materialize(
-        spans.groupBy("span").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-        .where(~F.col("kept").eqNullSafe(F.col("other"))).select("span", "kept"), "spans", "zstd")
-    later = (spans.join(repeated, "span").where(~place.eqNullSafe(F.col("kept")))
-             .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-             .select(F.col("doc_id").alias("_id"), "spans"))
+        spans.groupBy("span").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
+        .where("n > 1").select("span", "kept.row", "kept.first").toDF("span", "kept_row", "kept_first"),
+        "spans", "zstd")
+    later = (spans.select("span", "row", "first", "last").join(repeated, "span")
+             .where("row != kept_row or first != kept_first")
+             .groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,6 +127,5 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: s
                 ["doc_id", "text", "removed_sentences", "removed_words"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-            .join(later, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    return (numbered.join(later, "row", "left").select("doc_id", "text", "spans")
             .mapInArrow(remove, f"doc_id {id_type}, text string, removed_sentences int, removed_words int"))

@@ -227,6 +227,12 @@ def test_repeated_passages_stay_once(spark, empty):
            spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (rows[0][1], 0), 2: (f"{words('c', 9)} {words('d', 30)}", 53), 3: ("", 53), 4: ("", 0),
                    5: (rows[4][1], 0), 6: (rows[5][1], 0)}
+    # Rows without an id of their own, at the same sentence and in texts of other lengths.
+    rows = [(None, f"{passage} {words('a', 30)}"), (None, f"{passage} {words('b', 30)}"),
+            (None, words("c", 9)), (7, f"{words('d', 9)} {passage}"), (7, words("e", 60))]
+    got = spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text.strip()) for r in got) == Counter([
+        (None, words("a", 30)), (None, words("b", 30)), (None, words("c", 9)), rows[3], rows[4]])
     assert spans.remove_repeated_spans(empty).count() == 0
 
 
