@@ -1,17 +1,24 @@
 """Removing passages that repeat across documents, by sliding sentence spans.
 
-A span is a run of consecutive sentences just long enough to hold
-``min_words`` words.  Every sentence starts one and ends one, so any repeated
-passage of that length is covered by spans from its first sentence to its
-last.  Spans are joined by hash over the whole corpus.  The first occurrence
-of each, by document id and place, stays; sentences under any later
-occurrence are removed.
+A span is a stretch of ``min_words`` words that holds at least one whole
+sentence; it may begin and end inside others.  Taken are the spans that begin
+or end with a sentence, and of every ``STEP`` neighbouring ones the one with
+the smallest hash, so equal passages give equal spans wherever their sentences
+are cut off.  A longer sentence is a span by itself.  Together they cover
+
+* every whole sentence of a repeated passage of ``min_words + STEP - 1`` words, and
+* every repeated run of whole sentences with ``min_words`` words.
+
+Spans are joined by hash over the whole corpus.  The first occurrence of each,
+by document id and place, stays; whole sentences under any later occurrence
+are removed.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +29,10 @@ from pyspark.sql import functions as F
 from pricescope.operators.lineage import materialize
 
 MIN_WORDS = 40
+# Neighbouring spans of which one is taken.
+STEP = 12
+# Odd, so that its powers can be divided by modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
 # A sentence ends behind its closing marks and the white space after them, and
 # at every line end.
 _SENTENCE_END = re.compile(rb"[.!?]+[\"')\]]*[\x20\x09-\x0D]+|\n[\x20\x09-\x0D]*")
@@ -34,27 +45,39 @@ def sentence_edges(text: bytes) -> list[int]:
 
 
 def sentence_spans(text: bytes, min_words: int = MIN_WORDS) -> tuple[list[int], list[int], list[int]]:
-    """(hash, first sentence, last sentence) of every span of a text.
+    """(hash, first whole sentence, last whole sentence) of every span of a text.
 
     A-Z count as a-z and white space doesn't count.
     """
     edges = sentence_edges(text)
     lowered = text.lower()
     words = [lowered[a:b].split() for a, b in zip(edges, edges[1:])]
-    before = np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])
-    if before[-1] < min_words:
+    length = np.fromiter(map(len, words), np.int64, len(words))
+    total = int(length.sum())
+    if total < min_words:
         return [], [], []
-    own = np.array([xxhash.xxh64_intdigest(b" ".join(w)) if w else 0 for w in words], np.uint64)
-    full = np.flatnonzero(own)  # blank lines don't separate or shift spans
-    own, before = own[full], np.concatenate([before[full], before[-1:]])
-    last = np.searchsorted(before, before[:-1] + min_words) - 1
-    first = np.searchsorted(before, before[1:] - min_words, side="right") - 1
-    pairs = {(i, j) for i, j in enumerate(last.tolist()) if j < len(full)}
-    pairs |= {(i, j) for j, i in enumerate(first.tolist()) if i >= 0}
-    ordered = sorted(pairs)
-    data = own.tobytes()
-    hashes = [xxhash.xxh64_intdigest(data[8 * i:8 * j + 8]) - (1 << 63) for i, j in ordered]
-    return hashes, [int(full[i]) for i, _ in ordered], [int(full[j]) for _, j in ordered]
+    full = np.flatnonzero(length)  # blank lines don't separate or shift spans
+    end = np.cumsum(length[full])
+    start = end - length[full]
+    # Rolling hash: the words from p to q have (sums[q] - sums[p]) / _BASE**p.
+    own = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, total)
+    power, inverse = (np.full(total + 1, x, np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+    power[0] = inverse[0] = 1
+    power, inverse = np.cumprod(power), np.cumprod(inverse)
+    sums = np.zeros(total + 1, np.uint64)
+    np.cumsum(own * power[:-1], out=sums[1:])
+
+    every = (sums[min_words:] - sums[:-min_words]) * inverse[:total - min_words + 1]
+    near = np.lib.stride_tricks.sliding_window_view(every, min(STEP, len(every)))
+    begin = np.concatenate([start, end - min_words, np.arange(len(near)) + near.argmin(axis=1)])
+    begin = np.unique(begin[(begin >= 0) & (begin < len(every))])
+    long = end - start > min_words
+    begin, until = np.concatenate([begin, start[long]]), np.concatenate([begin + min_words, end[long]])
+    first, last = np.searchsorted(start, begin), np.searchsorted(end, until, side="right") - 1
+    whole = first <= last
+    begin, until, first, last = begin[whole], until[whole], first[whole], last[whole]
+    hashes = ((sums[until] - sums[begin]) * inverse[begin]).view(np.int64)
+    return hashes.tolist(), full[first].tolist(), full[last].tolist()
 
 
 def document_spans(docs: DataFrame, min_words: int) -> DataFrame:

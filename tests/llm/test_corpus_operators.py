@@ -236,6 +236,23 @@ def test_repeated_passages_stay_once(spark, empty):
     assert spans.remove_repeated_spans(empty).count() == 0
 
 
+def test_whole_sentences_of_any_long_repeated_stretch_share_a_span():
+    rng = random.Random(6)
+    for _ in range(300):
+        sizes = [rng.choice([1, 5, 12, 30, 39, 40, 41, 70]) for _ in range(12)]
+        words = [f"w{rng.random()}" + "." * (i + 1 in np.cumsum(sizes)) for i in range(sum(sizes))]
+        begin = rng.randrange(len(words) - 51)
+        shared = words[begin:begin + rng.randint(51, 120)]
+        texts = [" ".join([*(f"{name}{i}" for i in range(rng.randint(1, 60))), *shared, name, "end."]).encode()
+                 for name in "ab"]
+        found = [spans.sentence_spans(t) for t in texts]
+        both = set(found[0][0]) & set(found[1][0])
+        for text, (hashes, first, last) in zip(texts, found):
+            gone = {i for h, a, b in zip(hashes, first, last) if h in both for i in range(a, b + 1)}
+            ends = [i for i, w in enumerate(shared) if w.endswith(".")]
+            assert gone == set(range(1, len(ends)))
+
+
 def test_pseudonyms_keep_format_and_links(spark, empty):
     # Invented personal data.
     text = "4111 1111 1111 1111, 4111111111111112, 2024-02-29, +1 (212) 555-0100, ab.1@example.com, 10.0.0.1"
