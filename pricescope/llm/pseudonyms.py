@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+# Card numbers as they are usually written.  A group of three behind four groups
+# of four belongs to the longest ones, or is a security code.
+_CARD = (r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![\p{L}\d/]|-\d))?|\d{4}[ -]\d{6}[ -]\d{4,5})"
+         r"(?![\p{L}\d]|-\d)")
 # In order of precedence where several kinds begin at one place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -26,7 +30,9 @@ PATTERNS = {
     "ip": rf"(?<![\p{{L}}\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\d]|\.\d)",
     "social": r"(?<![\p{L}\d-])\d{3}-\d\d-\d{4}(?![\p{L}\d]|-\d)",
     "phone": r"(?<![\p{L}\d+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\d]|-\d)",
-    "card": r"(?<![\p{L}\d-])\d(?:[ -]?\d){12,18}(?![\p{L}\d]|-\d)",
+    # Digits in other groups count too, unless a usual number begins among them.
+    "card": rf"(?<![\p{{L}}\d-])(?:{_CARD}|(?!(?:\d++[ -]){{1,18}}?{_CARD})"
+            r"\d(?:[ -]?\d){12,18}(?![\p{L}\d]|-\d))",
 }
 ANY = "|".join(PATTERNS.values())
 # Every kind has one of these characters; most texts have none.
@@ -88,12 +94,24 @@ def _in_format(original: Column, digits: Column) -> Column:
     return filled
 
 
-def _card(value: Column, digits: Column, key: str) -> Column:
-    """Body permuted, check digit made anew; other long numbers stay."""
-    body = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), "card", key)
-    new = F.transform(F.array(body), lambda b: F.concat(
-        b, F.pmod(10 - _luhn_sum(F.concat(b, F.lit("0"))) % 10, F.lit(10)).cast("string")))[0]
-    return F.when(_luhn_sum(digits) % 10 == 0, _in_format(value, new)).otherwise(value)
+def _card(value: Column, key: str) -> Column:
+    """Body permuted, check digit made anew; other long numbers stay.
+
+    Where the first 16 of 19 grouped digits are a card number, the rest is its
+    security code and stays.
+    """
+    def renewed(card: Column) -> Column:
+        digits = F.regexp_replace(card, r"\D", "")
+        body = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), "card", key)
+        new = F.transform(F.array(body), lambda b: F.concat(
+            b, F.pmod(10 - _luhn_sum(F.concat(b, F.lit("0"))) % 10, F.lit(10)).cast("string")))[0]
+        return F.when(_luhn_sum(digits) % 10 == 0, _in_format(card, new)).otherwise(card)
+
+    first = F.substring(value, 1, 19)
+    with_code = (value.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3}$")
+                 & (_luhn_sum(F.regexp_replace(first, r"\D", "")) % 10 == 0))
+    return F.transform(F.array(F.when(with_code, first).otherwise(value)), lambda card: F.concat(
+        renewed(card), F.substr(value, F.length(card) + 1)))[0]
 
 
 def _phone(value: Column, digits: Column, key: str) -> Column:
@@ -149,7 +167,7 @@ def _pseudonym(value: Column, key: str) -> Column:
             .when(kind["ip"], _ip(value, key))
             .when(kind["social"], _in_format(value, _permuted_digits(digits, "social", key)))
             .when(kind["phone"], _phone(value, digits, key))
-            .otherwise(_card(value, digits, key)))
+            .otherwise(_card(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

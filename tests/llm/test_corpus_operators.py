@@ -265,6 +265,15 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
     assert re.fullmatch(r"\d{4}-02-29", date) and re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", phone)
     assert mail.endswith("@example.com") and "ab.1" not in mail and ip != "10.0.0.1"
     assert (got[3].text, got[4].text, got[4].replaced) == ("", "plain 12", 0)
+    # Made-up card numbers beside other numbers; the last two have 19 digits and unusual groups.
+    new, long = card.replace(" ", ""), "4000 0000 0000 0000 006"
+    beside = {"4111 1111 1111 1111 12/27": f"{card} 12/27", "4111111111111111 123": f"{new} 123",
+              "4111 1111 1111 1111 123": f"{card} 123", "12 4111 1111 1111 1111": f"12 {card}",
+              "12 345 4111111111111111 1": f"12 345 {new} 1", long: None, "41 11 11 11 11 11 11 11": None}
+    found = pseudonyms.pseudonymize(spark.createDataFrame(
+        list(enumerate(beside)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    for row, (before, after) in zip(found, beside.items()):
+        assert row.text == after if after else row.text != before and row.replaced == 1
     assert pseudonyms.pseudonymize(empty, "key").count() == 0
     days = spark.range(73049).select("id", F.expr(
         "date_format(date_add(date'1900-01-01', int(id)), 'yyyy-MM-dd')").alias("text"))
