@@ -137,9 +137,12 @@ def search_shard(docs: pa.Table, queries: pa.Table, n_docs: int, mean_length: fl
         idf = np.log(1 + (n_docs - block["frequencies"] + 0.5) / (block["frequencies"] + 0.5))
         index = ShardIndex(docs.column("text").combine_chunks(), block["terms"], idf, mean_length)
         ids = docs.column("doc_id").to_numpy()
+        known, rows_of = np.unique(ids, return_counts=True)
+        own_rows = dict(zip(known.tolist(), rows_of.tolist()))
         queried = np.split(block["places"], np.cumsum(block["sizes"])[:-1])
         for query, places in zip(block["query_ids"].tolist(), queried):
-            rows, scores = index.top(places, k + 1)  # one may be the query itself
+            # The query's own rows may be among the best.
+            rows, scores = index.top(places, k + own_rows.get(query, 0))
             own = ids[rows] != query
             best = np.lexsort((ids[rows], -np.round(scores, 9)))
             best = best[own[best]][:k]

@@ -196,27 +196,36 @@ def test_context_probabilities_add_up_to_one():
 
 
 def test_search_equals_brute_force(docs, empty):
-    texts = {i: Counter(lowered(t)) for i, t, *_ in made_up_rows() if i != 7}
-    unique = docs.where("doc_id != 7")
-    asked = unique.where("doc_id < 10")
+    texts = [(i, Counter(lowered(t))) for i, t, *_ in made_up_rows()]
+    asked = docs.where("doc_id < 10")
     n = len(texts)
-    df = Counter(w for c in texts.values() for w in c)
-    mean = sum(sum(c.values()) for c in texts.values()) / n
+    df = Counter(w for _, c in texts for w in c)
+    mean = sum(sum(c.values()) for _, c in texts) / n
     got = {}
-    for r in search.similar_documents(unique, asked, k=5).orderBy("query_id", "rank").collect():
+    for r in search.similar_documents(docs, asked, k=5).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.doc_id)
-    for q in (i for i in texts if i < 10):
+    for q, terms in texts:
+        if q >= 10:
+            continue
         scores = []
-        for i, c in texts.items():
+        for i, c in texts:
             norm = 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)
             s = sum(math.log(1 + (n - df[w] + 0.5) / (df[w] + 0.5)) * c[w] * 2.2 / (c[w] + norm)
-                    for w in texts[q] if w in c)
+                    for w in terms if w in c)
             if s > 0 and i != q:
                 scores.append((-round(s, 9), i))
         assert got[q] == [i for _, i in sorted(scores)[:5]]
     assert search.similar_documents(empty, empty).count() == 0
 
 
+def test_own_rows_take_no_places_in_search():
+    texts = ["a b c"] * 12 + ["a b x", "a y z w"]
+    table = pa.table({"doc_id": [1] * 12 + [2, 3], "text": texts})
+    term = search.text_terms(pa.array(["a"]))[1]
+    query = search.pack_queries(pa.table({"query_id": [1], "term": term, "n": [14], "part": [0]}))
+    assert search.search_shard(table, query, 14, 3.0, 2).column("doc_id").to_pylist() == [2, 3]
+
+
 def test_repeated_passages_stay_once(spark, empty):
     def words(name, n):
         return " ".join(f"{name}{i}" for i in range(n)) + "."
