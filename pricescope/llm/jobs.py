@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricescope.llm.context_tree import score_texts
 from pricescope.llm.exact_dedup import exact_duplicates
+from pricescope.llm.minhash import near_duplicate_sets
 from pricescope.llm.mixing import mix_sources
 from pricescope.llm.packing import pack_sequences
 from pricescope.llm.pseudonyms import pseudonymize
@@ -43,6 +44,11 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, base_dir))
 
 
+def similar_shingle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's component of texts that share 85% of their word shingles."""
+    return near_duplicate_sets(_documents(spark, base_dir))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents' tokens packed into as few sequences as possible."""
     return pack_sequences(_documents(spark, base_dir))
