@@ -10,12 +10,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricescope.llm.context_tree import score_texts
 from pricescope.llm.exact_dedup import exact_duplicates
 from pricescope.llm.minhash import near_duplicate_sets
 from pricescope.llm.mixing import mix_sources
 from pricescope.llm.packing import pack_sequences
+from pricescope.llm.prefix_trie import member_digests, prefix_trie
 from pricescope.llm.pseudonyms import pseudonymize
 from pricescope.llm.quality import classify_quality
 from pricescope.llm.search import similar_documents
@@ -86,3 +88,11 @@ def most_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     is divisible by 100."""
     docs = _documents(spark, base_dir)
     return similar_documents(docs, docs.where("doc_id % 100 = 0"))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct opening of the conversations, with a digest of those that end there."""
+    trie = prefix_trie(turns, conversations)
+    nobody = F.sha2(F.lit(""), 256)
+    return (trie.nodes.join(member_digests(trie.ends), ["conv_id", "depth"], "left")
+            .withColumn("ends_sha256", F.coalesce("ends_sha256", nobody)))
