@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricescope.llm.context_tree import score_texts
 from pricescope.llm.exact_dedup import exact_duplicates
+from pricescope.llm.impact_search import ranked_documents
 from pricescope.llm.minhash import near_duplicate_sets
 from pricescope.llm.mixing import mix_sources
 from pricescope.llm.packing import pack_sequences
@@ -90,6 +91,11 @@ def most_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar_documents(docs, docs.where("doc_id % 100 = 0"))
 
 
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each ``benchmark`` item's words best."""
+    return ranked_documents(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
 def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Every distinct opening of the conversations, with a digest of those that end there."""
     trie = prefix_trie(turns, conversations)
