@@ -81,24 +81,20 @@ def sentence_spans(text: bytes, min_words: int = MIN_WORDS) -> tuple[list[int],
 
 
 def document_spans(docs: DataFrame, min_words: int) -> DataFrame:
-    """All spans of the texts of ``docs`` (doc_id, row, text)."""
+    """All spans of the texts of ``docs`` (row, text)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, hashes, first, last = [], [], [], []
-            for row, value in enumerate(batch.column(2).to_pylist()):
+            for row, value in enumerate(batch.column(1).to_pylist()):
                 found = sentence_spans((value or "").encode(), min_words)
                 rows += [row] * len(found[0])
                 for column, values in zip((hashes, first, last), found):
                     column += values
-            taken = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(hashes, pa.int64()),
-                 pa.array(first, pa.int32()), pa.array(last, pa.int32())],
-                ["doc_id", "row", "span", "first", "last"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(hashes, pa.int64()),
+                 pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["row", "span", "first", "last"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "row", "text").mapInArrow(
-        cut, f"doc_id {id_type}, row long, span long, first int, last int")
+    return docs.select("row", "text").mapInArrow(cut, "row long, span long, first int, last int")
 
 
 def without_sentences(text: str, spans: list[dict]) -> tuple[str, int, int]:
@@ -129,15 +125,16 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: s
     numbered = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                                        F.col(text).alias("text")), "numbered", "zstd")
     spans = materialize(document_spans(numbered, min_words), "spans", "zstd")
+    # Most spans occur once.  Their bare hashes are enough to tell, so only the
+    # others are sent with their places.  As tables of their own, sizes are known
+    # before each join: Spark broadcasts what is small, and splits frequent spans.
+    repeated = materialize(spans.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span"),
+                           "spans", "zstd")
+    found = materialize(spans.join(repeated, "span").join(numbered.select("row", "doc_id"), "row"), "spans", "zstd")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "first")
-    # As a table of its own, its size is known before the join: Spark broadcasts
-    # it where it is small, and splits frequent spans where it isn't.
-    repeated = materialize(
-        spans.groupBy("span").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
-        .where("n > 1").select("span", "kept.row", "kept.first").toDF("span", "kept_row", "kept_first"),
-        "spans", "zstd")
-    later = (spans.select("span", "row", "first", "last").join(repeated, "span")
-             .where("row != kept_row or first != kept_first")
+    kept = materialize(found.groupBy("span").agg(F.min(place).alias("kept"))
+                       .select("span", "kept.row", "kept.first").toDF("span", "kept_row", "kept_first"), "spans", "zstd")
+    later = (found.join(kept, "span").where("row != kept_row or first != kept_first")
              .groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
