@@ -19,10 +19,10 @@ def clean_text(value: Column) -> Column:
 
 
 def label(name: Column, version: Column, rarity: Column) -> Column:
-    """``name - version - rarity``; a missing version or rarity is empty text,
-    so both separators always stay."""
-    return F.concat(name, F.lit(" - "), F.coalesce(version, F.lit("")),
-                    F.lit(" - "), F.coalesce(rarity, F.lit("")))
+    """``name - version - rarity``; a missing part is empty text, so both
+    separators always stay and a label is never null."""
+    name, version, rarity = (F.coalesce(c, F.lit("")) for c in (name, version, rarity))
+    return F.concat(name, F.lit(" - "), version, F.lit(" - "), rarity)
 
 
 def slug(set_name: Column) -> Column:

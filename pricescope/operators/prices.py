@@ -40,18 +40,19 @@ def clean_pulls(pulls: DataFrame, as_of: str | dt.date | None = None,
 
 
 def daily_prices(pulls: DataFrame, as_of=None, since=None,
-                 with_counts: bool = False) -> DataFrame:
+                 with_counts: bool = False, with_pull_id: bool = False) -> DataFrame:
     """One row per (item_id, obs_date): the price of the largest pull_id.
 
     A null price on the winning pull stays null (it is not replaced by an
-    earlier pull).  ``with_counts`` adds ``pull_id`` of the winner and
-    ``n_pulls``, the number of distinct pulls that day.
+    earlier pull).  ``with_pull_id`` adds the winner's ``pull_id``;
+    ``with_counts`` also ``n_pulls``, the number of distinct pulls that day.
     """
     clean = clean_pulls(pulls, as_of, since)
     aggs = [F.max_by("price", "pull_id").alias("price")]
+    if with_pull_id or with_counts:
+        aggs.append(F.max("pull_id").alias("pull_id"))
     if with_counts:
-        aggs += [F.max("pull_id").alias("pull_id"),
-                 F.count_distinct("pull_id").alias("n_pulls")]
+        aggs.append(F.count_distinct("pull_id").alias("n_pulls"))
     return clean.groupBy("item_id", "obs_date").agg(*aggs)
 
 

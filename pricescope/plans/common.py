@@ -95,7 +95,7 @@ l AS (SELECT * FROM t WHERE item_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY catalog_id ORDER BY row_no) = 1),
 i AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY row_no) = 1)
 SELECT item_id, catalog_id, name, version, rarity, set_name,
-  name || ' - ' || coalesce(version, '') || ' - ' || coalesce(rarity, '') AS label,
+  coalesce(name, '') || ' - ' || coalesce(version, '') || ' - ' || coalesce(rarity, '') AS label,
   replace(replace(set_name, ' ', '_'), '''', '_') AS slug,
   'card_photos/' || replace(replace(set_name, ' ', '_'), '''', '_') || '/' || catalog_id || '.avif' AS image_path
 FROM i
