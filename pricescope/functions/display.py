@@ -37,6 +37,11 @@ def percent(ratio_value: Column) -> Column:
     return F.when(ratio_value.isNull(), MISSING).otherwise(text)
 
 
+def percent_of(ratio_value: Column, places: int) -> Column:
+    """A ratio's size as percent, rounded from the ratio's own text: '3.2%'."""
+    return F.concat(F.round(F.abs(_decimal(ratio_value)) * 100, places).cast("string"), F.lit("%"))
+
+
 def decimals(value: Column, places: int) -> Column:
     """Plain number with ``places`` decimals, or 'N/A'."""
     text = F.concat(F.when(value < 0, "-").otherwise(""), fixed(value, places))

@@ -17,6 +17,7 @@ from pricescope.operators.metrics_table import clean_metrics
 from pricescope.plans.common import (CLEAN_CATALOG_SQL, FORECASTS_SQL, METRICS_SQL,
                                      Raw, sql_with)
 from pricescope.sources.sinks import write_table
+from pricescope.sources.tables import read_catalog_csv, unreadable_catalog_lines
 
 CATALOG_COLUMNS = catalog_ops.CLEAN_COLUMNS
 
@@ -26,6 +27,17 @@ def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return Raw(spark, base_dir).catalog().select(*CATALOG_COLUMNS)
 
 
+def catalog_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same clean catalog from the spreadsheet's CSV export."""
+    return catalog_ops.clean_catalog(read_catalog_csv(spark, path)).select(*CATALOG_COLUMNS)
+
+
+def publish_catalog_from_csv(spark: SparkSession, path: str, out_path: str, quarantine_path: str) -> None:
+    """Write the clean catalog, and the export's lines that give no card."""
+    write_table(catalog_from_csv(spark, path), out_path)
+    write_table(unreadable_catalog_lines(spark, path), quarantine_path)
+
+
 def ingest_price_pulls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily price table: one row per item and day, the latest pull winning."""
     return prices.daily_prices(Raw(spark, base_dir).pulls, with_counts=True).select(
