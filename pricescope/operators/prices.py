@@ -47,7 +47,11 @@ def daily_prices(pulls: DataFrame, as_of=None, since=None,
     earlier pull).  ``with_pull_id`` adds the winner's ``pull_id``;
     ``with_counts`` also ``n_pulls``, the number of distinct pulls that day.
     """
-    clean = clean_pulls(pulls, as_of, since)
+    return per_day(clean_pulls(pulls, as_of, since), with_counts, with_pull_id)
+
+
+def per_day(clean: DataFrame, with_counts: bool = False, with_pull_id: bool = False) -> DataFrame:
+    """``daily_prices`` of pulls that ``clean_pulls`` has already cleaned."""
     aggs = [F.max_by("price", "pull_id").alias("price")]
     if with_pull_id or with_counts:
         aggs.append(F.max("pull_id").alias("pull_id"))

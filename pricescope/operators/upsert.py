@@ -1,30 +1,15 @@
-"""Incremental stores for the daily price table and the forecast table.
-
-Plain Parquet has no MERGE, and rewriting the partitions a batch touches
-does not scale when late rows touch old days in every batch.  The stores are
-therefore merge-on-read:
-
-* every merge writes only folders named after its own batch id, so it never
-  rewrites earlier data, and repeating a merge rewrites the same folders with
-  the same rows;
-* the clean table is read as a hash aggregate over all batch deltas (plus a
-  compacted base), with rules that do not depend on batch order: the largest
-  pull or prediction id wins, and new distinct pulls are summed;
-* ``compact`` folds the deltas into a new base version; later deltas form a
-  new generation, so reads skip folded deltas by partition pruning and stay
-  cheap on a long-running feed.  Merging a batch that is already folded is
-  a no-op.
-
-A merge stopped part way is finished by repeating it with the same batch id
-before other batches are merged; Structured Streaming replays a failed
-micro-batch with the same id before moving on.  Merges and compactions of
-one store run one at a time.
+"""Tables that grow batch by batch and always equal a full rebuild.
+
+A merge writes its batch's cleaned rows to a folder of its own, named after the
+batch, and touches nothing else.  The table is one aggregate over all folders,
+by rules that don't depend on the order of batches: the largest pull or
+prediction id wins, and a repeated pull counts once.  So batches may come in
+any order and any number of times, a late row never rewrites old data, and a
+merge that stopped is finished by repeating it.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,190 +17,61 @@ from pyspark.sql import functions as F
 from pricescope import schemas
 from pricescope.operators import forecasts as fc_ops
 from pricescope.operators import prices
+from pricescope.sources.sinks import overwrite_partitions
 
-# Pull ids per ledger partition: a batch's pull ids are close together, so
-# checking a batch against the ledger reads only a few partitions.
-PULL_BUCKET_WIDTH = 1_000_000
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
 
+class _Batches:
+    """Rows of all batches merged so far, below ``path/batch=<id>``."""
 
-def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (one batch's folders)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+    row_schema = ""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
 
-class _MergeOnRead:
-    """Batch deltas plus a versioned compacted base.
+    def _write(self, rows: DataFrame, batch_id: str) -> None:
+        overwrite_partitions(rows.withColumn("batch", F.lit(str(batch_id))), self.path, ["batch"])
 
-    Layout below ``path``: ``deltas/gen=<g>/batch=<id>``, where a delta's
-    generation ``g`` is the base version it was written on top of plus one;
-    ``compacted/version=<k>`` with the batches it folded in
-    ``compacted_batches/version=<k>``; and ``compacted_versions``, the list
-    of finished versions.  Reads take base ``k`` and the deltas of
-    generation ``k + 1`` only, a partition filter that skips every folded
-    delta without reading it.
-    """
+    def rows(self) -> DataFrame:
+        """Rows of every batch; none before the first merge."""
+        schema = self.row_schema + ", batch string"
+        try:
+            return self.spark.read.schema(schema).parquet(self.path).drop("batch")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema).drop("batch")
 
-    delta_schema = ""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+class DailyPriceStore(_Batches):
+    """The daily price table of all pulls merged so far."""
 
-    def _p(self, *parts: str) -> str:
-        return posixpath.join(self.path, *parts)
-
-    def deltas(self) -> DataFrame:
-        return _read_or_empty(self.spark, self._p("deltas"),
-                              self.delta_schema + ", gen int, batch string")
-
-    def _base_version(self) -> int:
-        versions = _read_or_empty(self.spark, self._p("compacted_versions"), "version int")
-        return versions.agg(F.max("version").alias("v")).collect()[0]["v"] or 0
-
-    def _folded(self, batch_id: str, version: int) -> bool:
-        """Whether ``batch_id`` is already part of base ``version``."""
-        if version == 0:
-            return False
-        folded = self.spark.read.schema("batch string").parquet(
-            self._p("compacted_batches", f"version={version}"))
-        return folded.where(F.col("batch") == F.lit(batch_id)).limit(1).count() > 0
-
-    def _rows(self, version: int) -> DataFrame:
-        """Delta-shaped rows: base ``version`` plus the deltas written on it."""
-        deltas = self.deltas().where(F.col("gen") == F.lit(version + 1)).drop("gen", "batch")
-        if version == 0:
-            return deltas
-        base = self.spark.read.schema(self.delta_schema).parquet(
-            self._p("compacted", f"version={version}"))
-        return base.unionByName(deltas)
-
-    def live_rows(self) -> DataFrame:
-        return self._rows(self._base_version())
-
-    def _write_delta(self, delta: DataFrame, batch_id: str, version: int) -> None:
-        _write_batch(delta.withColumn("gen", F.lit(version + 1))
-                          .withColumn("batch", F.lit(batch_id)),
-                     self._p("deltas"), ["gen", "batch"])
-
-    def compact(self) -> None:
-        """Fold the current generation of deltas into a new base version.
-
-        The version is listed only after its data is written, so readers
-        ignore a stopped compaction and running it again finishes it.
-        """
-        previous = self._base_version()
-        version = previous + 1
-        batches = self.deltas().where(F.col("gen") == F.lit(version)).select("batch").distinct()
-        if previous:
-            batches = batches.unionByName(self.spark.read.schema("batch string").parquet(
-                self._p("compacted_batches", f"version={previous}")))
-        batches.distinct().write.mode("overwrite").parquet(
-            self._p("compacted_batches", f"version={version}"))
-        self._reduce(self._rows(previous)).write.mode("overwrite").parquet(
-            self._p("compacted", f"version={version}"))
-        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(
-            self._p("compacted_versions"))
-
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-
-class DailyPriceStore(_MergeOnRead):
-    """Daily price table kept equal to a full rebuild from all pulls seen.
-
-    Besides the deltas (per batch and (item, day): largest new pull id, its
-    price, number of pulls not seen before), ``ledger`` keeps one row per
-    distinct pull, partitioned by pull-id range and batch, so a batch is
-    checked against earlier pulls by reading only its own pull-id ranges.
-    The daily table is ``max_by(price, pull_id)`` and ``sum(n_new)`` per
-    (item, day) over base and deltas: exact in any batch order, with a
-    repeated pull counted once.
-    """
-
-    delta_schema = "item_id bigint, obs_date date, pull_id bigint, price double, n_new bigint"
-
-    def ledger(self) -> DataFrame:
-        return _read_or_empty(self.spark, self._p("ledger"),
-                              "item_id bigint, obs_date date, pull_id bigint, "
-                              "price double, pull_bucket bigint, batch string")
+    row_schema = "item_id bigint, obs_date date, pull_id bigint, price double"
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge raw pulls; repeat with the same id to finish a stopped merge."""
-        batch_id = str(batch_id)
-        version = self._base_version()
-        if self._folded(batch_id, version):
-            return
-        bucket = F.floor(F.col("pull_id") / PULL_BUCKET_WIDTH).cast("bigint")
-        key = ["item_id", "obs_date", "pull_id"]
-        new = (prices.clean_pulls(batch).withColumn("pull_bucket", bucket)
-               .dropDuplicates(key))
-        # Literal bounds let the scan skip the folders of all other ranges.
-        first, last = new.agg(F.min("pull_bucket"), F.max("pull_bucket")).first()
-        seen = self.ledger().where((F.col("batch") != F.lit(batch_id))
-                                   & F.col("pull_bucket").between(F.lit(first), F.lit(last)))
-        fresh = new.join(seen.select(*key), key, "left_anti")
-        # Stage the new pulls once: both writes below read the staged copy,
-        # never the ledger they are adding to.
-        staged = self._p("staging")
-        fresh.write.mode("overwrite").parquet(staged)
-        fresh = self.spark.read.parquet(staged)
-        delta = fresh.groupBy("item_id", "obs_date").agg(
-            F.max("pull_id").alias("pull_id"), F.max_by("price", "pull_id").alias("price"),
-            F.count("*").alias("n_new"))
-        # The delta comes last: a batch that has one, and so may be folded, has
-        # its pulls in the ledger.
-        _write_batch(fresh.select("item_id", "obs_date", "pull_id", "price", "pull_bucket",
-                                  F.lit(batch_id).alias("batch")),
-                     self._p("ledger"), ["pull_bucket", "batch"])
-        self._write_delta(delta, batch_id, version)
-
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("item_id", "obs_date").agg(
-            F.max("pull_id").alias("pull_id"), F.max_by("price", "pull_id").alias("price"),
-            F.sum("n_new").alias("n_new"))
+        """Add raw pulls; the same ``batch_id`` replaces its earlier merge."""
+        self._write(prices.clean_pulls(batch).dropDuplicates(["item_id", "obs_date", "pull_id"]), batch_id)
 
     def daily(self) -> DataFrame:
         """The daily price table (``schemas.DAILY_PRICES`` columns)."""
-        return self._reduce(self.live_rows()).select(
-            "item_id", "obs_date", "price", "pull_id",
-            F.col("n_new").cast("bigint").alias("n_pulls"))
+        return prices.per_day(self.rows(), with_counts=True).select(*schemas.DAILY_PRICES.fieldNames())
 
 
-class ForecastStore(_MergeOnRead):
-    """Forecast table keyed by (model, item_id, run_id, target_date), the
-    largest pred_id winning.  Each batch stores its own deduplicated rows;
-    the table is the per-key winner over base and deltas, with run dates
-    from ``runs`` attached when read."""
+class ForecastStore(_Batches):
+    """The clean forecast table of all predictions merged so far, with run
+    dates from ``runs`` attached when it is read."""
 
-    delta_schema = ("model string, item_id bigint, run_id bigint, target_date date, "
-                    "pred_price double, conf_low double, conf_high double, pred_id bigint")
+    row_schema = ("model string, item_id bigint, run_id bigint, target_date date, "
+                  "pred_price double, conf_low double, conf_high double, pred_id bigint")
 
     def __init__(self, spark: SparkSession, path: str, runs: DataFrame):
         super().__init__(spark, path)
         self.runs = runs
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge stacked raw predictions (``stack_predictions``)."""
-        batch_id = str(batch_id)
-        version = self._base_version()
-        if self._folded(batch_id, version):
-            return
-        rows = fc_ops.dedupe(batch.where(F.col("item_id").isNotNull()))
-        self._write_delta(rows, batch_id, version)
-
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return fc_ops.dedupe(rows)
+        """Add stacked raw predictions (``stack_predictions``); the same
+        ``batch_id`` replaces its earlier merge."""
+        self._write(fc_ops.dedupe(batch.where(F.col("item_id").isNotNull())), batch_id)
 
     def forecasts(self) -> DataFrame:
-        out = fc_ops.with_run_dates(self._reduce(self.live_rows()), self.runs)
-        return out.select(*schemas.FORECASTS.fieldNames())
+        return fc_ops.with_run_dates(fc_ops.dedupe(self.rows()), self.runs).select(*schemas.FORECASTS.fieldNames())

@@ -4,9 +4,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pricescope import schemas
-from pricescope.operators import upsert
 from pricescope.operators.forecasts import stack_predictions
 from pricescope.operators.upsert import DailyPriceStore, ForecastStore
 from pricescope.plans import ingest
@@ -42,38 +42,31 @@ def _assert_daily(spark, store):
     assert_same(store.daily().toPandas()[list(exp.columns)], exp, DAILY_KEY)
 
 
-def test_daily_store_any_order_repeats_and_compaction(spark, workdir):
+def test_daily_store_any_order_and_repeats(spark, workdir):
     parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/in", 3)
     store = DailyPriceStore(spark, f"{workdir}/store")
     read = _reader(spark)
     store.merge(read(parts[2]), "b0")
     store.merge(read(parts[0]), "b1")
-    store.compact()
     store.merge(read(parts[2]), "b2")      # the same rows again, under a new id
     store.merge(read(parts[1]), "b3")
     store.merge(read(parts[1]), "b3")      # the same merge repeated
     _assert_daily(spark, store)
-    store.compact()
-    _assert_daily(spark, store)
 
 
-@pytest.mark.parametrize("part", ["ledger", "deltas"])
-def test_daily_store_finishes_a_stopped_merge(spark, workdir, monkeypatch, part):
+def test_daily_store_finishes_a_stopped_merge(spark, workdir):
     parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/in", 2)
     read = _reader(spark)
     store = DailyPriceStore(spark, f"{workdir}/store")
+    assert store.daily().count() == 0
     store.merge(read(parts[0]), "b0")
-    real = upsert._write_batch
-
-    def stop_before(df, path, partition_by):
-        if path.endswith(part):
-            raise RuntimeError("stopped")  # made-up failure for the test
-        real(df, path, partition_by)
-    monkeypatch.setattr(upsert, "_write_batch", stop_before)
-    with pytest.raises(RuntimeError):
-        store.merge(read(parts[1]), "b1")
-    monkeypatch.setattr(upsert, "_write_batch", real)
-    store.compact()
+    before = store.daily().toPandas()
+    # Made-up failure for the test: the batch stops in its second half.
+    broken = read(parts[1]).withColumn("market_price", F.when(
+        F.col("pull_id") % 2 == 1, F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("market_price")))
+    with pytest.raises(Exception, match="stopped"):
+        store.merge(broken, "b1")
+    assert_same(store.daily().toPandas(), before, DAILY_KEY)
     store.merge(read(parts[1]), "b1")
     store.merge(read(parts[1]), "b2")      # the same pulls, sent again
     _assert_daily(spark, store)
@@ -89,8 +82,6 @@ def test_forecast_store_any_order(spark, workdir):
             spark.read.schema(schemas.CHRONOS_PREDICTIONS).parquet(c[k]),
             spark.read.schema(schemas.GRU_PREDICTIONS).parquet(g[k]))
         store.merge(rows, f"b{i}")
-        if i == 1:
-            store.compact()
     exp = ingest.ingest_forecasts(spark, BASE).toPandas()
     assert_same(store.forecasts().toPandas(), exp, ["model", "item_id", "run_id", "target_date"])
 
