@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricescope.functions.keys import as_date
@@ -35,39 +35,40 @@ def forecast_view(raw: Raw, as_of, days: int | None) -> DataFrame:
                           _null("bigint").alias("run_id"), F.col("obs_date").alias("day"),
                           "price", _null("double").alias("conf_low"), _null("double").alias("conf_high"))
 
-    fc = fc_ops.tag_item_scope(raw.forecasts()).join(last, "item_id")
-    live = fc.where(~F.col("is_shadow") & (F.col("target_date") > F.col("last_day")))
-    shadow = fc.where(F.col("is_shadow") & F.col("run_date").isNotNull()
-                      & (F.col("target_date") > F.col("run_date")))
+    return history.unionByName(forecast_points(fc_ops.tag_item_scope(raw.forecasts()).join(last, "item_id"), daily, days))
+
+
+def forecast_points(fc: DataFrame, daily: DataFrame, days: int | None) -> DataFrame:
+    """Visible forecast points, and before each run's first one the price it starts from.
+
+    ``fc`` is tagged by vintage and knows each item's ``last_day`` and
+    ``current_price``.  A live run starts from the current price, an earlier one
+    from the price on its run date, if there is one.
+    """
+    target, last_day, shadow = F.col("target_date"), F.col("last_day"), F.col("is_shadow")
+    live = ~shadow & (target > last_day)
+    earlier = shadow & F.col("run_date").isNotNull() & (target > F.col("run_date"))
     if days is None:
-        shadow = shadow.where(F.col("target_date") <= F.col("last_day"))
+        earlier = earlier & (target <= last_day)
     else:
-        horizon = F.date_add("last_day", days)
-        live = live.where(F.col("target_date") <= horizon)
-        shadow = shadow.where(F.col("target_date") <= horizon)
-
-    def points(df: DataFrame, kind: str) -> DataFrame:
-        return df.select("item_id", F.lit(kind).alias("kind"), "model", "run_id",
-                         F.col("target_date").alias("day"), F.col("pred_price").alias("price"),
-                         "conf_low", "conf_high")
-
-    live_runs = live.select("item_id", "model", "run_id", "last_day", "current_price").distinct()
-    has_interval = F.col("model") == "chronos"
-    live_bridge = live_runs.select(
-        "item_id", F.lit("live").alias("kind"), "model", "run_id",
-        F.col("last_day").alias("day"), F.col("current_price").alias("price"),
-        F.when(has_interval, F.col("current_price")).alias("conf_low"),
-        F.when(has_interval, F.col("current_price")).alias("conf_high"))
-
-    shadow_runs = shadow.select("item_id", "model", "run_id", "run_date").distinct()
-    on_run_day = daily.select("item_id", F.col("obs_date").alias("run_date"), "price")
-    shadow_bridge = shadow_runs.join(on_run_day, ["item_id", "run_date"]).select(
-        "item_id", F.lit("shadow").alias("kind"), "model", "run_id",
-        F.col("run_date").alias("day"), "price", _null("double").alias("conf_low"),
-        _null("double").alias("conf_high"))
-
-    return (history.unionByName(points(live, "live")).unionByName(live_bridge)
-                   .unionByName(points(shadow, "shadow")).unionByName(shadow_bridge))
+        live, earlier = (c & (target <= F.date_add("last_day", days)) for c in (live, earlier))
+    order = Window.partitionBy("model", "item_id", "run_id").orderBy("target_date")
+    first = F.row_number().over(order) == 1
+    shown = (fc.where(live | earlier).withColumn("starts_live", first & ~shadow)
+             .withColumn("anchor_day", F.when(first & shadow, F.col("run_date"))))
+    anchors = daily.select("item_id", F.col("obs_date").alias("anchor_day"), F.col("price").alias("anchor_price"),
+                           F.lit(True).alias("anchored"))
+
+    def point(day: str, price: str, low: Column, high: Column) -> Column:
+        return F.struct(F.col(day).alias("day"), F.col(price).alias("price"), low.alias("conf_low"), high.alias("conf_high"))
+    own_price = F.when(F.col("model") == "chronos", F.col("current_price"))
+    bridge = (F.when(F.col("starts_live"), point("last_day", "current_price", own_price, own_price))
+              .when(F.col("anchored"), point("anchor_day", "anchor_price", _null("double"), _null("double"))))
+    own = point("target_date", "pred_price", F.col("conf_low"), F.col("conf_high"))
+    points = F.explode(F.array_compact(F.array(own, bridge))).alias("p")
+    return shown.join(anchors, ["item_id", "anchor_day"], "left").select(
+        "item_id", F.when(shadow, "shadow").otherwise("live").alias("kind"), "model", "run_id", points).select(
+        "item_id", "kind", "model", "run_id", "p.*")
 
 
 def forecast_view_zoom(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
