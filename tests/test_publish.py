@@ -58,6 +58,9 @@ def test_dashboard_writer(spark, workdir):
     assert sorted(os.listdir(workdir)) == ["default_card", "facets", "forecasts", "history",
                                            "items", "movers"]
     _same(spark, f"{workdir}/items", snapshot.dashboard_snapshot(spark, BASE), ["item_id"])
+    # One file a day, not one for every task that had rows of the day.
+    days = [os.listdir(f"{workdir}/history/{d}") for d in os.listdir(f"{workdir}/history") if "=" in d]
+    assert len(days) > 300 and all(sum(f.endswith(".parquet") for f in files) == 1 for files in days)
     labelled = spark.read.parquet(f"{workdir}/forecasts")
     assert labelled.where(F.col("label").isNull()).count() == 0
     assert set(labelled.columns) >= {"is_shadow", "label", "run_date"}
