@@ -5,7 +5,8 @@ once more for each further epoch.  A document's virtual finish time is the
 number of words its source has sent once it is through, divided by the
 source's target.  Sorting all sources' documents by that time interleaves
 them in proportion to the targets at every point, and cutting the order at
-the total budget gives each source about its target.
+the total budget gives each source about its target.  Where a long document
+doesn't fit any more, shorter ones behind it fill the gap.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 # How often the mix may repeat a document.
 EPOCHS = 2
+# Share of its target that a source may lack before later documents go first.
+SHORT_OF = 0.01
+_COPY = ["number", "row", "epoch", "key", "size", "finish_time"]
 
 
 def source_targets(sources: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
@@ -60,6 +64,36 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
             .select("source", "number", "source_size", "target", "weight"))
 
 
+def _in_queue_order(copies: DataFrame, within: list[str], name: str) -> DataFrame:
+    """Add the words sent up to and with each copy."""
+    time = F.col("finish_time")
+    return running_total(copies, within, time / (time + 1), ["finish_time", "key", "row", "epoch"], "size", name)
+
+
+def fill_up(mixed: DataFrame, waiting: DataFrame, targets: DataFrame) -> DataFrame:
+    """``mixed``, and what waiting copies fit into the targets that it falls short of.
+
+    Where a source's next document is too long for what its target has left, the
+    later ones that fit go before it, in their order.  It ends when no source
+    lacks more than ``SHORT_OF`` of its target, or nothing fits.
+    """
+    used = mixed.groupBy("number").agg(F.sum("size").alias("used"))
+    lack = F.col("target") - F.coalesce("used", F.lit(0))
+    # One row per source.
+    short = materialize(targets.join(used, "number", "left").select("number", "target", lack.alias("lack")), "lack")
+    while True:
+        fitting = materialize(waiting.join(short.where(F.col("lack") > SHORT_OF * F.col("target")), "number")
+                              .where("size <= lack").select(*_COPY, "target", "lack"), "waiting")
+        if fitting.isEmpty():
+            return mixed
+        sent = materialize(_in_queue_order(fitting, ["number"], "sent"), "waiting")
+        added = sent.where("sent <= lack")
+        mixed = mixed.select(*_COPY).unionByName(added.select(*_COPY))
+        waiting = sent.where("sent > lack").select(*_COPY)
+        short = materialize(added.groupBy("number").agg(
+            F.first("target").alias("target"), (F.first("lack") - F.sum("size")).alias("lack")), "lack")
+
+
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
                 text: str = "text", weights=WEIGHTS, budget: float = BUDGET,
                 epochs: int = EPOCHS, seed: int = 0, row: str | None = None) -> DataFrame:
@@ -92,13 +126,12 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     sent = F.col("sent") + F.col("epoch") * F.col("source_size")
     copies = materialize(queued.withColumn("epoch", epoch)
                          .withColumn("finish_time", sent / F.col("target"))
-                         .select("row", "epoch", "key", "size", "finish_time"), "queue")
-    total = targets.agg(F.sum("source_size") * F.lit(budget)).first()[0] or 0.0
-    time = F.col("finish_time")
-    mixed = running_total(copies, [], time / (time + 1), ["finish_time", "key", "row", "epoch"],
-                          "size", "words").where(F.col("words") <= F.lit(float(total)))
-    taken = mixed.groupBy("row").agg(F.count("*").alias("copies"), F.sum("size").alias("taken"),
-                                     F.min("finish_time").alias("finish_time"))
+                         .select("number", "row", "epoch", "key", "size", "finish_time"), "queue")
+    total = float(targets.agg(F.sum("source_size") * F.lit(budget)).first()[0] or 0.0)
+    ordered = materialize(_in_queue_order(copies, [], "words"), "queue")
+    taken = (fill_up(ordered.where(F.col("words") <= total), ordered.where(F.col("words") > total), targets)
+             .groupBy("row").agg(F.count("*").alias("copies"), F.sum("size").alias("taken"),
+                                 F.min("finish_time").alias("finish_time")))
     return rows.join(taken, "row", "left").select(
         *["row"] * bool(row), "doc_id", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),

@@ -25,11 +25,12 @@ def _chosen(docs: DataFrame, text: Column, kept: DataFrame) -> DataFrame:
 
     Rows that agree in both are copies; one of them stays.
     """
-    kept = kept.toDF("_id", "_kept")
-    return (docs.withColumn("_text", F.sha2(text, 256))
-                .join(kept, (F.col("_text") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")),
+    # Within a struct, the documents' columns can't clash with others.
+    rows = docs.select(F.struct("*").alias("doc"), F.sha2(text, 256).alias("sha256"))
+    kept = kept.toDF("id", "kept")
+    return (rows.join(kept, (F.col("sha256") == F.col("kept")) & F.col("doc.doc_id").eqNullSafe(F.col("id")),
                       "left_semi")
-                .dropDuplicates(["_text"]).drop("_text"))
+                .dropDuplicates(["sha256"]).select("doc.*"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -59,12 +60,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The mix, in its order: each document as often as its source's target takes it."""
     # Written once, so that a row has the same number each time it is read.
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered", "zstd")
-    mix = mix_sources(numbered, row="_row").where("copies > 0").select(
-        F.col("row").alias("_row"), F.col("copies").alias("_copies"), F.col("finish_time").alias("_time"))
-    repeated = numbered.join(mix, "_row").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.orderBy("_copy", "_time", "doc_id").select(*docs.columns)
+    numbered = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                           "numbered", "zstd")
+    mix = mix_sources(numbered.select("row", "doc.doc_id", "doc.source", "doc.text"), row="row").where("copies > 0")
+    # A document's further copies follow once its source has sent all others.
+    turns = F.explode(F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda turn:
+                                  F.col("finish_time") + turn * F.col("source_size") / F.col("target")))
+    times = mix.select("row", turns.alias("time"))
+    return numbered.join(times, "row").orderBy("time", "doc.doc_id", "row").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
