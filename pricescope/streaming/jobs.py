@@ -37,14 +37,14 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
-def _start(df: DataFrame, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
 
 
-def _batch_name(checkpoint: str, epoch: int) -> str:
+def batch_name(checkpoint: str, epoch: int) -> str:
     """Micro-batches count from 0 in every checkpoint folder, so its name is part of theirs."""
     return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{epoch}"
 
@@ -54,8 +54,8 @@ def start_daily_prices(spark: SparkSession, pulls_folder: str, store: DailyPrice
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``store`` equal to the daily price table of all pulls seen."""
     pulls = read_stream(spark, pulls_folder, "price_pulls", max_files_per_trigger)
-    return _start(pulls, checkpoint,
-                  lambda batch, epoch: store.merge(batch, _batch_name(checkpoint, epoch)), available_now)
+    return start_batches(pulls, checkpoint,
+                  lambda batch, epoch: store.merge(batch, batch_name(checkpoint, epoch)), available_now)
 
 
 def start_forecasts(spark: SparkSession, chronos_folder: str, gru_folder: str,
@@ -65,8 +65,8 @@ def start_forecasts(spark: SparkSession, chronos_folder: str, gru_folder: str,
     chronos = read_stream(spark, chronos_folder, "chronos_predictions", max_files_per_trigger)
     gru = read_stream(spark, gru_folder, "gru_predictions", max_files_per_trigger)
     rows = stack_predictions(chronos, gru)
-    return _start(rows, checkpoint,
-                  lambda batch, epoch: store.merge(batch, _batch_name(checkpoint, epoch)), available_now)
+    return start_batches(rows, checkpoint,
+                  lambda batch, epoch: store.merge(batch, batch_name(checkpoint, epoch)), available_now)
 
 
 def start_market_movers(spark: SparkSession, pulls_folder: str, catalog: DataFrame,

@@ -1,5 +1,6 @@
 """Merge laws of the stored tables and restart behaviour of the streams."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -10,9 +11,10 @@ from pricescope import schemas
 from pricescope.operators.forecasts import stack_predictions
 from pricescope.operators.upsert import DailyPriceStore, ForecastStore
 from pricescope.plans import ingest
+from pricescope.plans.common import Raw
 from pricescope.sources.tables import read_raw
-from pricescope.streaming import jobs
-from tests.compare import assert_same, data_dir
+from pricescope.streaming import breaches, jobs
+from tests.compare import assert_same, compare_with_sql, data_dir
 
 BASE = data_dir("sf0.001")
 DAILY_KEY = ["item_id", "obs_date"]
@@ -108,7 +110,6 @@ def test_daily_stream_restart_loses_and_repeats_nothing(spark, workdir):
 
 def test_movers_stream_restart(spark, workdir):
     from pricescope.plans import market
-    from pricescope.plans.common import Raw
 
     src = f"{workdir}/arrivals"
     parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/all", 3)
@@ -139,3 +140,32 @@ def test_forecast_stream_restart(spark, workdir):
         jobs.start_forecasts(spark, cs, gs, store, paths["checkpoint"]).awaitTermination()
     exp = ingest.ingest_forecasts(spark, BASE).toPandas()
     assert_same(store.forecasts().toPandas(), exp, ["model", "item_id", "run_id", "target_date"])
+
+
+def test_breaches_stream_restart_and_late_pulls(spark, workdir):
+    parts = _split(os.path.join(BASE, "price_pulls.parquet"), f"{workdir}/all", 3)
+    src, out = f"{workdir}/arrivals", f"{workdir}/breaches"
+    os.makedirs(src)
+    store = DailyPriceStore(spark, f"{workdir}/store")
+    forecasts = Raw(spark, BASE).forecasts(models=("chronos",))
+    for some in (parts[1:], parts[:1]):    # the oldest pulls arrive last
+        for p in some:
+            os.link(p, os.path.join(src, os.path.basename(p)))
+        breaches.start_forecast_breaches(spark, src, forecasts, store, out, f"{workdir}/ck",
+                                         max_files_per_trigger=1).awaitTermination()
+    assert compare_with_sql(spark.read.parquet(out), breaches.FORECAST_BREACHES_SQL, BASE, None) > 0
+
+
+def test_breaches_by_hand(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    prices = {1: 12.0, 2: 13.0, 3: None, 4: 12.5, 5: 5.0, 6: 10.0, 7: 4.0, 8: 3.0, 9: 99.0}
+    daily = spark.createDataFrame([(1, day(n), p) for n, p in prices.items()], "item_id long, obs_date date, price double")
+    # Made-up intervals of 9 to 11 dollars; day 8 has none, and day 9 only one made on the day itself.
+    rows = [(1, day(n), day(1) - dt.timedelta(days=7), 1, 9.0, 11.0) for n in range(1, 8)]
+    rows += [(1, day(2), day(1) - dt.timedelta(days=9), 9, 0.0, 99.0), (1, day(9), day(9), 2, 9.0, 11.0),
+             (1, day(8), day(1), 2, float("nan"), 11.0)]
+    ranges = breaches.expected_ranges(spark.createDataFrame(
+        rows, "item_id long, target_date date, run_date date, run_id long, conf_low double, conf_high double"))
+    got = sorted(tuple(r) for r in breaches.find_breaches(daily, ranges).collect())
+    assert got == [(1, day(1), "above", day(4), 3, 2.0, False), (1, day(5), "below", day(5), 1, 4.0, False),
+                   (1, day(7), "below", day(7), 1, 5.0, True)]
