@@ -1,11 +1,16 @@
 """Exact BM25 top-k search with block-max pruning.
 
-Documents are dealt to shards of bounded size.  Each shard builds an inverted
-index: for every query term the documents that have it, cut into blocks of
-neighbouring documents, with the largest term score of each block.  For one
-query, the sum of its terms' block maxima bounds every score in a block.  The
-most promising blocks are scored first; their k-th best score is the
-threshold, and blocks whose bound is below it are never opened.
+Every text is cut into terms once.  The postings are dealt to shards of bounded
+size, and a shard's inverted index is built once: for every term the documents
+that have it, cut into blocks of neighbouring documents, with the largest term
+score of each block.  The queries follow as packed blocks and pass through every
+shard one after another, so neither memory nor the texts' shuffle grows with
+their number.
+
+For one query, the sum of its terms' block maxima bounds every score in a block.
+Blocks are visited by falling bound, a few more each time; the k-th best score
+so far is the threshold, which rises with every visit, and the search ends at the
+first block whose bound is below it.
 
 Term weights use document frequencies and lengths of the whole corpus, so the
 shards' scores are comparable and merging their lists gives the exact result.
@@ -18,18 +23,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricescope.llm.tokens import in_slices
 from pricescope.operators.lineage import materialize
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 24_000_000
-QUERY_BLOCK = 4096  # queries that one task answers over one shard
+SHARD_POSTINGS = 2_000_000
+QUERY_BLOCK = 4096  # queries that are packed together
 BLOCK_DOCS = 64
 
-PACKED = ("part long, query_ids array<long>, sizes array<long>, places array<int>, terms array<long>, "
+SEGMENT = ("doc_ids array<long>, sizes array<int>, terms array<long>, counts array<int>, docs array<int>, "
+           "occurrences array<int>, n_docs long, n_words long")
+PACKED = ("part long, query_ids array<long>, lengths array<long>, places array<int>, asked array<long>, "
           "frequencies array<long>")
 
 
@@ -49,69 +56,84 @@ def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return pairs // size, hashes[pairs % size] if len(pairs) else pairs, counts, lengths
 
 
+def index_segment(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    """Postings of some documents, sorted by term, as one row."""
+    row, term, count, lengths = text_terms(texts)
+    order = np.lexsort((row, term))
+    terms, held = np.unique(term, return_counts=True)
+    lists = [(doc_ids, pa.int64()), (lengths, pa.int32()), (terms, pa.int64()), (held, pa.int32()),
+             (row[order], pa.int32()), (count[order], pa.int32())]
+    columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v).cast(kind)) for v, kind in lists]
+    return pa.RecordBatch.from_arrays(columns + [pa.array([len(texts)]), pa.array([int(lengths.sum())])],
+                                      [c.split()[0] for c in SEGMENT.split(", ")])
+
+
 class ShardIndex:
-    """Inverted index of one shard over the terms that its queries use."""
-
-    def __init__(self, texts: pa.Array, terms: np.ndarray, weights: np.ndarray, mean_length: float):
-        """``terms`` are sorted and distinct; ``weights`` are their idf."""
-        parts, lengths, at = [], [], 0
-        for _, part in in_slices(texts):
-            row, term, count, length = text_terms(part)
-            place = np.searchsorted(terms, term).clip(max=len(terms) - 1)
-            own = terms[place] == term
-            parts.append((row[own] + at, place[own], count[own]))
-            lengths.append(length)
-            at += len(length)
-        doc, term, count = (np.concatenate(x) for x in zip(*parts))
-        length = np.concatenate(lengths)
+    """Inverted index of one shard; term scores lack the term's weight."""
+
+    def __init__(self, segments: list[dict[str, np.ndarray]], mean_length: float):
+        before = np.cumsum([0, *(len(s["sizes"]) for s in segments)])
+        doc = np.concatenate([s["docs"].astype(np.int64) + at for s, at in zip(segments, before)])
+        self.terms = np.unique(np.concatenate([s["terms"] for s in segments]))
+        term = np.concatenate([np.repeat(np.searchsorted(self.terms, s["terms"]), s["counts"]) for s in segments])
+        count = np.concatenate([s["occurrences"] for s in segments]).astype(np.int64)
+        length = np.concatenate([s["sizes"] for s in segments]).astype(np.int64)
+        self.n_docs = len(length)
+        self.n_blocks = -(-self.n_docs // BLOCK_DOCS)
         # Documents with the same leading word, and so mostly of one language,
         # become neighbours; that keeps block maxima close to the scores.
-        leading = np.zeros(at, np.int64)
-        by_count = np.lexsort((count, doc))
-        last = np.flatnonzero(np.append(np.diff(doc[by_count]) > 0, True)) if len(doc) else by_count
-        leading[doc[by_count][last]] = term[by_count][last] + 1
-        self.order = np.lexsort((length, leading))
-        place = np.empty(at, np.int64)
-        place[self.order] = np.arange(at)
-        norm = K1 * (1 - B + B * length / mean_length)
-        score = weights[term] * count * (K1 + 1) / (count + norm[doc])
+        leading = np.full(self.n_docs, -1, np.int64)
+        np.maximum.at(leading, doc, count * len(self.terms) + term)
+        order = np.lexsort((length, leading % max(len(self.terms), 1)))
+        self.ids = np.concatenate([s["doc_ids"] for s in segments])[order]
+        known, rows = np.unique(self.ids, return_counts=True)
+        self.rows_of = dict(zip(known[rows > 1].tolist(), rows[rows > 1].tolist()))
+        place = np.empty(self.n_docs, np.int64)
+        place[order] = np.arange(self.n_docs)
+        score = count * (K1 + 1) / (count + (K1 * (1 - B + B * length / mean_length))[doc])
         doc = place[doc]
-        by_term = np.lexsort((doc, term))
+        by_term = np.argsort(term * self.n_docs + doc)
         self.doc, self.score, term = doc[by_term], score[by_term], term[by_term]
-        self.n_docs, self.n_blocks = at, -(-at // BLOCK_DOCS)
         # Postings of one term and block lie together: a segment.
         segment = term * self.n_blocks + self.doc // BLOCK_DOCS
         self.start = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]])[:len(segment)])
         self.size = np.diff(np.append(self.start, len(segment)))
-        self.block = segment[self.start] % self.n_blocks
+        self.block = segment[self.start] % max(self.n_blocks, 1)
         self.most = np.maximum.reduceat(self.score, self.start) if len(segment) else self.score
-        self.of_term = np.searchsorted(term[self.start], np.arange(len(terms) + 1))
+        self.of_term = np.searchsorted(term[self.start], np.arange(len(self.terms) + 1))
 
-    def _scores(self, segments: np.ndarray) -> np.ndarray:
+    def _scores(self, segments: np.ndarray, weights: np.ndarray) -> np.ndarray:
         size = self.size[segments]
         at = np.repeat(self.start[segments] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.bincount(self.doc[at], self.score[at], self.n_docs)
+        return np.bincount(self.doc[at], self.score[at] * np.repeat(weights, size), self.n_docs)
 
-    def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, query: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(document rows, scores) of the k best with a score above zero, and of
-        all that tie with the last."""
+        all that tie with the last.  ``query`` are places in ``terms``."""
         lo, hi = self.of_term[query], self.of_term[query + 1]
         size = hi - lo
         segments = np.repeat(lo - np.cumsum(size) + size, size) + np.arange(size.sum())
+        weights = np.repeat(weights, size)
         blocks = self.block[segments]
-        bound = np.bincount(blocks, self.most[segments], self.n_blocks)
-        first = np.zeros(self.n_blocks, bool)
-        n_first = -(-4 * k // BLOCK_DOCS)
-        first[np.argsort(-bound)[:n_first]] = True
-        scores = self._scores(segments[first[blocks]])
-        threshold = np.partition(scores, -k)[-k] if self.n_docs > k else 0.0
-        # Sums in another order may differ in the last digits.
-        rest = ~first & (bound >= threshold * (1 - 1e-9))
-        if rest.any():
-            scores += self._scores(segments[rest[blocks]])
+        bound = np.bincount(blocks, self.most[segments] * weights, self.n_blocks)
+        order = np.argsort(-bound)
+        visit = np.empty(self.n_blocks, np.int64)
+        visit[order] = np.arange(self.n_blocks)
+        visit = visit[blocks]
+        scores, threshold = np.zeros(self.n_docs), 0.0
+        at, until = 0, -(-4 * k // BLOCK_DOCS)
+        while at < self.n_blocks:
+            # Sums in another order may differ in the last digits.
+            open_ = int(np.searchsorted(-bound[order], -threshold * (1 - 1e-9), side="right"))
+            until = min(until, open_)
+            if until <= at:
+                break
+            own = (visit >= at) & (visit < until)
+            scores += self._scores(segments[own], weights[own])
             threshold = np.partition(scores, -k)[-k] if self.n_docs > k else 0.0
+            at, until = until, 4 * until
         found = np.flatnonzero((scores >= threshold) & (scores > 0))
-        return self.order[found], scores[found]
+        return found, scores[found]
 
 
 def pack_queries(rows: pa.Table) -> pa.Table:
@@ -123,34 +145,45 @@ def pack_queries(rows: pa.Table) -> pa.Table:
     query = rows.column("query_id").to_numpy()
     terms, first, place = np.unique(rows.column("term").to_numpy(), return_index=True, return_inverse=True)
     ids, sizes = np.unique(query, return_counts=True)
-    values = {"query_ids": ids, "sizes": sizes, "places": place[np.argsort(query, kind="stable")].astype(np.int32),
-              "terms": terms, "frequencies": rows.column("n").to_numpy()[first]}
+    values = {"query_ids": ids, "lengths": sizes, "places": place[np.argsort(query, kind="stable")].astype(np.int32),
+              "asked": terms, "frequencies": rows.column("n").to_numpy()[first]}
     return pa.table({"part": rows.column("part").slice(0, 1), **{k: pa.array([v]) for k, v in values.items()}})
 
 
-def search_shard(docs: pa.Table, queries: pa.Table, n_docs: int, mean_length: float, k: int) -> pa.Table:
-    """The k best documents of one shard for every query of one packed block."""
-    out = {"query_id": [], "doc_id": [], "score": []}
-    if len(docs) and len(queries):
-        block = {name: queries.column(name)[0].values.to_numpy()
-                 for name in ("query_ids", "sizes", "places", "terms", "frequencies")}
-        idf = np.log(1 + (n_docs - block["frequencies"] + 0.5) / (block["frequencies"] + 0.5))
-        index = ShardIndex(docs.column("text").combine_chunks(), block["terms"], idf, mean_length)
-        ids = docs.column("doc_id").to_numpy()
-        known, rows_of = np.unique(ids, return_counts=True)
-        own_rows = dict(zip(known.tolist(), rows_of.tolist()))
-        queried = np.split(block["places"], np.cumsum(block["sizes"])[:-1])
-        for query, places in zip(block["query_ids"].tolist(), queried):
-            # The query's own rows may be among the best.
-            rows, scores = index.top(places, k + own_rows.get(query, 0))
-            own = ids[rows] != query
-            best = np.lexsort((ids[rows], -np.round(scores, 9)))
-            best = best[own[best]][:k]
-            out["query_id"].append(np.full(len(best), query))
-            out["doc_id"].append(ids[rows][best])
-            out["score"].append(np.round(scores[best], 9))
-    return pa.table({name: np.concatenate([np.zeros(0, np.float64 if name == "score" else np.int64), *values])
-                     for name, values in out.items()})
+def answer(index: ShardIndex, block: dict[str, np.ndarray], n_docs: int, k: int) -> list[tuple[np.ndarray, ...]]:
+    """(query ids, document ids, scores) of one shard's best for each query of a packed block."""
+    idf = np.log(1 + (n_docs - block["frequencies"] + 0.5) / (block["frequencies"] + 0.5))
+    place = np.searchsorted(index.terms, block["asked"]).clip(max=max(len(index.terms) - 1, 0))
+    known = index.terms[place] == block["asked"] if len(index.terms) else np.zeros(len(place), bool)
+    out = []
+    for query, terms in zip(block["query_ids"].tolist(), np.split(block["places"], np.cumsum(block["lengths"])[:-1])):
+        terms = terms[known[terms]]
+        # The query's own rows may be among the best.
+        rows, scores = index.top(place[terms], idf[terms], k + index.rows_of.get(query, 1))
+        scores = np.round(scores, 9)
+        best = np.lexsort((index.ids[rows], -scores))
+        best = best[index.ids[rows][best] != query][:k]
+        out.append((np.full(len(best), query), index.ids[rows][best], scores[best]))
+    return out
+
+
+def search_stream(batches: Iterator[pa.RecordBatch], n_docs: int, mean_length: float, k: int) -> Iterator[pa.RecordBatch]:
+    """Answers of shards whose segments come first, followed by the query blocks."""
+    parts = [c.split()[0] for c in SEGMENT.split(", ")][:6]
+    asks = [c.split()[0] for c in PACKED.split(", ")][1:]
+    shard, segments, index = None, [], None
+    for batch in batches:
+        for row, (own, kind) in enumerate(zip(batch.column("shard").to_pylist(), batch.column("asks").to_pylist())):
+            values = {c: batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in (asks if kind else parts)}
+            if own != shard:
+                shard, segments, index = own, [], None
+            if not kind:
+                segments.append({c: v.copy() for c, v in values.items()})
+            elif segments or index:
+                index, segments = index or ShardIndex(segments, mean_length), []
+                found = answer(index, values, n_docs, k)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                                 ["query_id", "doc_id", "score"])
 
 
 def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str = "doc_id",
@@ -169,22 +202,10 @@ def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id:
     queries = queries.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("query_id"), F.coalesce(text, F.lit("")).alias("text"))
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        n_docs = n_words = 0
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in in_slices(batch.column(0)):
-                _, term, _, lengths = text_terms(texts)
-                distinct, count = np.unique(term, return_counts=True)
-                terms.append(distinct)
-                counts.append(count)
-                n_docs, n_words = n_docs + len(texts), n_words + int(lengths.sum())
-        distinct, place = np.unique(np.concatenate(terms), return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(distinct, 0)), pa.array(np.append(np.bincount(
-                place, np.concatenate(counts), len(distinct)), 0).astype(np.int64)),
-             pa.array([0] * len(distinct) + [n_docs]), pa.array([0] * len(distinct) + [n_words])],
-            ["term", "n", "docs", "words"])
+            for at, texts in in_slices(batch.column(1)):
+                yield index_segment(batch.column(0).slice(at, len(texts)), texts)
 
     def query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,28 +215,26 @@ def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id:
                     [batch.column(0).slice(at, len(texts)).take(pa.array(row)), pa.array(term)],
                     ["query_id", "term"])
 
-    terms = materialize(docs.select("text").mapInArrow(
-        frequencies, "term long, n long, docs long, words long"), "terms", "zstd")
-    total = terms.agg(F.sum("docs"), F.sum("words"), F.count("*")).first()
-    n_docs, mean_length = total[0] or 0, (total[1] or 0) / max(1, total[0] or 0) or 1.0
+    segments = materialize(docs.mapInArrow(build, SEGMENT), "segments", "zstd")
+    n_docs, n_words, postings = (x or 0 for x in segments.agg(
+        F.sum("n_docs"), F.sum("n_words"), F.sum(F.size("docs"))).first())
+    mean_length = n_words / max(1, n_docs) or 1.0
     wanted = materialize(queries.mapInArrow(query_terms, "query_id long, term long").distinct(), "queries")
-    known = terms.groupBy("term").agg(F.sum("n").alias("n"))
+    held = (segments.select(F.explode(F.arrays_zip("terms", "counts")).alias("t")).groupBy("t.terms")
+            .agg(F.sum("t.counts").alias("n")).withColumnRenamed("terms", "term"))
     blocks = wanted.select("query_id").distinct().count() // QUERY_BLOCK + 1
     packed = materialize(
-        wanted.join(known, "term").withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+        wanted.join(held, "term").withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
         .groupBy("part").applyInArrow(pack_queries, PACKED), "queries")
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
-
-    def each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-
-    dealt = (docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-             .withColumn("part", each(blocks)))
-    asked = packed.withColumn("shard", each(shards))
-    found = dealt.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInArrow(
-        lambda d, q: search_shard(d, q, n_docs, mean_length, k), "query_id long, doc_id long, score double")
+    shards = postings // SHARD_POSTINGS + 1
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    asked = packed.drop("part").withColumn("shard", every).withColumn("asks", F.lit(True))
+    dealt = segments.drop("n_docs", "n_words").withColumn(
+        "shard", F.pmod(F.xxhash64("doc_ids", "sizes"), F.lit(shards))).withColumn("asks", F.lit(False))
+    found = (dealt.unionByName(asked, allowMissingColumns=True)
+             .repartition("shard").sortWithinPartitions("shard", "asks")
+             .mapInArrow(lambda b: search_stream(b, n_docs, mean_length, k), "query_id long, doc_id long, score double"))
     # At most k rows per shard and query.
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -195,14 +195,20 @@ def test_context_probabilities_add_up_to_one():
     assert np.allclose(sums.reshape(-1, 256).sum(axis=1), 1)
 
 
-def test_search_equals_brute_force(docs, empty):
+@pytest.mark.parametrize("block,postings", [(4096, 2_000_000), (2, 60)])
+def test_search_equals_brute_force(docs, empty, monkeypatch, block, postings):
+    monkeypatch.setattr(search, "QUERY_BLOCK", block)
+    monkeypatch.setattr(search, "SHARD_POSTINGS", postings)
     texts = [(i, Counter(lowered(t))) for i, t, *_ in made_up_rows()]
     asked = docs.where("doc_id < 10")
     n = len(texts)
     df = Counter(w for _, c in texts for w in c)
     mean = sum(sum(c.values()) for _, c in texts) / n
     got = {}
-    for r in search.similar_documents(docs, asked, k=5).orderBy("query_id", "rank").collect():
+    best = search.similar_documents(docs, asked, k=5)
+    # Texts became postings once; no number of query blocks sends them again.
+    assert "text" not in best._jdf.queryExecution().optimizedPlan().toString()
+    for r in best.orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.doc_id)
     for q, terms in texts:
         if q >= 10:
@@ -219,11 +225,13 @@ def test_search_equals_brute_force(docs, empty):
 
 
 def test_own_rows_take_no_places_in_search():
-    texts = ["a b c"] * 12 + ["a b x", "a y z w"]
-    table = pa.table({"doc_id": [1] * 12 + [2, 3], "text": texts})
+    texts = pa.array(["a b c"] * 12 + ["a b x", "a y z w"])
+    segment = search.index_segment(pa.array([1] * 12 + [2, 3]), texts).to_pylist()[0]
+    index = search.ShardIndex([{c: np.array(v) for c, v in segment.items()}], 3.0)
     term = search.text_terms(pa.array(["a"]))[1]
-    query = search.pack_queries(pa.table({"query_id": [1], "term": term, "n": [14], "part": [0]}))
-    assert search.search_shard(table, query, 14, 3.0, 2).column("doc_id").to_pylist() == [2, 3]
+    query = search.pack_queries(pa.table({"query_id": [1], "term": term, "n": [14], "part": [0]})).to_pylist()[0]
+    (found,) = search.answer(index, {c: np.array(v) for c, v in query.items()}, 14, 2)
+    assert found[1].tolist() == [2, 3]
 
 
 def test_repeated_passages_stay_once(spark, empty):
