@@ -10,9 +10,9 @@ All statistics come from the whole corpus and grow with it:
 
 1. Documents are dealt to blocks of bounded size.  Each block counts its
    distinct contexts and words and sends them, cut by context, to shards.
-2. A shard holds complete subtrees below two context bytes.  The two levels
-   above them have at most 256 contexts, so they are summed up and weighted
-   once for all.
+2. A shard holds complete subtrees below three context bytes.  The levels above
+   them have at most 65,536 contexts however large the corpus is, so they are
+   summed up and weighted once for all.
 3. Each shard prices every context with its next byte, and returns to each
    block the prices of just those that occur in it.
 4. Blocks add up the prices along their texts.
@@ -35,6 +35,8 @@ from pricescope.llm.tokens import in_slices
 from pricescope.operators.lineage import materialize
 
 DEPTH = 5
+# Context bytes of the deepest nodes that all shards share.
+SHARED = 2
 # Text bytes per block, on average.
 BLOCK_BYTES = 24_000_000
 END = b"\n"
@@ -95,6 +97,12 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(place, counts, len(distinct)), place
 
 
+def _dealt(shard: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
+    """(order that lists entries by shard, where each shard's begin)."""
+    sizes = np.bincount(shard, minlength=shards)
+    return np.argsort(shard, kind="stable"), pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+
+
 def count_block(table: pa.Table, shards: int) -> pa.Table:
     """Statistics of one block, one row per shard; words have counts of zero
     where only held-out texts have them, and so have contexts."""
@@ -109,22 +117,21 @@ def count_block(table: pa.Table, shards: int) -> pa.Table:
         words.append(pa.table({"word": coded.dictionary.cast(pa.binary()), "n": np.bincount(
             coded.indices.to_numpy(), np.repeat(weight, np.diff(first)), len(coded.dictionary))}))
     keys, counts, _ = _summed(*(np.concatenate(x) for x in zip(*contexts)))
-    # A subtree below two context bytes stays together.
-    shard = (keys >> 8 * (DEPTH - 1)) * 40503 % 65521 % shards
-    totals = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
-    values = totals.column("word").to_pylist()
-    word_shard = np.fromiter((zlib.crc32(w) % shards for w in values), np.int64, len(values))
+    # A subtree below three context bytes stays together.
+    subtree = (keys >> 8 * (DEPTH - SHARED)).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    place, by_shard = _dealt((subtree >> np.uint64(33)).astype(np.int64) % shards, shards)
+    totals = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")]).combine_chunks()
+    values = totals.column("word").combine_chunks()
+    word_place, words_by_shard = _dealt(np.fromiter(
+        (zlib.crc32(w) % shards for w in values.to_pylist()), np.int64, len(values)), shards)
     word_counts = totals.column("n_sum").to_numpy().astype(np.int64)
-    rows = []
-    for s in range(shards):
-        own, mine = shard == s, np.flatnonzero(word_shard == s)
-        rows.append({"block": table.column("block")[0].as_py(), "shard": s,
-                     "contexts": keys[own], "context_counts": counts[own].astype(np.int64),
-                     "words": [values[i] for i in mine.tolist()], "word_counts": word_counts[mine]})
-    return pa.Table.from_pylist(rows, schema=pa.schema([
-        ("block", pa.int32()), ("shard", pa.int32()), ("contexts", pa.list_(pa.int64())),
-        ("context_counts", pa.list_(pa.int64())), ("words", pa.list_(pa.binary())),
-        ("word_counts", pa.list_(pa.int64()))]))
+    return pa.table({
+        "block": pa.array(np.full(shards, table.column("block")[0].as_py(), np.int32)),
+        "shard": pa.array(np.arange(shards, dtype=np.int32)),
+        "contexts": pa.ListArray.from_arrays(by_shard, pa.array(keys[place])),
+        "context_counts": pa.ListArray.from_arrays(by_shard, pa.array(counts[place].astype(np.int64))),
+        "words": pa.ListArray.from_arrays(words_by_shard, values.take(pa.array(word_place))),
+        "word_counts": pa.ListArray.from_arrays(words_by_shard, pa.array(word_counts[word_place]))})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -164,11 +171,13 @@ class Nodes:
         return self.own if leaves else _weighted(self.own, self.below)
 
 
-def subtrees(keys: np.ndarray, counts: np.ndarray) -> tuple[list[list[Nodes]], list[np.ndarray]]:
-    """Nodes by depth (``DEPTH`` down to 2) and decision, and each depth's place
-    of every key of the depth below it."""
+def subtrees(keys: np.ndarray, counts: np.ndarray
+             ) -> tuple[list[list[Nodes]], list[np.ndarray], list[np.ndarray]]:
+    """Nodes by depth (``DEPTH`` down to the first below the shared ones) and
+    decision, each depth's place of every key of the depth below it, and by
+    decision the shared node above each of the uppermost nodes."""
     levels, places = [], []
-    for depth in range(DEPTH, 1, -1):
+    for depth in range(DEPTH, SHARED, -1):
         nodes = []
         for bit in range(8):
             prefix = keys >> 8 - bit
@@ -183,10 +192,14 @@ def subtrees(keys: np.ndarray, counts: np.ndarray) -> tuple[list[list[Nodes]], l
                                     child.weighted(len(levels) == 1), len(start))
             nodes.append(Nodes(start, of_key, zeros, ones, log_block_estimate(zeros, ones), below))
         levels.append(nodes)
-        if depth > 2:
+        if depth > SHARED + 1:
             keys, counts, place = _summed(keys >> 16 << 8 | keys & 255, counts)
             places.append(place)
-    return levels, places
+    above = []
+    for bit, nodes in enumerate(levels[-1]):
+        first = keys[nodes.start]
+        above.append(first >> 16 << 8 | 1 << bit | (first & 255) >> 8 - bit)
+    return levels, places, above
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,46 +213,56 @@ def _merged_words(table: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words, np.bincount(words.indices.to_numpy(), counts, len(words.dictionary))
 
 
+def shared_nodes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(node, zeros, ones, weight of the nodes below) of the deepest shared nodes.
+
+    A node's number is its context, nearest byte first, and the decision."""
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0), np.zeros(0), np.zeros(0)
+    levels, _, above = subtrees(keys, counts)
+    node, place = np.unique(np.concatenate(above), return_inverse=True)
+    return node, *(np.bincount(place, np.concatenate(x), len(node)) for x in zip(*(
+        (n.zeros, n.ones, n.weighted(DEPTH == SHARED + 1)) for n in levels[-1])))
+
+
 def summarize_shard(table: pa.Table) -> pa.Table:
-    """What the two upper levels need: counts and weights by nearest context byte
-    and decision.  Row -1 has the training words and distinct words."""
-    keys, counts, _ = _merged(table)
+    """What the shared levels need.  Row -1 has the training words and distinct words."""
+    node, zeros, ones, below = shared_nodes(*_merged(table)[:2])
     _, word_counts = _merged_words(table)
-    totals = np.zeros((3, 1 << 16))
-    if len(keys):
-        levels, _ = subtrees(keys, counts)
-        top = np.unique(keys >> 8 * (DEPTH - 1) << 8 | keys & 255)
-        for bit, nodes in enumerate(levels[-1]):
-            first = top[nodes.start]
-            at = (first >> 16) * 256 + (1 << bit | (first & 255) >> 8 - bit)
-            for total, value in zip(totals, (nodes.zeros, nodes.ones, nodes.weighted(DEPTH == 2))):
-                total += np.bincount(at, value, 1 << 16)
-    used = np.flatnonzero(totals[0] + totals[1])
-    return pa.table({"node": np.append(used, -1).astype(np.int32),
-                     "zeros": np.append(totals[0][used], word_counts.sum()),
-                     "ones": np.append(totals[1][used], (word_counts > 0).sum()),
-                     "below": np.append(totals[2][used], 0.0)})
-
-
-def upper_levels(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """For each (nearest byte, decision): probability of a one from depths 0 and
-    1, the weight left for deeper nodes, and the estimate to fall back on."""
-    shape = (256, 256)
-    zeros, ones, below = (x.reshape(shape) for x in (zeros, ones, below))
-    seen = zeros + ones > 0
-    own = log_block_estimate(zeros, ones)
-    root = zeros.sum(axis=0), ones.sum(axis=0)
-    share = _share(own, below)
-    root_share = _share(log_block_estimate(*root), np.where(seen, _weighted(own, below), 0).sum(axis=0))
-    root_one = (root[1] + 0.5) / (root[0] + root[1] + 1)
-    one = (ones + 0.5) / (zeros + ones + 1)
-    return np.stack([
-        np.where(seen, root_share * root_one + (1 - root_share) * share * one, 0).ravel(),
-        np.where(seen, (1 - root_share) * (1 - share), 1).ravel(),
-        np.where(seen, one, root_one).ravel()])
-
-
-def price_contexts(keys: np.ndarray, counts: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    return pa.table({"node": np.append(node, -1).astype(np.int32),
+                     "zeros": np.append(zeros, word_counts.sum()),
+                     "ones": np.append(ones, (word_counts > 0).sum()),
+                     "below": np.append(below, 0.0)})
+
+
+def upper_levels(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """The deepest shared nodes in order, and for each: probability of a one from
+    all shared depths, the weight left for deeper nodes, and the estimate to fall
+    back on."""
+    order = np.argsort(node)
+    node, zeros, ones, below = (x[order] for x in (node, zeros, ones, below))
+    first, levels = node, []
+    for depth in range(SHARED, -1, -1):
+        own = log_block_estimate(zeros, ones)
+        parent, place = np.unique(node >> 16 << 8 | node & 255, return_inverse=True)
+        levels.append((zeros, ones, _share(own, below), place))
+        if depth:
+            zeros, ones, below = (np.bincount(place, x, len(parent))
+                                  for x in (zeros, ones, _weighted(own, below)))
+            node = parent
+    one, left, last = np.zeros(len(node)), np.ones(len(node)), np.full(len(node), 0.5)
+    for depth, (zeros, ones, share, place) in enumerate(reversed(levels)):
+        if depth:
+            one, left, last = one[place], left[place], last[place]
+        seen, own = zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1)
+        one = one + np.where(seen, left * share * own, 0)
+        left, last = np.where(seen, left * (1 - share), left), np.where(seen, own, last)
+    return first, np.stack([one, left, last])
+
+
+def price_contexts(keys: np.ndarray, counts: np.ndarray,
+                   upper: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """log10 probability of each key's byte in its context.
 
     Contexts that training texts don't have leave their weight to the deepest
@@ -248,16 +271,19 @@ def price_contexts(keys: np.ndarray, counts: np.ndarray, upper: np.ndarray) -> n
     price = np.zeros(len(keys))
     if not len(keys):
         return price
-    levels, places = subtrees(keys, counts)
-    nearest, byte = keys >> 8 * DEPTH, keys & 255
+    levels, places, above = subtrees(keys, counts)
+    shared, mixed = upper
+    byte = keys & 255
     for bit in range(8):
-        one, left, last = upper[:, nearest * 256 + (1 << bit | byte >> 8 - bit)]
+        from_above = mixed[:, np.searchsorted(shared, above[bit])]
         for level in range(len(levels) - 1, -1, -1):
             place = np.arange(len(keys))
             for step in places[:level]:
                 place = step[place]
             nodes = levels[level][bit]
             node = nodes.of_key[place]
+            if level == len(levels) - 1:
+                one, left, last = from_above[:, node]
             seen = (nodes.zeros + nodes.ones)[node] > 0
             own = ((nodes.ones + 0.5) / (nodes.zeros + nodes.ones + 1))[node]
             share = _share(nodes.own, nodes.below)[node] if level else 1.0
@@ -269,7 +295,7 @@ def price_contexts(keys: np.ndarray, counts: np.ndarray, upper: np.ndarray) -> n
     return price
 
 
-def price_shard(table: pa.Table, upper: np.ndarray) -> pa.Table:
+def price_shard(table: pa.Table, upper: tuple[np.ndarray, np.ndarray]) -> pa.Table:
     """To each block, the prices of its contexts and the counts of its words."""
     keys, counts, place = _merged(table)
     words, word_counts = _merged_words(table)
@@ -338,20 +364,20 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     shards = max(8, blocks)
+    # Rows without an id are dealt by their text.
     dealt = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
                         held_out(doc_id).alias("held_out"),
-                        F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int").alias("block"))
+                        F.pmod(F.xxhash64(
+                            doc_id, F.when(F.col(doc_id).isNull(), F.col(text))), F.lit(blocks)).cast("int").alias("block"))
     statistics = materialize(dealt.drop("doc_id").groupBy("block").applyInArrow(
         lambda t: count_block(t, shards), STATISTICS), "statistics", "zstd")
     summary = (statistics.groupBy("shard").applyInArrow(
         summarize_shard, "node int, zeros double, ones double, below double")
         .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("below"))
-        .toPandas().to_numpy().T)  # at most 256 contexts with 255 decisions each
+        .toPandas().to_numpy().T)  # at most 65,536 contexts with 255 decisions each
     is_words = summary[0] == -1
     train_tokens, distinct = (int(x[is_words].sum()) for x in summary[1:3])
-    sums = np.zeros((3, 1 << 16))
-    sums[:, summary[0][~is_words].astype(np.int64)] = summary[1:, ~is_words]
-    upper = upper_levels(*sums)
+    upper = upper_levels(summary[0, ~is_words].astype(np.int64), *summary[1:, ~is_words])
     priced = statistics.groupBy("shard").applyInArrow(
         lambda t: price_shard(t, upper),
         "block int, contexts array<long>, prices array<float>, words array<binary>, "

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -190,9 +191,67 @@ def test_context_probabilities_add_up_to_one():
                for i in range(context_tree.DEPTH))
     keys = (base[:, None] + np.arange(256)).ravel()
     counts = rng.poisson(0.1, len(keys)).astype(float)
-    upper = context_tree.upper_levels(*np.zeros((3, 1 << 16)))
-    sums = 10 ** context_tree.price_contexts(np.sort(keys), counts, upper)
-    assert np.allclose(sums.reshape(-1, 256).sum(axis=1), 1)
+    keys = np.sort(keys)
+    for known in counts, np.zeros(len(keys)):
+        upper = context_tree.upper_levels(*context_tree.shared_nodes(keys, known))
+        sums = 10 ** context_tree.price_contexts(keys, known, upper)
+        assert np.allclose(sums.reshape(-1, 256).sum(axis=1), 1)
+
+
+def test_scores_equal_a_recursive_context_tree(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = {i: "".join(rng.choices("abB \u00e9", k=rng.randint(0, 40))) for i in range(40)}
+    depth, counts = context_tree.DEPTH, Counter()
+
+    def decisions(text):
+        """(bytes before, nearest first; earlier bits; bit) of every decision."""
+        stream = b"\n" * depth + b"".join(w.encode() + b" " for w in lowered(text)) + b"\n"
+        for at in range(depth, len(stream)):
+            bits = f"{stream[at]:08b}"
+            for i in range(8):
+                yield stream[at - depth:at][::-1], bits[:i], int(bits[i])
+
+    below = {}
+    for i, text in texts.items():
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            for context, bits, bit in decisions(text):
+                for d in range(depth + 1):
+                    counts[context[:d], bits, bit] += 1
+                    if d:
+                        below.setdefault((context[:d - 1], bits), set()).add(context[:d])
+
+    def both(context, bits):
+        return counts[context, bits, 0], counts[context, bits, 1]
+
+    def estimate(context, bits):
+        zeros, ones = both(context, bits)
+        return (math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5)
+                - math.lgamma(zeros + ones + 1) - math.log(math.pi))
+
+    @cache
+    def children(context, bits):
+        return sum(weighted(c, bits) for c in below[context, bits])
+
+    def weighted(context, bits):
+        own = estimate(context, bits)
+        return own if len(context) == depth else float(np.logaddexp(own, children(context, bits))) - math.log(2)
+
+    def one(context, bits, d=0, last=0.5):
+        zeros, ones = both(context[:d], bits)
+        if not zeros + ones:
+            return last
+        own = (ones + 0.5) / (zeros + ones + 1)
+        if d == depth:
+            return own
+        share = 1 / (1 + math.exp(children(context[:d], bits) - estimate(context[:d], bits)))
+        return share * own + (1 - share) * one(context, bits, d + 1, own)
+
+    want = {i: sum(math.log10(one(c, bits) if bit else 1 - one(c, bits)) for c, bits, bit in decisions(t))
+            for i, t in texts.items()}
+    monkeypatch.setattr(context_tree, "BLOCK_BYTES", 200)  # several blocks
+    rows = context_tree.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert len(rows) == len(want)
+    assert all(math.isclose(r.score, want[r.doc_id], rel_tol=1e-5) for r in rows)
 
 
 def test_search_equals_brute_force(docs, empty):
