@@ -277,6 +277,20 @@ def test_search_equals_brute_force(docs, empty):
     assert search.similar_documents(empty, empty).count() == 0
 
 
+def test_counted_terms_are_handed_on_in_bounded_parts():
+    texts = [f"common w{i} w{i + 1}" for i in range(400)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(texts[i:i + 10])], ["text"]) for i in range(0, 400, 10)]
+    parts = [b.to_pydict() for b in search.document_frequencies(iter(batches), most=50)]
+    assert len(parts) > 5 and max(len(p["term"]) for p in parts) <= 50 + 12 + 1
+    total = Counter()
+    for part in parts:
+        for term, n in zip(part["term"], part["n"]):
+            total[term] += n
+    want = Counter(xxhash.xxh64_intdigest(w) for text in texts for w in text.split())
+    assert {t % 2**64: n for t, n in total.items() if t} == want
+    assert (sum(sum(p["docs"]) for p in parts), sum(sum(p["words"]) for p in parts)) == (400, 1200)
+
+
 def test_own_rows_take_no_places_in_search():
     texts = ["a b c"] * 12 + ["a b x", "a y z w"]
     table = pa.table({"doc_id": [1] * 12 + [2, 3], "text": texts})
