@@ -3,7 +3,7 @@ whether steady cards are really easier to forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricescope.functions.keys import as_date
@@ -41,31 +41,35 @@ def gru_model_inputs(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lo
     Prices after the run never reach ``input_prices``.
     """
     raw, as_of = Raw(spark, base_dir), as_date(as_of)
-    runs = fc_ops.run_dates(raw.runs).where(F.col("run_date") <= F.lit(as_of))
-    order = Window.partitionBy("item_id").orderBy("obs_date")
-    daily = prices.daily_prices(raw.pulls, as_of=as_of).where("price > 0").withColumn(
-        "next_day", F.lead("obs_date").over(order))
-    day, following = F.col("obs_date"), F.col("next_day")
-
-    def serves(run: Column) -> Column:
-        first = F.date_sub(run["run_date"], lookback - 1)
-        stands = (day <= first) & (following.isNull() | (following > first))
-        return stands | ((day > first) & (day <= F.date_add(run["run_date"], horizon)))
-    place = F.datediff("obs_date", "run_date") + lookback - 1  # 0 is the first input day
-    # At most lookback + horizon + 1 points for each run and item.
-    rows = for_runs(daily, runs, serves).groupBy("run_id", "item_id", "run_date").agg(
-        F.collect_list(F.struct(place.alias("place"), "price")).alias("points"),
-        F.max_by("price", F.when(place <= 0, place)).alias("standing"),
-        F.count_if(place.between(0, lookback - 1)).cast("int").alias("n_observed"))
-
-    def price_on(at: Column) -> Column:
-        return F.get(F.filter("points", lambda p: p["place"] == at), F.lit(0))["price"]
-    own = F.transform(F.sequence(F.lit(0), F.lit(lookback - 1)), price_on)
-    filled = F.transform(F.sequence(F.lit(1), F.lit(lookback)), lambda n: F.coalesce(
-        F.try_element_at(F.array_compact(F.slice("own", F.lit(1), n)), F.lit(-1)), F.col("standing")))
-    later = F.transform(F.sequence(F.lit(lookback), F.lit(lookback + horizon - 1)), price_on)
-    return rows.where("n_observed > 0 and standing is not null").withColumn("own", own).select(
-        "run_id", "item_id", "run_date", filled.alias("input_prices"), "n_observed", later.alias("later_prices"),
+    runs = fc_ops.run_dates(raw.runs).where(F.col("run_date") <= F.lit(as_of)).distinct()
+    every = runs.agg(F.collect_list(F.struct("run_id", "run_date")).alias("runs"),  # one row
+                     F.date_sub(F.min("run_date"), lookback - 1).alias("begin"),
+                     F.date_add(F.max("run_date"), horizon + 1).alias("end"))
+    daily = prices.daily_prices(raw.pulls, as_of=as_of).where("price > 0")
+    # An item has at most one price a day; each stands until the next one.
+    items = daily.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("obs_date", "price"))).alias("points"))
+    stretch = F.transform("points", lambda p, i: F.struct(
+        p["price"].alias("price"), (p["obs_date"] >= F.col("begin")).alias("own"),
+        F.greatest(p["obs_date"], "begin").alias("since"),
+        F.least(F.coalesce(F.get("points", i + 1)["obs_date"], F.col("end")), "end").alias("until")))
+    shown = items.join(F.broadcast(every)).select("item_id", "runs", F.filter(
+        stretch, lambda s: s["since"] < s["until"]).alias("stretches"))
+
+    # One element a day from the first day on that has a price and can matter to a run.
+    def days(s: Column) -> Column:
+        return F.datediff(s["until"], s["since"])
+    standing = F.flatten(F.transform("stretches", lambda s: F.array_repeat(s["price"], days(s))))
+    own = F.flatten(F.transform("stretches", lambda s: F.concat(
+        F.array(F.when(s["own"], s["price"])), F.array_repeat(F.lit(None).cast("double"), days(s) - 1))))
+    # Built before the runs are, so once for each item.
+    rows = shown.select("item_id", "runs", F.get("stretches", F.lit(0))["since"].alias("first_day"),
+                        standing.alias("standing"), own.alias("own")).withColumn("run", F.explode("runs")).select(
+        "item_id", "first_day", "standing", "own", "run.*")
+    at = F.datediff(F.date_sub("run_date", lookback - 1), "first_day") + 1  # place of the first input day
+    seen = F.size(F.array_compact(F.slice("own", F.col("at"), lookback)))
+    return rows.withColumn("at", at).where("at > 0").withColumn("n_observed", seen).where("n_observed > 0").select(
+        "run_id", "item_id", "run_date", F.slice("standing", F.col("at"), lookback).alias("input_prices"), "n_observed",
+        F.slice("own", F.col("at") + lookback, horizon).alias("later_prices"),
         (F.date_add("run_date", horizon) <= F.lit(as_of)).alias("is_complete"))
 
 

@@ -107,3 +107,9 @@ def test_no_runs_and_no_prices(spark, workdir):
     base = write_tables(spark, workdir, {})
     assert model_data.gru_model_inputs(spark, base).count() == 0
     assert model_data.predictability_check(spark, base).count() == 0
+
+
+def test_model_inputs_copy_no_price_for_each_run(spark, market):
+    plan = model_data.gru_model_inputs(spark, market[0], AS_OF)._jdf.queryExecution().executedPlan().toString()
+    generated = [line for line in plan.splitlines() if "Generate explode(" in line]
+    assert len(generated) == 1 and "Generate explode(runs" in generated[0] and "obs_date" not in generated[0]
