@@ -33,20 +33,22 @@ SCORED_COLUMNS = ["model", "item_id", "run_id", "run_date", "target_date",
                   "ape", "naive_ape"]
 
 
-def score(fc: DataFrame, daily: DataFrame) -> DataFrame:
+def score(fc: DataFrame, daily: DataFrame, parts: int | None = None) -> DataFrame:
     """Shadow rows of registered runs matched to the actual price on the
     target day and the anchor price on the run date (both required).
 
-    Keeps ``conf_low`` / ``conf_high`` for interval checks.
+    Keeps ``conf_low`` / ``conf_high`` for interval checks.  ``parts`` sets the
+    number of partitions of both joins.
     """
+    daily = fc_ops.dealt(daily.select("item_id", "obs_date", "price"), parts, "item_id", "obs_date")
     shadow = fc_ops.tag_item_scope(fc).where(
         F.col("is_shadow") & F.col("run_date").isNotNull())
     actual = daily.select("item_id", F.col("obs_date").alias("target_date"),
                           F.col("price").alias("actual_price"))
     anchor = daily.select("item_id", F.col("obs_date").alias("run_date"),
                           F.col("price").alias("anchor_price"))
-    scored = (shadow.join(actual, ["item_id", "target_date"])
-                    .join(anchor, ["item_id", "run_date"]))
+    matched = fc_ops.dealt(shadow, parts, "item_id", "target_date").join(actual, ["item_id", "target_date"])
+    scored = fc_ops.dealt(matched, parts, "item_id", "run_date").join(anchor, ["item_id", "run_date"])
     return scored.select(
         "model", "item_id", "run_id", "run_date", "target_date", "horizon_days",
         "pred_price", "actual_price", "anchor_price",
@@ -57,7 +59,7 @@ def score(fc: DataFrame, daily: DataFrame) -> DataFrame:
 
 def scored_rows(raw: Raw, as_of, models=None) -> DataFrame:
     daily = prices.daily_prices(raw.pulls, as_of=as_of)
-    return score(raw.forecasts(models=models), daily)
+    return score(raw.forecasts(models=models), daily, raw.parts)
 
 
 def scored_forecasts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

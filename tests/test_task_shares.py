@@ -22,3 +22,11 @@ def test_a_task_holds_a_fixed_number_of_rows(spark, monkeypatch, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert re.search(rf"hashpartitioning\(item_id#\d+L, {raw.parts}\), REPARTITION_BY_NUM", plan)
     assert {tuple(r) for r in df.collect()} == want
+
+
+def test_scoring_joins_fixed_shares(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    parts = common.Raw(spark, BASE).parts
+    plan = backtest.scored_forecasts(spark, BASE)._jdf.queryExecution().executedPlan().toString()
+    for day in ("target_date", "run_date"):
+        assert re.search(rf"hashpartitioning\(item_id#\d+L, {day}#\d+, {parts}\), REPARTITION_BY_NUM", plan)
