@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricescope.operators.forecasts import dealt
+
 
 def prior_price(probes: DataFrame, daily: DataFrame, probe_day: str,
-                keys: list[str]) -> DataFrame:
+                keys: list[str], parts: int | None = None) -> DataFrame:
     """For each probe, the latest daily row strictly before its ``probe_day``.
 
     ``probes`` has ``item_id``, ``probe_day`` and the ``keys`` identifying a
@@ -21,6 +23,7 @@ def prior_price(probes: DataFrame, daily: DataFrame, probe_day: str,
     are stacked and ordered per item by day, probes first on a tie, so the
     last daily row seen before a probe is strictly earlier.  Adds
     ``anchor_date`` and ``anchor_price`` (both null when nothing precedes).
+    ``parts`` sets the number of partitions (``forecasts.dealt``).
     """
     p = probes.select(
         "item_id", F.col(probe_day).alias("_day"), F.lit(0).alias("_kind"),
@@ -32,7 +35,7 @@ def prior_price(probes: DataFrame, daily: DataFrame, probe_day: str,
         F.struct("obs_date", "price").alias("_obs"))
     w = (Window.partitionBy("item_id").orderBy("_day", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = p.unionByName(d).withColumn("_prior", F.last("_obs", ignorenulls=True).over(w))
+    seen = dealt(p.unionByName(d), parts, "item_id").withColumn("_prior", F.last("_obs", ignorenulls=True).over(w))
     return (seen.where(F.col("_kind") == 0)
                 .select("item_id", "_probe.*",
                         F.col("_prior.obs_date").alias("anchor_date"),

@@ -95,12 +95,13 @@ def backtest_ordinal(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
               .withColumn("horizon", pos).withColumn("first_target", first)
               .where(F.col("is_shadow") & (F.col("horizon") <= 30)))
     probes = shadow.select("model", "item_id", "run_id", "first_target").distinct()
-    anchors = prior_price(probes, daily, "first_target", ["model", "run_id"])
-    actual = daily.select("item_id", F.col("obs_date").alias("target_date"),
-                          F.col("price").alias("actual_price"))
-    rows = (shadow.join(anchors.select("model", "item_id", "run_id", "anchor_price"),
-                        ["model", "item_id", "run_id"])
-                  .join(actual, ["item_id", "target_date"])
+    anchors = prior_price(probes, daily, "first_target", ["model", "run_id"], raw.parts)
+    actual = fc_ops.dealt(daily.select("item_id", F.col("obs_date").alias("target_date"),
+                                       F.col("price").alias("actual_price")), raw.parts, "item_id", "target_date")
+    run = ["model", "item_id", "run_id"]
+    anchored = fc_ops.dealt(shadow, raw.parts, *run).join(
+        fc_ops.dealt(anchors.select(*run, "anchor_price"), raw.parts, *run), run)
+    rows = (fc_ops.dealt(anchored, raw.parts, "item_id", "target_date").join(actual, ["item_id", "target_date"])
                   .where((F.col("anchor_price") > 0) & (F.col("actual_price") > 0))
                   .select("model", "item_id", "horizon",
                           ape(F.col("pred_price"), F.col("actual_price")).alias("ape"),
@@ -118,7 +119,7 @@ def run_anchor_prior(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     runs = raw.forecasts(with_runs=False).groupBy("model", "item_id", "run_id").agg(
         F.min("target_date").alias("first_target"))
     daily = prices.daily_prices(raw.pulls, as_of=as_of)
-    return prior_price(runs, daily, "first_target", ["model", "run_id"]).select(
+    return prior_price(runs, daily, "first_target", ["model", "run_id"], raw.parts).select(
         "model", "item_id", "run_id", "first_target", "anchor_date", "anchor_price")
 
 

@@ -30,3 +30,11 @@ def test_scoring_joins_fixed_shares(spark, monkeypatch):
     plan = backtest.scored_forecasts(spark, BASE)._jdf.queryExecution().executedPlan().toString()
     for day in ("target_date", "run_date"):
         assert re.search(rf"hashpartitioning\(item_id#\d+L, {day}#\d+, {parts}\), REPARTITION_BY_NUM", plan)
+
+
+def test_anchors_are_looked_up_in_fixed_shares(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    parts = common.Raw(spark, BASE).parts
+    plan = backtest.run_anchor_prior(spark, BASE)._jdf.queryExecution().executedPlan().toString()
+    sorted_by_day = plan[plan.index("Window"):plan.index("Union")]
+    assert re.search(rf"hashpartitioning\(item_id#\d+L, {parts}\), REPARTITION_BY_NUM", sorted_by_day)
