@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pricescope.functions.arith import ape, ratio, sign
 from pricescope.functions.keys import as_date
 from pricescope.operators import forecasts as fc_ops
-from pricescope.operators import prices
 from pricescope.operators.asof import nearest_price, prior_price
 from pricescope.operators.lineage import materialize
 from pricescope.operators.quantiles import (approx_quantiles, bounded_median,
@@ -38,9 +37,8 @@ def score(fc: DataFrame, daily: DataFrame, parts: int | None = None) -> DataFram
     target day and the anchor price on the run date (both required).
 
     Keeps ``conf_low`` / ``conf_high`` for interval checks.  ``parts`` sets the
-    number of partitions of both joins.
+    number of partitions of both joins, into which ``daily`` is already dealt.
     """
-    daily = fc_ops.dealt(daily.select("item_id", "obs_date", "price"), parts, "item_id", "obs_date")
     shadow = fc_ops.tag_item_scope(fc).where(
         F.col("is_shadow") & F.col("run_date").isNotNull())
     actual = daily.select("item_id", F.col("obs_date").alias("target_date"),
@@ -58,7 +56,7 @@ def score(fc: DataFrame, daily: DataFrame, parts: int | None = None) -> DataFram
 
 
 def scored_rows(raw: Raw, as_of, models=None) -> DataFrame:
-    daily = prices.daily_prices(raw.pulls, as_of=as_of)
+    daily = raw.daily_prices(as_of=as_of)
     return score(raw.forecasts(models=models), daily, raw.parts)
 
 
@@ -85,8 +83,7 @@ def backtest_ordinal(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     """Per model, item and position in the run, with a strictly prior anchor."""
     raw = Raw(spark, base_dir)
     as_of = as_date(as_of)
-    daily = prices.daily_prices(raw.pulls, as_of=as_of,
-                                since=as_of - dt.timedelta(days=365))
+    daily = raw.daily_prices(as_of=as_of, since=as_of - dt.timedelta(days=365))
     fc = raw.forecasts(with_runs=False)
     pos = F.row_number().over(
         Window.partitionBy("model", "item_id", "run_id").orderBy("target_date"))
@@ -118,7 +115,7 @@ def run_anchor_prior(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     raw = Raw(spark, base_dir)
     runs = raw.forecasts(with_runs=False).groupBy("model", "item_id", "run_id").agg(
         F.min("target_date").alias("first_target"))
-    daily = prices.daily_prices(raw.pulls, as_of=as_of)
+    daily = raw.daily_prices(as_of=as_of)
     return prior_price(runs, daily, "first_target", ["model", "run_id"], raw.parts).select(
         "model", "item_id", "run_id", "first_target", "anchor_date", "anchor_price")
 
@@ -129,7 +126,7 @@ def nearest_actual(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     raw = Raw(spark, base_dir)
     points = raw.forecasts(with_runs=False).select(
         "model", "item_id", "run_id", "target_date", "pred_price")
-    daily = prices.daily_prices(raw.pulls, as_of=as_of)
+    daily = raw.daily_prices(as_of=as_of)
     return nearest_price(points, daily, ["model", "item_id", "run_id", "target_date"],
                          tolerance_days)
 
@@ -140,8 +137,7 @@ def terminal_errors(raw: Raw, as_of, fc: DataFrame | None = None) -> DataFrame:
     ``fc`` may pass in forecast rows already built for the same job.
     """
     as_of = as_date(as_of)
-    daily = prices.daily_prices(raw.pulls, as_of=as_of,
-                                since=as_of - dt.timedelta(days=365))
+    daily = raw.daily_prices(as_of=as_of, since=as_of - dt.timedelta(days=365))
     fc = raw.forecasts(with_runs=False) if fc is None else fc
     shadow = fc_ops.tag_model_scope(fc).where(
         F.col("is_shadow")).drop("latest_run", "is_shadow")

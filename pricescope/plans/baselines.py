@@ -15,7 +15,7 @@ from pricescope.sources.sinks import write_table
 def baseline_forecasts(spark: SparkSession, base_dir: str, horizon: int = 30) -> DataFrame:
     """No-change, trailing-mean and drift forecasts for every item and run."""
     raw = Raw(spark, base_dir)
-    return baselines.baseline_forecasts(prices.daily_prices(raw.pulls), raw.runs, horizon)
+    return baselines.baseline_forecasts(raw.daily_prices(), raw.runs, horizon)
 
 
 def publish_baseline_forecasts(spark: SparkSession, base_dir: str, out_path: str,
@@ -30,7 +30,7 @@ def rolling_origin_evaluation(spark: SparkSession, base_dir: str, as_of=DEFAULT_
     """Baseline forecasts scored against later actual prices, per model and
     horizon, pooled over items and runs."""
     raw = Raw(spark, base_dir)
-    daily = prices.daily_prices(raw.pulls)
+    daily = raw.daily_prices()
     actuals = daily.where(F.col("price").isNotNull() & (F.col("price") != 0)
                           & (F.col("obs_date") <= F.lit(as_date(as_of))))
     scored = baselines.scored_baselines(daily, actuals, raw.runs, horizon)

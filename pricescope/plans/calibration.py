@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pricescope.functions.arith import ratio
 from pricescope.functions.keys import day_lit
 from pricescope.operators import forecasts as fc_ops
-from pricescope.operators import prices
 from pricescope.operators.lineage import materialize
 from pricescope.operators.quantiles import pooled_quantiles
 from pricescope.plans.backtest import SCORED_FORECASTS_SQL, scored_rows
@@ -95,7 +94,7 @@ def signal_trades(raw: Raw, as_of) -> DataFrame:
     """One trade per item and run: bought on the run's day, sold on its last target day."""
     finals = fc_ops.final_points(raw.forecasts(with_runs=False)).groupBy("item_id", "run_id").agg(
         F.avg("pred_price").alias("blend"), F.max("target_date").alias("end_day"))
-    daily = prices.daily_prices(raw.pulls, as_of=as_of)
+    daily = raw.daily_prices(as_of=as_of)
     buy = daily.select("item_id", F.col("obs_date").alias("run_date"), F.col("price").alias("buy"))
     sell = daily.select("item_id", F.col("obs_date").alias("end_day"), F.col("price").alias("sell"))
     trades = (finals.join(fc_ops.run_dates(raw.runs), "run_id").join(buy, ["item_id", "run_date"])

@@ -73,7 +73,7 @@ def card_detail_panel(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -
     predictions or metrics may be absent; any other read error stops the job.
     """
     raw = Raw(spark, base_dir)
-    price = prices.latest_daily(raw.pulls, as_of)
+    price = raw.latest_daily(as_of)
     fc = raw.forecasts(with_runs=False)
     live = fc_ops.tag_item_scope(fc).where(~F.col("is_shadow"))
     finals = fc_ops.pivot_models(fc_ops.final_points(live), "pred_price", "_final")

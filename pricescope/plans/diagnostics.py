@@ -14,7 +14,6 @@ from pricescope.functions import display
 from pricescope.functions.arith import change_ratio
 from pricescope.functions.text import contains_text
 from pricescope.operators import forecasts as fc_ops
-from pricescope.operators import prices
 from pricescope.operators.forecasts import latest_run_rows
 from pricescope.operators.lineage import materialize
 from pricescope.operators.metrics_table import clean_metrics
@@ -42,7 +41,7 @@ OUTLOOK_COLUMNS = [
 def outlook(raw: Raw, as_of) -> DataFrame:
     """One row per catalogued item with prices, entropy, latest finals,
     blend and changes."""
-    snap = prices.snapshots(raw.pulls, as_of, {"past30": 30}).select(
+    snap = raw.snapshots(as_of, {"past30": 30}).select(
         "item_id", "current_price", F.col("past30_price").alias("price_30d_ago"))
     finals = latest_finals(raw.forecasts(with_runs=False, latest_only=True))
     metrics = clean_metrics(raw.metrics).select("item_id", "samp_ent_30d")
@@ -149,7 +148,7 @@ def screener_rows(raw: Raw, as_of, text: str = "", set_name: str | None = None,
                   rarity: str | None = None) -> DataFrame:
     cat = raw.catalog().where(contains_text(F.col("label"), text)
                               & _facet("set_name", set_name) & _facet("rarity", rarity))
-    cur = prices.latest_daily(raw.pulls, as_of).select(
+    cur = raw.latest_daily(as_of).select(
         "item_id", F.col("price").alias("current_price"))
     fc = raw.forecasts(with_runs=False)
     finals = latest_finals(latest_run_rows(fc))
@@ -211,7 +210,7 @@ def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def most_expensive(raw: Raw, as_of) -> DataFrame:
-    cur = prices.latest_daily(raw.pulls, as_of).where(F.col("price").isNotNull())
+    cur = raw.latest_daily(as_of).where(F.col("price").isNotNull())
     return (raw.catalog().select("item_id", "label").join(cur, "item_id")
                .orderBy(F.desc("price"), F.asc("item_id")).limit(1)
                .select("item_id", "label", F.col("price").alias("current_price"),
@@ -234,7 +233,7 @@ def history_by_label(spark: SparkSession, base_dir: str, label: str | None = Non
         items = cat.join(wanted, "label", "left_semi")
     else:
         items = cat.where(F.col("label") == F.lit(label))
-    daily = prices.daily_prices(raw.pulls, as_of=as_of)
+    daily = raw.daily_prices(as_of=as_of)
     return daily.join(items.select("item_id"), "item_id", "left_semi").select(
         "item_id", "obs_date", "price")
 

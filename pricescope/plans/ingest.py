@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pricescope.functions.keys import item_key
 from pricescope.operators import catalog as catalog_ops
-from pricescope.operators import prices
 from pricescope.operators.forecasts import stack_predictions
 from pricescope.operators.metrics_table import clean_metrics
 from pricescope.plans.common import (CLEAN_CATALOG_SQL, FORECASTS_SQL, METRICS_SQL,
@@ -40,7 +39,7 @@ def publish_catalog_from_csv(spark: SparkSession, path: str, out_path: str, quar
 
 def ingest_price_pulls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily price table: one row per item and day, the latest pull winning."""
-    return prices.daily_prices(Raw(spark, base_dir).pulls, with_counts=True).select(
+    return Raw(spark, base_dir).daily_prices(with_counts=True).select(
         "item_id", "obs_date", "price", "pull_id", "n_pulls")
 
 

@@ -60,12 +60,12 @@ def market_snapshots(spark: SparkSession, base_dir: str,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per item: latest price and the prices 7 and 30 days before ``as_of``."""
     raw = Raw(spark, base_dir)
-    return prices.snapshots(raw.pulls, as_of, {"past7": 7, "past30": 30})
+    return raw.snapshots(as_of, {"past7": 7, "past30": 30})
 
 
 def latest_price(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Newest daily price of every item on or before ``as_of``."""
-    return prices.latest_daily(Raw(spark, base_dir).pulls, as_of)
+    return Raw(spark, base_dir).latest_daily(as_of)
 
 
 def price_as_of(spark: SparkSession, base_dir: str, cutoff="2025-05-31") -> DataFrame:
@@ -78,7 +78,7 @@ def trailing_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     """Daily prices of all items from ``as_of - days`` to ``as_of``."""
     as_of = as_date(as_of)
     start = as_of - dt.timedelta(days=days)
-    return prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of, since=start)
+    return Raw(spark, base_dir).daily_prices(as_of=as_of, since=start)
 
 
 def market_movers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
@@ -171,7 +171,7 @@ def last_observation_day(spark: SparkSession, base_dir: str,
 def recent_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                    days: int = 30) -> DataFrame:
     """Each item's daily prices over ``days`` up to its own last day."""
-    daily = prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of)
+    daily = Raw(spark, base_dir).daily_prices(as_of=as_of)
     last = F.max("obs_date").over(Window.partitionBy("item_id"))
     return (daily.withColumn("last_day", last)
                  .where(F.col("obs_date") >= F.date_sub("last_day", days))
@@ -180,7 +180,7 @@ def recent_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 
 def price_gaps(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per item: first and last observed day, observed days, longest gap."""
-    daily = (prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of)
+    daily = (Raw(spark, base_dir).daily_prices(as_of=as_of)
              .where(F.col("price").isNotNull()))
     prev = F.lag("obs_date").over(Window.partitionBy("item_id").orderBy("obs_date"))
     gaps = daily.withColumn("gap", F.datediff("obs_date", prev) - 1)
@@ -194,7 +194,7 @@ def set_price_index(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     """Daily median and mean price of each set's observed items."""
     raw = Raw(spark, base_dir)
     cat = raw.catalog().where(F.col("set_name").isNotNull()).select("item_id", "set_name")
-    daily = materialize(prices.daily_prices(raw.pulls, as_of=as_of)
+    daily = materialize(raw.daily_prices(as_of=as_of)
                         .where(F.col("price").isNotNull()).join(cat, "item_id")
                         .select("set_name", "obs_date", "price"))
     keys = ["set_name", "obs_date"]
@@ -392,7 +392,7 @@ def market_breadth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     range frame over day numbers), so one item's window holds at most one
     row per calendar day.
     """
-    daily = prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of)
+    daily = Raw(spark, base_dir).daily_prices(as_of=as_of)
     return _breadth(daily, [], days)
 
 
@@ -401,7 +401,7 @@ def set_breadth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     """``market_breadth`` per card set (catalogued items with a set name)."""
     raw = Raw(spark, base_dir)
     sets = raw.catalog().where(F.col("set_name").isNotNull()).select("item_id", "set_name")
-    daily = prices.daily_prices(raw.pulls, as_of=as_of).join(sets, "item_id")
+    daily = raw.daily_prices(as_of=as_of).join(sets, "item_id")
     return _breadth(daily, ["set_name"], days)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pricescope.functions.keys import as_date
 from pricescope.operators import forecasts as fc_ops
-from pricescope.operators import prices
 from pricescope.operators.metrics_table import clean_metrics
 from pricescope.plans.common import (CLEAN_CATALOG_SQL, DAILY_PRICES_SQL,
                                      DEFAULT_AS_OF, METRICS_SQL, Raw, sql_with)
@@ -24,7 +23,7 @@ ITEM_COLUMNS = ["item_id", "label", "set_name", "rarity", "current_price", "curr
 
 
 def item_info(raw: Raw, as_of) -> DataFrame:
-    cur = prices.latest_daily(raw.pulls, as_of).select(
+    cur = raw.latest_daily(as_of).select(
         "item_id", F.col("price").alias("current_price"), F.col("obs_date").alias("current_day"))
     metrics = clean_metrics(raw.metrics).drop("days_in_30d", "lifetime_days")
     return (raw.catalog().join(cur, "item_id", "left").join(metrics, "item_id", "left")
@@ -45,8 +44,7 @@ def dashboard_tables(spark: SparkSession, base_dir: str,
     labels = cat.select("item_id", "label")
     cands = mover_candidates(raw.pulls, as_of, 7).join(labels.select("item_id"), "item_id",
                                                        "left_semi")
-    history = prices.daily_prices(raw.pulls, as_of=as_of,
-                                  since=as_of - dt.timedelta(days=HISTORY_DAYS)).join(
+    history = raw.daily_prices(as_of=as_of, since=as_of - dt.timedelta(days=HISTORY_DAYS)).join(
         labels, "item_id")
     forecasts = (fc_ops.tag_model_scope(raw.forecasts()).drop("latest_run")
                  .join(labels, "item_id"))

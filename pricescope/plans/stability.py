@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricescope.functions.keys import as_date, day_lit
-from pricescope.operators import prices
 from pricescope.operators.series import dispersion
 from pricescope.plans.common import DAILY_PRICES_SQL, DEFAULT_AS_OF, Raw, sql_with
 
@@ -45,7 +44,7 @@ def suspect_prices(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, fact
     A price at exactly the factor is none; suspect prices still count for the
     days around them.
     """
-    daily = prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of, with_pull_id=True)
+    daily = Raw(spark, base_dir).daily_prices(as_of=as_of, with_pull_id=True)
     times = F.lit(str(factor)).cast("decimal(8,4)")
     shown, near = F.col("shown"), F.col("near_price")
     kind = F.when(shown > near * times, "spike").when(shown * times < near, "crash")
@@ -70,7 +69,7 @@ def volatility_regimes(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                        high: float = 0.10) -> DataFrame:
     """Items whose 30-day coefficient of variation changed its band since the month before."""
     as_of = as_date(as_of)
-    months = monthly_dispersion(prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of), as_of)
+    months = monthly_dispersion(Raw(spark, base_dir).daily_prices(as_of=as_of), as_of)
 
     def band(cv: Column) -> Column:
         return F.when(F.round(cv, 9) < low, "low").when(F.round(cv, 9) >= high, "high").otherwise("normal")

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricescope.operators import prices
 from pricescope.operators.lineage import materialize
 from pricescope.operators.quantiles import bounded_median, pooled_quantiles
 from pricescope.plans.common import CLEAN_CATALOG_SQL, DAILY_PRICES_SQL, DEFAULT_AS_OF, Raw, sql_with
@@ -37,7 +36,7 @@ def market_index(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, base:
     ``basket_index`` the price of one of each.  An item joins with its first
     price, which moves neither.
     """
-    daily = prices.daily_prices(Raw(spark, base_dir).pulls, as_of=as_of).where("price > 0")
+    daily = Raw(spark, base_dir).daily_prices(as_of=as_of).where("price > 0")
     changes = materialize(daily_changes(daily), "changes")
     days = changes.agg(F.min("obs_date").alias("a"), F.max("obs_date").alias("b")).where("a is not null").select(
         F.explode(F.sequence("a", "b")).alias("obs_date"))
@@ -65,7 +64,7 @@ def release_price_curve(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     """
     raw = Raw(spark, base_dir)
     items = raw.catalog().where("set_name is not null and rarity is not null").select("item_id", "set_name", "rarity")
-    daily = materialize(prices.daily_prices(raw.pulls, as_of=as_of).where("price > 0").join(items, "item_id"), "daily")
+    daily = materialize(raw.daily_prices(as_of=as_of).where("price > 0").join(items, "item_id"), "daily")
     released = daily.groupBy("set_name").agg(F.min("obs_date").alias("released"))
     # One row per set.
     fresh = released.withColumn("first", F.min("released").over(Window.partitionBy(F.lit(0)))).where(

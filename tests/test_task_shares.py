@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from pricescope.operators import prices
 from pricescope.plans import backtest, common, forecasting, ingest
-from tests.compare import data_dir
+from tests.compare import assert_same, data_dir
 
 BASE = data_dir("sf0.001")
 
@@ -38,3 +39,23 @@ def test_anchors_are_looked_up_in_fixed_shares(spark, monkeypatch):
     plan = backtest.run_anchor_prior(spark, BASE)._jdf.queryExecution().executedPlan().toString()
     sorted_by_day = plan[plan.index("Window"):plan.index("Union")]
     assert re.search(rf"hashpartitioning\(item_id#\d+L, {parts}\), REPARTITION_BY_NUM", sorted_by_day)
+
+
+# Jobs that sum up price pulls by day.
+DAILY_PRICE_JOBS = [backtest.scored_forecasts]
+
+
+@pytest.mark.parametrize("job", DAILY_PRICE_JOBS)
+def test_pulls_are_summed_up_in_fixed_shares(spark, monkeypatch, job):
+    want = job(spark, BASE).toPandas()
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 500)
+    parts, shares = common.Raw(spark, BASE).parts, []
+
+    def summed(pulls, *args):
+        shares.append(pulls.rdd.getNumPartitions())
+        return per_day(pulls, *args)
+    per_day = prices.per_day
+    monkeypatch.setattr(prices, "per_day", summed)
+    got = job(spark, BASE).toPandas()
+    assert set(shares) == {parts}
+    assert_same(got, want, None)
