@@ -42,7 +42,7 @@ def test_anchors_are_looked_up_in_fixed_shares(spark, monkeypatch):
 
 
 # Jobs that sum up price pulls by day.
-DAILY_PRICE_JOBS = [backtest.scored_forecasts]
+DAILY_PRICE_JOBS = [backtest.scored_forecasts, forecasting.item_status]
 
 
 @pytest.mark.parametrize("job", DAILY_PRICE_JOBS)
