@@ -24,11 +24,11 @@ def _null(type_name: str):
 
 def forecast_view(raw: Raw, as_of, days: int | None) -> DataFrame:
     """Chart series; ``days=None`` is the all-time view."""
-    daily = prices.daily_prices(raw.pulls, as_of=as_of)
-    last = prices.latest_daily(raw.pulls, as_of).select(
+    daily = raw.daily_prices(as_of=as_of)
+    last = raw.latest_daily(as_of).select(
         "item_id", F.col("obs_date").alias("last_day"),
         F.col("price").alias("current_price"))
-    hist = daily.join(last, "item_id")
+    hist = fc_ops.dealt(daily, raw.parts, "item_id").join(last, "item_id")
     if days is not None:
         hist = hist.where(F.col("obs_date") >= F.date_sub("last_day", days))
     history = hist.select("item_id", F.lit("history").alias("kind"), _null("string").alias("model"),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pricescope.operators import prices
-from pricescope.plans import backtest, common, forecasting, ingest
+from pricescope.plans import backtest, common, forecasting, ingest, views
 from tests.compare import assert_same, data_dir
 
 BASE = data_dir("sf0.001")
@@ -42,7 +42,7 @@ def test_anchors_are_looked_up_in_fixed_shares(spark, monkeypatch):
 
 
 # Jobs that sum up price pulls by day.
-DAILY_PRICE_JOBS = [backtest.scored_forecasts, forecasting.item_status]
+DAILY_PRICE_JOBS = [backtest.scored_forecasts, forecasting.item_status, views.forecast_view_all]
 
 
 @pytest.mark.parametrize("job", DAILY_PRICE_JOBS)
