@@ -42,7 +42,8 @@ def test_anchors_are_looked_up_in_fixed_shares(spark, monkeypatch):
 
 
 # Jobs that sum up price pulls by day.
-DAILY_PRICE_JOBS = [backtest.scored_forecasts, forecasting.item_status, views.forecast_view_all]
+DAILY_PRICE_JOBS = [backtest.scored_forecasts, forecasting.item_status, views.forecast_view_all,
+                    views.forecast_view_zoom]
 
 
 @pytest.mark.parametrize("job", DAILY_PRICE_JOBS)
