@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from pricescope.functions.keys import as_date
 from pricescope.operators import forecasts as fc_ops
-from pricescope.operators import prices
 from pricescope.operators.lineage import materialize
 from pricescope.operators.quantiles import pooled_median, values_at_ranks
 from pricescope.operators.series import sample_entropy
@@ -45,7 +44,7 @@ def gru_model_inputs(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lo
     every = runs.agg(F.collect_list(F.struct("run_id", "run_date")).alias("runs"),  # one row
                      F.date_sub(F.min("run_date"), lookback - 1).alias("begin"),
                      F.date_add(F.max("run_date"), horizon + 1).alias("end"))
-    daily = prices.daily_prices(raw.pulls, as_of=as_of).where("price > 0")
+    daily = raw.daily_prices(as_of=as_of).where("price > 0")
     # An item has at most one price a day; each stands until the next one.
     items = daily.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("obs_date", "price"))).alias("points"))
     stretch = F.transform("points", lambda p, i: F.struct(
@@ -97,7 +96,7 @@ def predictability_check(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
     scored = scored_rows(raw, as_of).where("ape is not null and naive_ape is not null")
     errors = materialize(scored.groupBy("model", "item_id", "run_id").agg(
         F.avg("ape").alias("error"), F.avg("naive_ape").alias("naive_error")), "errors")
-    daily = prices.daily_prices(raw.pulls, as_of=as_of).join(errors.select("item_id"), "item_id", "left_semi")
+    daily = raw.daily_prices(as_of=as_of).join(errors.select("item_id"), "item_id", "left_semi")
     entropy = entropy_at_runs(daily, fc_ops.run_dates(raw.runs))
     cases = materialize(errors.join(entropy, ["item_id", "run_id"], "left"), "cases")
 

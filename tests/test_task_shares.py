@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pricescope.operators import prices
-from pricescope.plans import backtest, common, forecasting, ingest, views
+from pricescope.plans import backtest, common, forecasting, ingest, model_data, views
 from tests.compare import assert_same, data_dir
 
 BASE = data_dir("sf0.001")
@@ -43,7 +43,7 @@ def test_anchors_are_looked_up_in_fixed_shares(spark, monkeypatch):
 
 # Jobs that sum up price pulls by day.
 DAILY_PRICE_JOBS = [backtest.scored_forecasts, forecasting.item_status, views.forecast_view_all,
-                    views.forecast_view_zoom]
+                    views.forecast_view_zoom, model_data.predictability_check]
 
 
 @pytest.mark.parametrize("job", DAILY_PRICE_JOBS)
