@@ -299,6 +299,34 @@ def test_own_rows_take_no_places_in_search():
     assert search.search_shard(table, query, 14, 3.0, 2).column("doc_id").to_pylist() == [2, 3]
 
 
+@pytest.mark.parametrize("cells", [1, 2000, 10**6])
+def test_shard_answers_many_queries_at_once(monkeypatch, cells):
+    monkeypatch.setattr(search, "TABLE_CELLS", cells)
+    monkeypatch.setattr(search, "SLICE_CELLS", 20_000)
+    calls, top = [], search.ShardIndex.top
+    monkeypatch.setattr(search.ShardIndex, "top", lambda *args: calls.append(1) or top(*args))
+    texts = [" ".join(f"w{i * j % 83 % (3 + i % 31)}" for j in range(i % 17)) for i in range(400)]
+    ids = [i % 390 for i in range(400)]  # some ids occur twice
+    counts = [Counter(t.split()) for t in texts]
+    df = Counter(w for c in counts for w in c)
+    asked = sorted({(ids[i], w) for i in range(0, 400, 4) for w in counts[i]})
+    hashed = {w: search.text_terms(pa.array([w]))[1][0] for w in df}
+    queries = search.pack_queries(pa.table({
+        "query_id": [q for q, _ in asked], "term": [hashed[w] for _, w in asked],
+        "n": [df[w] for _, w in asked], "part": [0] * len(asked)}))
+    found = search.search_shard(pa.table({"doc_id": ids, "text": texts}), queries, 400, 8.0, 10).to_pylist()
+    want = []
+    for query in sorted({q for q, _ in asked}):
+        terms = [w for q, w in asked if q == query]
+        scores = [(-round(sum(math.log(1 + (400 - df[w] + 0.5) / (df[w] + 0.5)) * c[w] * 2.2
+                              / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / 8)) for w in terms if w in c), 9), i)
+                  for i, c in zip(ids, counts) if i != query]
+        want += [(query, i, -s) for s, i in sorted(scores)[:10] if s < 0]
+    assert [(r["query_id"], r["doc_id"]) for r in found] == [w[:2] for w in want]
+    assert all(math.isclose(r["score"], w[2], abs_tol=2e-9) for r, w in zip(found, want))
+    assert len(calls) < len({q for q, _ in asked}) / 2
+
+
 def test_repeated_passages_stay_once(spark, empty):
     def words(name, n):
         return " ".join(f"{name}{i}" for i in range(n)) + "."
