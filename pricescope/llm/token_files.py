@@ -224,7 +224,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     rows = spark.read.parquet(posixpath.join(path, "documents"))
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per file
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    placed = rows.join(before, "part").select(
+    placed = rows.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "coded", "blocks")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

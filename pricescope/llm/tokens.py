@@ -11,6 +11,8 @@ The tokenizer's added tokens, such as the end of a text, keep their own id
 where a text contains them, so each is a cut-out of its own.
 
 Most cut-outs of a batch have been seen before and cost a dictionary lookup.
+Most new ones are a single word of ASCII letters.  No piece ends inside them, so
+they go straight to the tokenizer's BPE model, which takes less than half the time.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ _CLASS = np.zeros(256, np.uint8)
 _CLASS[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = 1  # white space
 _CLASS[[*range(65, 91), *range(97, 123)]] = 2  # letters
 _CLASS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 3  # punctuation
+_WORD = re.compile(rb" ?[A-Za-z]+")
+SPACE = "\u0120"  # how a byte-level model writes a space
 # First bytes of UTF-8 characters among which there is other white space.
 _WIDE_2, _WIDE_3 = 0xC2, (0xE1, 0xE3)
 
@@ -77,6 +81,7 @@ class CachedEncoder:
         names = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()),
                        key=len, reverse=True)
         self.added = re.compile("|".join(map(re.escape, names)).encode()) if names else None
+        self.direct = self.tokenizer.normalizer is None and not any(_WORD.fullmatch(n.encode()) for n in names)
         self.cached = cached
         self._forget()
 
@@ -85,14 +90,21 @@ class CachedEncoder:
         self.start = np.zeros(1, np.int64)  # of each slot's ids; the last is where they end
         self.ids = np.zeros(0, np.uint32)
 
+    def _encode_new(self, pieces: list[bytes]) -> list[list[int]]:
+        """Each piece's ids."""
+        words = [self.direct and _WORD.fullmatch(p) is not None for p in pieces]
+        others = iter(self.tokenizer.encode_batch_fast(
+            [p.decode() for p, word in zip(pieces, words) if not word], add_special_tokens=False))
+        tokenize = self.tokenizer.model.tokenize
+        return [[t.id for t in tokenize(p.decode().replace(" ", SPACE))] if word else next(others).ids
+                for p, word in zip(pieces, words)]
+
     def _slots_of(self, pieces: list[bytes]) -> np.ndarray:
         if len(self.slots) + len(pieces) > self.cached:
             self._forget()
         new = [p for p in pieces if p not in self.slots]
         if new:
-            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new],
-                                                       add_special_tokens=False)
-            found = [e.ids for e in encoded]
+            found = self._encode_new(new)
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(lengths)])
@@ -116,7 +128,9 @@ class CachedEncoder:
         cuts = cut_points(text, at, self.added)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
             None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(text))]).dictionary_encode()
-        slots = self._slots_of(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        distinct = pieces.dictionary.buffers()[2].to_pybytes()
+        edges = np.frombuffer(pieces.dictionary.buffers()[1], np.int64)[:len(pieces.dictionary) + 1].tolist()
+        slots = self._slots_of([distinct[a:b] for a, b in zip(edges, edges[1:])])[pieces.indices.to_numpy()]
         length = (self.start[1:] - self.start[:-1])[slots]
         ends = np.cumsum(length)
         source = np.repeat(self.start[slots] - (ends - length), length) + np.arange(ends[-1])

@@ -125,6 +125,34 @@ def test_token_files_round_trip(docs, empty, spark, workdir):
         assert [r.doc_id for r in rows] == sorted(r.doc_id for r in rows)
 
 
+def test_words_go_straight_to_the_model():
+    encoder = tokens.CachedEncoder(tokens.default_tokenizer())
+    plain, others = encoder.tokenizer, []
+
+    class Watched:
+        model = plain.model
+
+        def encode_batch_fast(self, texts, **options):
+            others.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+    encoder.tokenizer = Watched()
+    text = "Some words, d\u00e9j\u00e0 vu  it's x1 Unbelievableness"
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert others and not any(re.fullmatch(" ?[A-Za-z]+", t) for t in others)
+
+
+def test_reading_token_files_does_not_shuffle_them(docs, spark, workdir):
+    path = os.path.join(workdir, "full")
+    token_files.write_token_files(docs, path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = token_files.read_token_files(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_code_lengths_are_limited_and_complete():
     lengths = token_files.code_lengths(np.array([2 ** i for i in range(40)] + [0]), 8)
     assert lengths.max() == 8 and lengths[-1] == 0
